@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from assayline.config import AnomalyRules
 from assayline.functions.grading import alert_level, is_status
 from assayline.operators.ordering import key_names, position_in_group
+from assayline.functions.sqltext import with_layers
+from assayline.operators.cleaning import CLEAN_READINGS_LAYER
 
 # Order of readings within a machine: time, arrival, then every other column.
 READING_ORDER = [
@@ -177,3 +179,56 @@ def score_readings(readings: DataFrame, rules: AnomalyRules = AnomalyRules(),
     scored = flag_anomalies(rolling_means(valid, rules.preceding_rows, block_rows), rules)
     glitched = readings.where(F.col("temperature_c").isNull()).withColumn("anomaly_severity", F.lit(0))
     return scored.select(*readings.columns, "anomaly_severity").unionByName(glitched)
+
+
+# Reference SQL (DuckDB over the raw tables): the baseline as one plain window per machine.
+DETECT_ANOMALIES_BODY = """
+SELECT machine_id, site, model, reading_timestamp, temperature_c, vibration_mm_s, power_draw_kw,
+       throughput_samples_hr, status, error_code, _ingested_at, rolling_avg_temp, rolling_avg_vibration,
+       is_temp_anomaly, is_vibration_anomaly, is_error_state,
+       (is_temp_anomaly::INT + is_vibration_anomaly::INT + is_error_state::INT) AS anomaly_severity
+FROM (
+    SELECT *, coalesce(temperature_c - rolling_avg_temp > 10, false) AS is_temp_anomaly,
+              coalesce(vibration_mm_s > 2 * rolling_avg_vibration, false) AS is_vibration_anomaly,
+              coalesce(status = 'error', false) AS is_error_state
+    FROM (
+        SELECT *, avg(temperature_c) OVER w AS rolling_avg_temp, avg(vibration_mm_s) OVER w AS rolling_avg_vibration
+        FROM clean_readings WHERE temperature_c IS NOT NULL
+        WINDOW w AS (PARTITION BY machine_id
+                     ORDER BY reading_timestamp NULLS LAST, _ingested_at NULLS LAST, site NULLS LAST,
+                              model NULLS LAST, temperature_c NULLS LAST, vibration_mm_s NULLS LAST,
+                              power_draw_kw NULLS LAST, throughput_samples_hr NULLS LAST, status NULLS LAST,
+                              error_code NULLS LAST
+                     ROWS BETWEEN 60 PRECEDING AND CURRENT ROW)))
+WHERE is_temp_anomaly OR is_vibration_anomaly OR is_error_state"""
+
+ANOMALY_EVENTS_BODY = """
+SELECT a.machine_id, a.site, a.reading_timestamp, a.temperature_c, a.vibration_mm_s, a.status, a.error_code,
+       c.description AS error_description, a.is_temp_anomaly, a.is_vibration_anomaly, a.is_error_state,
+       a.anomaly_severity,
+       CASE WHEN a.anomaly_severity >= 2 THEN 'critical' WHEN a.anomaly_severity = 1 THEN 'warning' ELSE 'info' END
+           AS alert_level
+FROM detect_anomalies a LEFT JOIN raw_error_codes c ON c.code = a.error_code"""
+
+ANOMALY_LAYERS = (CLEAN_READINGS_LAYER, ("detect_anomalies", DETECT_ANOMALIES_BODY))
+EVENT_LAYERS = ANOMALY_LAYERS + (("anomaly_events", ANOMALY_EVENTS_BODY),)
+
+DETECT_ANOMALIES_SQL = with_layers(*ANOMALY_LAYERS, select="SELECT * FROM detect_anomalies")
+
+ANOMALY_EVENTS_SQL = with_layers(*EVENT_LAYERS, select="""
+SELECT * FROM anomaly_events ORDER BY reading_timestamp DESC NULLS LAST""")
+
+ANOMALY_RATE_BY_MODEL_SQL = with_layers(*ANOMALY_LAYERS, select="""
+SELECT u.model, u.readings, coalesce(a.anomalies, 0) AS anomalies, coalesce(a.critical, 0) AS critical,
+       coalesce(a.anomalies, 0)::DOUBLE / u.readings AS anomaly_rate
+FROM (SELECT model, count(*) AS readings FROM clean_readings WHERE temperature_c IS NOT NULL GROUP BY model) u
+LEFT JOIN (SELECT model, count(*) AS anomalies, count(*) FILTER (WHERE anomaly_severity >= 2) AS critical
+           FROM detect_anomalies GROUP BY model) a ON a.model IS NOT DISTINCT FROM u.model""")
+
+TOP_ANOMALOUS_MACHINES_SQL = with_layers(*EVENT_LAYERS, select="""
+SELECT (row_number() OVER (ORDER BY events DESC, critical_events DESC, machine_id))::INT AS rank,
+       machine_id, events, critical_events
+FROM (SELECT machine_id, count(*) AS events, count(*) FILTER (WHERE alert_level = 'critical') AS critical_events
+      FROM anomaly_events WHERE machine_id IS NOT NULL GROUP BY machine_id)
+ORDER BY events DESC, critical_events DESC, machine_id
+LIMIT 10""")

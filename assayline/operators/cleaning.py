@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from assayline.config import TEMPERATURE_SENTINEL, CalibrationRule, InstallRules
 from assayline.functions.grading import is_status
+from assayline.functions.sqltext import with_layers
 from assayline.functions.times import parse_event_time
 from assayline.schemas import CLEAN_READING_COLUMNS
 
@@ -103,3 +104,55 @@ def build_machine_dimension(readings: DataFrame, rules: InstallRules = InstallRu
             F.lit(rules.last_maintenance).cast("date").alias("last_maintenance"),
         )
     )
+
+
+# Reference SQL (DuckDB over the raw tables) for the staging layer and the rules above.
+ISO_DATETIME_RE2 = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?"
+
+
+def parsed_time_sql(column: str) -> str:
+    """SQL reading ISO-8601 text as a UTC wall-clock timestamp, NULL when it cannot."""
+    return (f"CASE WHEN regexp_full_match({column}, '{ISO_DATETIME_RE2}') "
+            f"THEN timezone('UTC', try_cast({column} AS TIMESTAMPTZ)) END")
+
+
+CLEAN_READINGS_SQL = f"""
+SELECT machine_id, site, model,
+       {parsed_time_sql('"timestamp"')} AS reading_timestamp,
+       CASE WHEN temperature_c = -9999.0 THEN NULL ELSE temperature_c END AS temperature_c,
+       vibration_mm_s, power_draw_kw, throughput_samples_hr, status, error_code,
+       timezone('UTC', _ingested_at) AS _ingested_at
+FROM raw_telemetry"""
+
+CLEAN_MACHINES_SQL = r"""
+SELECT machine_id, site, model,
+       CASE WHEN regexp_full_match(install_date, '\d{4}-\d{2}-\d{2}') THEN try_cast(install_date AS DATE) END AS install_date,
+       CASE WHEN regexp_full_match(last_maintenance, '\d{4}-\d{2}-\d{2}') THEN try_cast(last_maintenance AS DATE) END AS last_maintenance
+FROM raw_machines"""
+
+CLEAN_READINGS_LAYER = ("clean_readings", CLEAN_READINGS_SQL)
+CLEAN_MACHINES_LAYER = ("clean_machines", CLEAN_MACHINES_SQL)
+
+MARK_CALIBRATION_SQL = with_layers(CLEAN_READINGS_LAYER, select="""
+SELECT machine_id, site, model, reading_timestamp, temperature_c, vibration_mm_s, power_draw_kw,
+       CASE WHEN cal THEN 0 ELSE throughput_samples_hr END AS throughput_samples_hr,
+       CASE WHEN cal THEN 'calibrating' ELSE status END AS status,
+       error_code, _ingested_at
+FROM (SELECT *, coalesce((hour(reading_timestamp) * 60 + minute(reading_timestamp)) % 360 < 11
+                         AND status = 'running', false) AS cal
+      FROM clean_readings)""")
+
+CONFORM_MEASURES_SQL = with_layers(CLEAN_READINGS_LAYER, select="""
+SELECT machine_id, site, model, reading_timestamp,
+       round(CAST(CAST(temperature_c AS VARCHAR) AS DECIMAL(38, 12)), 2)::DOUBLE AS temperature_c,
+       round(CAST(CAST(CASE WHEN vibration_mm_s < 0 THEN 0 ELSE vibration_mm_s END AS VARCHAR) AS DECIMAL(38, 12)), 3)::DOUBLE AS vibration_mm_s,
+       round(CAST(CAST(CASE WHEN power_draw_kw < 0 THEN 0 ELSE power_draw_kw END AS VARCHAR) AS DECIMAL(38, 12)), 2)::DOUBLE AS power_draw_kw,
+       CASE WHEN throughput_samples_hr < 0 THEN 0 ELSE throughput_samples_hr END AS throughput_samples_hr,
+       status, error_code, _ingested_at
+FROM clean_readings""")
+
+BUILD_MACHINE_DIMENSION_SQL = with_layers(CLEAN_READINGS_LAYER, select="""
+SELECT machine_id, site, model,
+       CASE WHEN coalesce(contains(model, 'X1'), false) THEN DATE '2024-06-15' ELSE DATE '2025-01-20' END AS install_date,
+       DATE '2026-01-10' AS last_maintenance
+FROM (SELECT DISTINCT machine_id, site, model FROM clean_readings WHERE machine_id IS NOT NULL)""")

@@ -11,6 +11,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from assayline.functions.sqltext import with_layers
+from assayline.operators.anomalies import EVENT_LAYERS
+from assayline.operators.health import HEALTH_LAYERS
+from assayline.operators.rollups import DASHBOARD_LAYERS
 
 
 def chosen(column: str, values: Sequence[str] | None) -> Column:
@@ -153,3 +157,77 @@ def normalize_metrics(hourly: DataFrame, machines=None, sites=None, eps: float =
         scaled("avg_vibration").alias("norm_vibration"),
         scaled("avg_power_kw").alias("norm_power"),
     )
+
+
+# Reference SQL (DuckDB over the raw tables) for the panels, with their default choices.
+_HEALTH = HEALTH_LAYERS
+_DASH = DASHBOARD_LAYERS
+
+FILTER_FLEET_SQL = with_layers(*_HEALTH, select="""
+SELECT * FROM equipment_health
+WHERE machine_id IN (SELECT machine_id FROM equipment_health)
+  AND site IN ('Redhollow Pit, WA', 'Cinder Flats, SA')""")
+
+FLEET_OVERVIEW_SQL = with_layers(*_HEALTH, select="""
+SELECT count(*) AS total_machines,
+       count(*) FILTER (WHERE health_status = 'healthy') AS healthy_count,
+       count(*) FILTER (WHERE health_status = 'warning') AS warning_count,
+       count(*) FILTER (WHERE health_status = 'critical') AS critical_count
+FROM equipment_health""")
+
+ANOMALY_COUNT_SQL = with_layers(*_HEALTH, *EVENT_LAYERS, select="""
+SELECT count(*) AS anomaly_events FROM anomaly_events
+WHERE machine_id IN (SELECT machine_id FROM equipment_health)""")
+
+MEAN_THROUGHPUT_SQL = with_layers(*_DASH, select="""
+SELECT machine_id, avg(avg_throughput) AS mean_throughput FROM hourly_dashboard GROUP BY machine_id""")
+
+MEAN_AVAILABILITY_SQL = with_layers(*_DASH, select="""
+SELECT machine_id, avg(running_pct) AS mean_availability FROM hourly_dashboard GROUP BY machine_id""")
+
+MACHINE_OPTIONS_SQL = with_layers(*_HEALTH, select="""
+SELECT DISTINCT machine_id FROM equipment_health WHERE machine_id IS NOT NULL ORDER BY machine_id""")
+
+SITE_OPTIONS_SQL = with_layers(*_HEALTH, select="""
+SELECT DISTINCT site FROM equipment_health WHERE site IS NOT NULL ORDER BY site""")
+
+STATUS_BOARD_SQL = with_layers(*_HEALTH, select="""
+SELECT machine_id, health_status, site, current_temp, current_vibration FROM equipment_health
+ORDER BY machine_id, site""")
+
+
+def _trend_sql(metric: str, guide: str) -> str:
+    return with_layers(*_DASH, select=f"""
+SELECT machine_id, site, model, hour_timestamp, {metric} AS value, {guide}::DOUBLE AS guide
+FROM hourly_dashboard ORDER BY hour_timestamp, machine_id""")
+
+
+TEMPERATURE_TREND_SQL = _trend_sql("avg_temp_c", "80.0")
+VIBRATION_TREND_SQL = _trend_sql("avg_vibration", "5.0")
+POWER_TREND_SQL = _trend_sql("avg_power_kw", "NULL")
+
+RECENT_ANOMALIES_SQL = with_layers(*_HEALTH, *EVENT_LAYERS, select="""
+SELECT reading_timestamp, machine_id, site, alert_level, temperature_c, vibration_mm_s, error_code, error_description
+FROM anomaly_events WHERE machine_id IN (SELECT machine_id FROM equipment_health)
+ORDER BY reading_timestamp DESC NULLS LAST, machine_id, temperature_c NULLS FIRST, vibration_mm_s NULLS FIRST
+LIMIT 50""")
+
+BUSIEST_MACHINE_SQL = """(SELECT machine_id FROM raw_telemetry WHERE machine_id IS NOT NULL
+   GROUP BY machine_id ORDER BY count(*) DESC, machine_id LIMIT 1)"""
+
+MACHINE_SNAPSHOT_SQL = with_layers(*_HEALTH, select=f"""
+SELECT machine_id, current_temp, current_vibration, current_power, total_errors_24h
+FROM equipment_health WHERE machine_id = {BUSIEST_MACHINE_SQL}
+ORDER BY site, model LIMIT 1""")
+
+MACHINE_HISTORY_SQL = with_layers(*_DASH, select=f"""
+SELECT * FROM hourly_dashboard WHERE machine_id = {BUSIEST_MACHINE_SQL} ORDER BY hour_timestamp""")
+
+NORMALIZE_METRICS_SQL = with_layers(*_DASH, select="""
+SELECT machine_id, site, model, hour_timestamp,
+       (avg_temp_c - min(avg_temp_c) OVER m) / (max(avg_temp_c) OVER m - min(avg_temp_c) OVER m + 0.001) AS norm_temp,
+       (avg_vibration - min(avg_vibration) OVER m) / (max(avg_vibration) OVER m - min(avg_vibration) OVER m + 0.001)
+           AS norm_vibration,
+       (avg_power_kw - min(avg_power_kw) OVER m) / (max(avg_power_kw) OVER m - min(avg_power_kw) OVER m + 0.001)
+           AS norm_power
+FROM hourly_dashboard WINDOW m AS (PARTITION BY machine_id)""")

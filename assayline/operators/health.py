@@ -14,6 +14,9 @@ from assayline.config import HealthRules
 from assayline.functions.grading import grade_severity, health_grade
 from assayline.functions.times import minus_hours
 from assayline.operators.rollups import enrich_with_register
+from assayline.functions.sqltext import with_layers
+from assayline.operators.cleaning import CLEAN_MACHINES_LAYER, CLEAN_READINGS_LAYER
+from assayline.operators.rollups import HOURLY_METRICS_LAYER
 
 HEALTH_COLUMNS = [
     "machine_id", "site", "model", "install_date", "last_maintenance",
@@ -120,3 +123,72 @@ def availability_rank_within_site(health: DataFrame) -> DataFrame:
         "site", "machine_id", "model", "avg_availability_24h",
         F.rank().over(by_site).alias("site_rank"),
     )
+
+
+# Reference SQL (DuckDB over the raw tables) for the health mart and its views.
+EQUIPMENT_HEALTH_BODY = """
+SELECT l.machine_id, l.site, l.model, m.install_date, m.last_maintenance,
+       l.avg_temp_c AS current_temp, l.avg_vibration AS current_vibration, l.avg_power_kw AS current_power,
+       l.avg_throughput AS current_throughput, l.running_pct AS current_availability,
+       l.error_count AS current_errors, l.hour_timestamp AS last_reading_time,
+       s.avg_temp_24h, s.max_temp_24h, s.avg_vibration_24h, s.avg_power_24h, s.avg_availability_24h,
+       s.total_errors_24h, s.total_glitches_24h,
+       CASE WHEN l.error_count > 0 THEN 'critical'
+            WHEN l.avg_temp_c > 85 THEN 'critical'
+            WHEN l.avg_temp_c > 75 THEN 'warning'
+            WHEN l.avg_vibration > 5 THEN 'warning'
+            WHEN l.running_pct < 80 THEN 'warning'
+            ELSE 'healthy' END AS health_status
+FROM (SELECT * FROM (SELECT *, rank() OVER (PARTITION BY machine_id ORDER BY hour_timestamp DESC) AS r
+                     FROM hourly_metrics WHERE machine_id IS NOT NULL AND hour_timestamp IS NOT NULL)
+      WHERE r = 1) l
+LEFT JOIN (
+    SELECT machine_id, avg(avg_temp_c) AS avg_temp_24h, max(max_temp_c) AS max_temp_24h,
+           avg(avg_vibration) AS avg_vibration_24h, avg(avg_power_kw) AS avg_power_24h,
+           avg(running_pct) AS avg_availability_24h, sum(error_count)::BIGINT AS total_errors_24h,
+           sum(sensor_glitch_count)::BIGINT AS total_glitches_24h
+    FROM hourly_metrics
+    WHERE machine_id IS NOT NULL AND hour_timestamp >=
+          (SELECT max(hour_timestamp) FROM hourly_metrics WHERE machine_id IS NOT NULL) - INTERVAL 24 HOUR
+    GROUP BY machine_id) s ON s.machine_id = l.machine_id
+LEFT JOIN clean_machines m ON m.machine_id = l.machine_id"""
+
+HEALTH_LAYERS = (CLEAN_READINGS_LAYER, CLEAN_MACHINES_LAYER, HOURLY_METRICS_LAYER,
+                 ("equipment_health", EQUIPMENT_HEALTH_BODY))
+
+EQUIPMENT_HEALTH_SQL = with_layers(*HEALTH_LAYERS, select="SELECT * FROM equipment_health")
+
+ATTENTION_LIST_SQL = with_layers(*HEALTH_LAYERS, select="""
+SELECT machine_id, site, model, health_status, current_temp, current_vibration, current_availability,
+       current_errors, last_reading_time
+FROM equipment_health WHERE health_status IN ('critical', 'warning')
+ORDER BY CASE health_status WHEN 'critical' THEN 0 ELSE 1 END, machine_id, site, model""")
+
+HEALTH_HISTORY_BODY = """
+SELECT machine_id, site, model, hour_timestamp,
+       CASE WHEN error_count > 0 THEN 'critical'
+            WHEN avg_temp_c > 85 THEN 'critical'
+            WHEN avg_temp_c > 75 THEN 'warning'
+            WHEN avg_vibration > 5 THEN 'warning'
+            WHEN running_pct < 80 THEN 'warning'
+            ELSE 'healthy' END AS health_status
+FROM hourly_metrics WHERE machine_id IS NOT NULL AND hour_timestamp IS NOT NULL"""
+
+HEALTH_HISTORY_SQL = with_layers(CLEAN_READINGS_LAYER, HOURLY_METRICS_LAYER, ("health_history", HEALTH_HISTORY_BODY),
+                                 select="SELECT * FROM health_history")
+
+HEALTH_TRANSITIONS_SQL = with_layers(CLEAN_READINGS_LAYER, HOURLY_METRICS_LAYER, ("health_history", HEALTH_HISTORY_BODY),
+                                     select="""
+SELECT machine_id, hour_timestamp, previous_status, new_status FROM (
+    SELECT machine_id, hour_timestamp, new_status,
+           lag(new_status) OVER (PARTITION BY machine_id ORDER BY hour_timestamp) AS previous_status
+    FROM (SELECT machine_id, hour_timestamp,
+                 CASE max(CASE health_status WHEN 'critical' THEN 2 WHEN 'warning' THEN 1 ELSE 0 END)
+                     WHEN 2 THEN 'critical' WHEN 1 THEN 'warning' ELSE 'healthy' END AS new_status
+          FROM health_history GROUP BY machine_id, hour_timestamp))
+WHERE previous_status IS NOT NULL AND previous_status <> new_status""")
+
+AVAILABILITY_RANK_WITHIN_SITE_SQL = with_layers(*HEALTH_LAYERS, select="""
+SELECT site, machine_id, model, avg_availability_24h,
+       rank() OVER (PARTITION BY site ORDER BY avg_availability_24h DESC NULLS LAST)::INT AS site_rank
+FROM equipment_health""")

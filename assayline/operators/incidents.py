@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayline.functions.times import seconds_between, utc_date
+from assayline.functions.sqltext import with_layers
+from assayline.operators.anomalies import ANOMALY_LAYERS
+from assayline.operators.cleaning import CLEAN_READINGS_LAYER
 
 CONNECTIVITY_LOSS = "connectivity_loss"
 
@@ -138,3 +141,57 @@ def merged_incident_windows(incidents: DataFrame) -> DataFrame:
         F.when(F.col("_last") == open_end, F.lit(None).cast("timestamp")).otherwise(F.col("_last")).alias("window_end"),
         "incidents", "incident_types",
     )
+
+
+# Reference SQL (DuckDB over the raw tables): plain range joins on machine_id.
+INCIDENT_WINDOWS_LAYER = ("incident_windows", """
+SELECT incident_id, machine_id, incident_type, timezone('UTC', start_ts) AS start_ts,
+       timezone('UTC', end_ts) AS end_ts, error_code
+FROM incidents""")
+
+_INSIDE = """r.machine_id = i.machine_id AND r.reading_timestamp >= i.start_ts
+             AND (i.end_ts IS NULL OR r.reading_timestamp < i.end_ts)"""
+
+TAG_INCIDENTS_SQL = with_layers(CLEAN_READINGS_LAYER, INCIDENT_WINDOWS_LAYER, select=f"""
+SELECT r.machine_id, r.reading_timestamp, r.temperature_c, r.vibration_mm_s, r.status, i.incident_id, i.incident_type,
+       (epoch_us(r.reading_timestamp) - epoch_us(i.start_ts)) / (epoch_us(i.end_ts) - epoch_us(i.start_ts))::DOUBLE
+           AS progress
+FROM clean_readings r JOIN incident_windows i ON {_INSIDE}""")
+
+EXCLUDE_OUTAGES_SQL = with_layers(CLEAN_READINGS_LAYER, INCIDENT_WINDOWS_LAYER, select=f"""
+SELECT * FROM clean_readings r
+WHERE NOT EXISTS (SELECT 1 FROM incident_windows i
+                  WHERE i.incident_type = 'connectivity_loss' AND {_INSIDE})""")
+
+OUTAGE_LOSS_COUNTS_SQL = with_layers(CLEAN_READINGS_LAYER, INCIDENT_WINDOWS_LAYER, select=f"""
+SELECT i.incident_id, i.machine_id, i.start_ts, i.end_ts, count(r.machine_id) AS readings_inside
+FROM incident_windows i LEFT JOIN clean_readings r ON {_INSIDE}
+WHERE i.incident_type = 'connectivity_loss'
+GROUP BY i.incident_id, i.machine_id, i.start_ts, i.end_ts""")
+
+INCIDENT_IMPACT_SQL = with_layers(*ANOMALY_LAYERS, INCIDENT_WINDOWS_LAYER, select=f"""
+SELECT i.incident_id, i.machine_id, i.incident_type,
+       coalesce(c.readings_inside, 0) AS readings_inside, coalesce(c.error_readings, 0) AS error_readings,
+       coalesce(a.anomalies, 0) AS anomalies, c.max_temperature, c.mean_vibration
+FROM incident_windows i
+LEFT JOIN (SELECT i.incident_id, count(*) AS readings_inside,
+                  count(*) FILTER (WHERE r.status = 'error') AS error_readings,
+                  max(r.temperature_c) AS max_temperature, avg(r.vibration_mm_s) AS mean_vibration
+           FROM incident_windows i JOIN clean_readings r ON {_INSIDE} GROUP BY i.incident_id) c
+       ON c.incident_id = i.incident_id
+LEFT JOIN (SELECT i.incident_id, count(*) AS anomalies
+           FROM incident_windows i JOIN detect_anomalies r ON {_INSIDE} GROUP BY i.incident_id) a
+       ON a.incident_id = i.incident_id""")
+
+MERGED_INCIDENT_WINDOWS_SQL = with_layers(INCIDENT_WINDOWS_LAYER, select="""
+SELECT machine_id, min(start_ts) AS window_start,
+       CASE WHEN bool_or(end_ts IS NULL) THEN NULL ELSE max(end_ts) END AS window_end,
+       count(*) AS incidents, list_sort(list(DISTINCT incident_type)) AS incident_types
+FROM (SELECT *, sum(CASE WHEN reach IS NULL OR start_ts > reach THEN 1 ELSE 0 END)
+                    OVER (PARTITION BY machine_id ORDER BY start_ts, end_ts NULLS LAST, incident_id
+                          ROWS UNBOUNDED PRECEDING) AS grp
+      FROM (SELECT *, max(coalesce(end_ts, TIMESTAMP '9999-12-31')) OVER (
+                          PARTITION BY machine_id ORDER BY start_ts, end_ts NULLS LAST, incident_id
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+            FROM incident_windows))
+GROUP BY machine_id, grp""")

@@ -14,6 +14,8 @@ from assayline.config import TEMPERATURE_SENTINEL
 from assayline.functions.grading import is_status, status_accepted
 from assayline.functions.times import parse_event_time, seconds_between, utc_date
 from assayline.operators.anomalies import describe_errors
+from assayline.functions.sqltext import with_layers
+from assayline.operators.cleaning import CLEAN_READINGS_LAYER, parsed_time_sql
 
 
 def status_profile(raw: DataFrame) -> DataFrame:
@@ -116,3 +118,43 @@ def distinct_machines_per_site_day(readings: DataFrame, rsd: float = 0.01) -> Da
         .groupBy(F.trim(F.col("site")).alias("site_key"), utc_date(F.col("reading_timestamp")).alias("reading_date"))
         .agg(F.count(F.lit(1)).alias("readings"), F.approx_count_distinct("machine_id", rsd).alias("machines_approx"))
     )
+
+
+# Reference SQL (DuckDB over the raw tables) for the exact profiles.
+STATUS_PROFILE_SQL = """
+SELECT status, count(*) AS readings, count(DISTINCT machine_id) AS machines,
+       (status IS NULL OR status IN ('running', 'idle', 'calibrating', 'error', 'warning')) AS accepted
+FROM raw_telemetry GROUP BY status"""
+
+LATE_READINGS_REPORT_SQL = with_layers(CLEAN_READINGS_LAYER, select="""
+SELECT machine_id, count(*) AS readings,
+       count(*) FILTER (WHERE (epoch_us(_ingested_at) - epoch_us(reading_timestamp)) / 1000000.0 > 3600) AS late_readings,
+       max((epoch_us(_ingested_at) - epoch_us(reading_timestamp)) / 1000000.0) AS max_delay_seconds
+FROM clean_readings WHERE machine_id IS NOT NULL AND reading_timestamp IS NOT NULL GROUP BY machine_id""")
+
+ERROR_CODE_DAILY_SQL = with_layers(CLEAN_READINGS_LAYER, select="""
+SELECT d.reading_date, d.error_code, d.occurrences, d.machines, c.description
+FROM (SELECT CAST(reading_timestamp AS DATE) AS reading_date, error_code, count(*) AS occurrences,
+             count(DISTINCT machine_id) AS machines
+      FROM clean_readings WHERE error_code IS NOT NULL AND reading_timestamp IS NOT NULL GROUP BY ALL) d
+LEFT JOIN raw_error_codes c ON c.code = d.error_code""")
+
+GLITCH_RATE_DAILY_SQL = f"""
+SELECT machine_id, reading_date, count(*) AS readings,
+       count(*) FILTER (WHERE temperature_c = -9999.0) AS sentinel_glitches,
+       count(*) FILTER (WHERE temperature_c IS NULL) AS missing_temperatures,
+       (count(*) FILTER (WHERE temperature_c = -9999.0) + count(*) FILTER (WHERE temperature_c IS NULL))::DOUBLE
+           / count(*) AS glitch_rate
+FROM (SELECT *, CAST({parsed_time_sql('"timestamp"')} AS DATE) AS reading_date FROM raw_telemetry)
+WHERE machine_id IS NOT NULL AND reading_date IS NOT NULL
+GROUP BY machine_id, reading_date"""
+
+UNREGISTERED_MACHINES_SQL = with_layers(CLEAN_READINGS_LAYER, select="""
+SELECT machine_id, count(*) AS readings, min(reading_timestamp) AS first_seen, max(reading_timestamp) AS last_seen
+FROM clean_readings
+WHERE machine_id IS NOT NULL AND machine_id NOT IN (SELECT machine_id FROM raw_machines)
+GROUP BY machine_id""")
+
+SILENT_REGISTER_MACHINES_SQL = """
+SELECT machine_id, site, model FROM raw_machines
+WHERE machine_id NOT IN (SELECT machine_id FROM raw_telemetry WHERE machine_id IS NOT NULL)"""

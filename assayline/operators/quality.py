@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from assayline.config import ACCEPTED_STATUSES, HEALTH_GRADES
 from assayline.functions.times import parse_event_time
+from assayline.functions.sqltext import with_layers
+from assayline.operators.cleaning import parsed_time_sql
+from assayline.operators.health import HEALTH_LAYERS
 
 
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
@@ -82,3 +85,33 @@ def reject_reason():
 def validate_readings(raw: DataFrame) -> DataFrame:
     """Every raw reading with the first rule it breaks (NULL when valid)."""
     return raw.withColumn("reject_reason", reject_reason())
+
+
+# Reference SQL (DuckDB over the raw tables) for the checks and the validation rules.
+QUALITY_REPORT_SQL = with_layers(*HEALTH_LAYERS, select="""
+SELECT check_name, relation, column_name, failures, failures = 0 AS passed FROM (
+    SELECT 'readings_machine_id_not_null' AS check_name, 'clean_readings' AS relation, 'machine_id' AS column_name,
+           (SELECT count(*) FROM clean_readings WHERE machine_id IS NULL) AS failures
+    UNION ALL SELECT 'readings_timestamp_not_null', 'clean_readings', 'reading_timestamp',
+           (SELECT count(*) FROM clean_readings WHERE reading_timestamp IS NULL)
+    UNION ALL SELECT 'readings_status_accepted', 'clean_readings', 'status',
+           (SELECT count(DISTINCT status) FROM clean_readings
+            WHERE status NOT IN ('running', 'idle', 'calibrating', 'error', 'warning'))
+    UNION ALL SELECT 'health_machine_id_unique', 'equipment_health', 'machine_id',
+           (SELECT count(*) FROM (SELECT machine_id FROM equipment_health WHERE machine_id IS NOT NULL
+                                  GROUP BY machine_id HAVING count(*) > 1))
+    UNION ALL SELECT 'health_machine_id_not_null', 'equipment_health', 'machine_id',
+           (SELECT count(*) FROM equipment_health WHERE machine_id IS NULL)
+    UNION ALL SELECT 'health_status_accepted', 'equipment_health', 'health_status',
+           (SELECT count(DISTINCT health_status) FROM equipment_health
+            WHERE health_status NOT IN ('healthy', 'warning', 'critical')))""")
+
+VALIDATE_READINGS_SQL = f"""
+SELECT *,
+       CASE WHEN machine_id IS NULL OR regexp_full_match(machine_id, '\\s*') THEN 'missing_machine_id'
+            WHEN "timestamp" IS NULL THEN 'missing_timestamp'
+            WHEN ({parsed_time_sql('"timestamp"')}) IS NULL THEN 'bad_timestamp'
+            WHEN status IS NOT NULL AND status NOT IN ('running', 'idle', 'calibrating', 'error', 'warning')
+                THEN 'bad_status'
+       END AS reject_reason
+FROM (SELECT * REPLACE (timezone('UTC', _ingested_at) AS _ingested_at) FROM raw_telemetry)"""

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from assayline.functions.grading import is_status
 from assayline.functions.times import hour_start
+from assayline.functions.sqltext import with_layers
+from assayline.operators.cleaning import CLEAN_MACHINES_LAYER, CLEAN_READINGS_LAYER
 
 HOURLY_KEYS = ["machine_id", "site", "model", "hour_timestamp"]
 
@@ -115,3 +117,52 @@ def site_daily_availability(readings: DataFrame, sites: DataFrame) -> DataFrame:
             F.count_distinct("machine_id").alias("machines"),
         )
     )
+
+
+# Reference SQL (DuckDB over the raw tables) for the hourly layer and site rollups.
+HOURLY_METRICS_BODY = """
+SELECT machine_id, site, model, date_trunc('hour', reading_timestamp) AS hour_timestamp,
+       avg(temperature_c) AS avg_temp_c, min(temperature_c) AS min_temp_c, max(temperature_c) AS max_temp_c,
+       avg(vibration_mm_s) AS avg_vibration, max(vibration_mm_s) AS max_vibration,
+       avg(power_draw_kw) AS avg_power_kw, max(power_draw_kw) AS max_power_kw,
+       avg(throughput_samples_hr)::DOUBLE AS avg_throughput,
+       100.0::DOUBLE * count(*) FILTER (WHERE status = 'running') / count(*) AS running_pct,
+       count(*) FILTER (WHERE status = 'error') AS error_count,
+       count(*) FILTER (WHERE temperature_c IS NULL) AS sensor_glitch_count,
+       count(*) AS reading_count
+FROM clean_readings
+GROUP BY ALL"""
+
+HOURLY_METRICS_LAYER = ("hourly_metrics", HOURLY_METRICS_BODY)
+
+HOURLY_METRICS_SQL = with_layers(CLEAN_READINGS_LAYER, HOURLY_METRICS_LAYER, select="SELECT * FROM hourly_metrics")
+
+HOURLY_DASHBOARD_BODY = """
+SELECT h.machine_id, h.site, h.model, h.hour_timestamp, h.avg_temp_c, h.min_temp_c, h.max_temp_c,
+       h.avg_vibration, h.max_vibration, h.avg_power_kw, h.avg_throughput, h.running_pct,
+       h.error_count, h.sensor_glitch_count, h.reading_count, m.install_date, m.last_maintenance
+FROM hourly_metrics h LEFT JOIN clean_machines m ON h.machine_id = m.machine_id"""
+
+HOURLY_DASHBOARD_LAYER = ("hourly_dashboard", HOURLY_DASHBOARD_BODY)
+
+DASHBOARD_LAYERS = (CLEAN_READINGS_LAYER, CLEAN_MACHINES_LAYER, HOURLY_METRICS_LAYER, HOURLY_DASHBOARD_LAYER)
+
+HOURLY_DASHBOARD_SQL = with_layers(*DASHBOARD_LAYERS, select="""
+SELECT * FROM hourly_dashboard ORDER BY machine_id NULLS LAST, hour_timestamp NULLS LAST""")
+
+SITE_HOURLY_SUMMARY_SQL = with_layers(CLEAN_READINGS_LAYER, select="""
+SELECT trim(site) AS site_key, date_trunc('hour', reading_timestamp) AS hour_timestamp,
+       count(DISTINCT machine_id) AS machines, count(*) AS readings, avg(temperature_c) AS mean_temp,
+       count(*) FILTER (WHERE status = 'error') AS error_readings
+FROM clean_readings WHERE reading_timestamp IS NOT NULL
+GROUP BY ALL""")
+
+SITE_DAILY_AVAILABILITY_SQL = with_layers(CLEAN_READINGS_LAYER, select="""
+SELECT site_key, CAST(timezone(coalesce(s.timezone, 'UTC'), timezone('UTC', r.reading_timestamp)) AS DATE) AS local_date,
+       count(*) AS readings,
+       100.0::DOUBLE * count(*) FILTER (WHERE status = 'running') / count(*) AS running_pct,
+       count(*) FILTER (WHERE status = 'error') AS error_readings,
+       count(DISTINCT machine_id) AS machines
+FROM (SELECT *, trim(site) AS site_key FROM clean_readings WHERE reading_timestamp IS NOT NULL) r
+LEFT JOIN raw_sites s ON s.site = r.site_key
+GROUP BY ALL""")

@@ -16,6 +16,8 @@ from assayline.functions.grading import is_status
 from assayline.functions.times import seconds_between
 from assayline.operators.ordering import drop_keys, position_in_group, with_previous
 from assayline.schemas import CLEAN_READING_COLUMNS
+from assayline.functions.sqltext import with_layers
+from assayline.operators.cleaning import CLEAN_READINGS_LAYER
 
 # Columns that break ties between copies of one reading, after the arrival time.
 COPY_TIEBREAK = [
@@ -131,3 +133,71 @@ def machine_site_history(unique_readings: DataFrame) -> DataFrame:
         F.lead("valid_from").over(following).alias("valid_to"),
         "readings",
     )
+
+
+# Reference SQL (DuckDB over the raw tables), written with plain per-machine windows.
+DEDUPLICATE_READINGS_BODY = """
+SELECT machine_id, site, model, reading_timestamp, temperature_c, vibration_mm_s, power_draw_kw,
+       throughput_samples_hr, status, error_code, _ingested_at
+FROM (SELECT *, row_number() OVER (
+                    PARTITION BY machine_id, reading_timestamp
+                    ORDER BY _ingested_at NULLS FIRST, status NULLS FIRST, error_code NULLS FIRST, site NULLS FIRST,
+                             model NULLS FIRST, temperature_c NULLS FIRST, vibration_mm_s NULLS FIRST,
+                             power_draw_kw NULLS FIRST, throughput_samples_hr NULLS FIRST) AS rn
+      FROM clean_readings WHERE machine_id IS NOT NULL AND reading_timestamp IS NOT NULL)
+WHERE rn = 1"""
+
+UNIQUE_LAYERS = (CLEAN_READINGS_LAYER, ("unique_readings", DEDUPLICATE_READINGS_BODY))
+
+DEDUPLICATE_READINGS_SQL = with_layers(*UNIQUE_LAYERS, select="SELECT * FROM unique_readings")
+
+READING_KEY_CONFLICTS_SQL = with_layers(CLEAN_READINGS_LAYER, select="""
+SELECT machine_id, reading_timestamp, count(*) AS copies,
+       count(DISTINCT row(site, model, temperature_c, vibration_mm_s, power_draw_kw, throughput_samples_hr,
+                          status, error_code)) AS versions,
+       min(_ingested_at) AS first_ingested, max(_ingested_at) AS last_ingested
+FROM clean_readings WHERE machine_id IS NOT NULL AND reading_timestamp IS NOT NULL
+GROUP BY machine_id, reading_timestamp HAVING count(*) > 1""")
+
+SILENT_GAPS_SQL = with_layers(CLEAN_READINGS_LAYER, select="""
+SELECT machine_id, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1000000.0 AS gap_seconds
+FROM (SELECT machine_id, lag(reading_timestamp) OVER (PARTITION BY machine_id ORDER BY reading_timestamp) AS gap_start,
+             reading_timestamp AS gap_end
+      FROM (SELECT DISTINCT machine_id, reading_timestamp FROM clean_readings
+            WHERE machine_id IS NOT NULL AND reading_timestamp IS NOT NULL))
+WHERE (epoch_us(gap_end) - epoch_us(gap_start)) / 1000000.0 > 900""")
+
+ERROR_EPISODES_BODY = """
+SELECT e.machine_id, e.episode_start, e.episode_end, e.error_readings, c.error_code
+FROM (SELECT machine_id, run, min(reading_timestamp) AS episode_start, max(reading_timestamp) AS episode_end,
+             count(*) AS error_readings
+      FROM runs GROUP BY machine_id, run) e
+LEFT JOIN (SELECT machine_id, run, error_code FROM (
+               SELECT machine_id, run, error_code,
+                      row_number() OVER (PARTITION BY machine_id, run ORDER BY count(*) DESC, error_code) AS k
+               FROM runs WHERE error_code IS NOT NULL GROUP BY machine_id, run, error_code)
+           WHERE k = 1) c ON c.machine_id = e.machine_id AND c.run = e.run"""
+
+RUNS_LAYER = ("runs", """
+SELECT *, idx - row_number() OVER (PARTITION BY machine_id ORDER BY reading_timestamp) AS run
+FROM (SELECT *, row_number() OVER (PARTITION BY machine_id ORDER BY reading_timestamp) AS idx FROM unique_readings)
+WHERE status = 'error'""")
+
+EPISODE_LAYERS = UNIQUE_LAYERS + (RUNS_LAYER, ("error_episodes", ERROR_EPISODES_BODY))
+
+ERROR_EPISODES_SQL = with_layers(*EPISODE_LAYERS, select="SELECT * FROM error_episodes")
+
+MEAN_TIME_BETWEEN_FAILURES_SQL = with_layers(*EPISODE_LAYERS, select="""
+SELECT machine_id, count(*) AS episodes, min(episode_start) AS first_failure,
+       CASE WHEN count(*) > 1 THEN (epoch_us(max(episode_start)) - epoch_us(min(episode_start)))
+                                   / 3600000000.0 / (count(*) - 1) END AS mtbf_hours
+FROM error_episodes GROUP BY machine_id""")
+
+MACHINE_SITE_HISTORY_SQL = with_layers(*UNIQUE_LAYERS, select="""
+SELECT machine_id, site_key, valid_from,
+       lead(valid_from) OVER (PARTITION BY machine_id ORDER BY valid_from) AS valid_to, readings
+FROM (SELECT machine_id, site_key, run, min(reading_timestamp) AS valid_from, count(*) AS readings
+      FROM (SELECT *, row_number() OVER (PARTITION BY machine_id ORDER BY reading_timestamp)
+                      - row_number() OVER (PARTITION BY machine_id, site_key ORDER BY reading_timestamp) AS run
+            FROM (SELECT *, trim(site) AS site_key FROM unique_readings))
+      GROUP BY machine_id, site_key, run)""")

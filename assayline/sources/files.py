@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from assayline.functions.times import utc_date
 from assayline.schemas import CLEAN_READINGS, READING_FILE
+from assayline.functions.sqltext import with_layers
+from assayline.operators.cleaning import CLEAN_READINGS_LAYER
 
 # Time text written for every timestamp column: ISO-8601 UTC with microseconds and 'Z'.
 UTC_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -82,3 +84,10 @@ def write_readings_by_date(readings: DataFrame, path: str) -> None:
 def read_readings_by_date(spark: SparkSession, path: str) -> DataFrame:
     """Reads the date-partitioned table; a filter on reading_date prunes partitions."""
     return spark.read.parquet(path).withColumn("reading_date", F.col("reading_date").cast("date"))
+
+
+# Reference SQL (DuckDB over the raw tables): what the written-and-read-back tables must hold.
+EXPORTED_READINGS_SQL = with_layers(CLEAN_READINGS_LAYER, select="SELECT * FROM clean_readings")
+
+READINGS_BY_DATE_SQL = with_layers(CLEAN_READINGS_LAYER, select="""
+SELECT *, CAST(reading_timestamp AS DATE) AS reading_date FROM clean_readings""")

@@ -97,3 +97,18 @@ def preview(raw: DataFrame, n: int = 1) -> DataFrame:
             "vibration_mm_s", "power_draw_kw", "throughput_samples_hr")
     ]
     return raw.orderBy(*order).limit(n)
+
+
+# Reference SQL (DuckDB over the raw tables) for the audit and the preview.
+LOAD_AUDIT_SQL = """
+SELECT 'raw_telemetry' AS table_name, count(*) AS row_count FROM raw_telemetry
+UNION ALL SELECT 'raw_machines', count(*) FROM raw_machines
+UNION ALL SELECT 'raw_error_codes', count(*) FROM raw_error_codes
+UNION ALL SELECT 'raw_sites', count(*) FROM raw_sites"""
+
+PREVIEW_READING_SQL = """
+SELECT * REPLACE (timezone('UTC', _ingested_at) AS _ingested_at) FROM raw_telemetry
+ORDER BY _ingested_at NULLS LAST, machine_id NULLS LAST, "timestamp" NULLS LAST, status NULLS LAST,
+         error_code NULLS LAST, temperature_c NULLS LAST, vibration_mm_s NULLS LAST, power_draw_kw NULLS LAST,
+         throughput_samples_hr NULLS LAST
+LIMIT 1"""
