@@ -19,6 +19,7 @@ from assayline.operators import (
     incidents,
     profiling,
     quality,
+    risk,
     rollups,
     sequences,
 )
@@ -353,3 +354,9 @@ def temperature_quantiles_by_model(spark: SparkSession, root: str) -> DataFrame:
 def distinct_machines_per_site_day(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct machines per site and UTC day."""
     return profiling.distinct_machines_per_site_day(Warehouse(spark, root).readings)
+
+
+def fault_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Sudden-fault risk of every machine-hour, trained on the earlier hours."""
+    w = Warehouse(spark, root)
+    return risk.fault_risk(w.hourly_stored, w.incidents)
