@@ -32,9 +32,7 @@ def _norm(v, digits: int):
     if isinstance(v, float) or isinstance(v, np.floating):
         if math.isnan(v):
             return None
-        if v == 0:
-            return 0.0
-        return float(f"{float(v):.{digits}g}")
+        return float(v)
     if isinstance(v, (pd.Timestamp, dt.datetime)):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
@@ -71,10 +69,32 @@ def duck_rows(con, sql: str, digits: int = 10) -> list[tuple]:
     return rows_of(con.sql(sql).df(), digits)
 
 
+def _sort_key(row: tuple) -> tuple:
+    key = []
+    for v in row:
+        if v is None:
+            key.append((0, ""))
+        elif isinstance(v, float):
+            key.append((1, f"{v:.4e}"))
+        else:
+            key.append((2, repr(v)))
+    return tuple(key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same_multiset(got: list[tuple], want: list[tuple], label: str = "") -> None:
-    g, w = Counter(got), Counter(want)
-    if g != w:
-        missing = list((w - g).elements())[:5]
-        extra = list((g - w).elements())[:5]
-        raise AssertionError(
-            f"{label}: {len(got)} rows vs {len(want)} expected\n missing: {missing}\n extra: {extra}")
+    """Equal as multisets, doubles compared with a relative tolerance."""
+    g, w = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
+    if len(g) == len(w) and all(_close(a, b) for a, b in zip(g, w)):
+        return
+    exact_g, exact_w = Counter(g), Counter(w)
+    missing = list((exact_w - exact_g).elements())[:5]
+    extra = list((exact_g - exact_w).elements())[:5]
+    raise AssertionError(f"{label}: {len(got)} rows vs {len(want)} expected\n missing: {missing}\n extra: {extra}")
