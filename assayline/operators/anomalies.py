@@ -5,6 +5,9 @@ The baseline is the mean of the current reading and the 60 readings before it
 machine would put a machine's whole history into one task; one machine may
 hold a large share of all readings, so the frame is computed in bounded blocks:
 
+Machines with at most ``block_rows`` readings take one window per machine.
+For larger machines:
+
 1. Per (machine, hour bucket) row counts give each bucket's offset in the
    machine's order (a small aggregate and a window over buckets).
 2. ``row_number`` inside each bucket plus that offset numbers every reading
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 
 from assayline.config import AnomalyRules
 from assayline.functions.grading import alert_level, is_status
-from assayline.operators.ordering import key_names, position_in_group
+from assayline.operators.ordering import hot_positions, key_names, position_in_group, split_hot
 from assayline.functions.sqltext import with_layers
 from assayline.operators.cleaning import CLEAN_READINGS_LAYER
 
@@ -41,19 +44,35 @@ def _ordering() -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in READING_ORDER]
 
 
-def number_readings(readings: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def number_readings(readings: DataFrame, bucket_seconds: int = 3600, hot_rows: int = 1 << 22) -> DataFrame:
     """Adds the null-safe machine key and ``_idx``, each reading's 0-based position in
-    its machine's order, computed without a per-machine partition."""
-    return position_in_group(readings, ["machine_id"], _ordering(), "reading_timestamp", "_idx", bucket_seconds)
+    its machine's order; machines above ``hot_rows`` are never numbered in one task."""
+    return position_in_group(readings, ["machine_id"], _ordering(), "reading_timestamp", "_idx",
+                             bucket_seconds, hot_rows)
 
 
-def rolling_means(readings: DataFrame, preceding: int = 60, block_rows: int = 1 << 18,
+def rolling_means(readings: DataFrame, preceding: int = 60, block_rows: int = 1 << 22,
                   bucket_seconds: int = 3600) -> DataFrame:
     """Adds rolling_avg_temp and rolling_avg_vibration over the current row and up to
-    ``preceding`` earlier rows of the same machine (NULL machine_id is one machine)."""
+    ``preceding`` earlier rows of the same machine (NULL machine_id is one machine).
+
+    Machines with at most ``block_rows`` readings use one window per machine;
+    larger machines are numbered, cut into blocks with ``preceding`` rows of
+    context copied in, and windowed per block.
+    """
     if block_rows <= preceding:
         raise ValueError("block_rows must exceed the frame length")
-    numbered = number_readings(readings, bucket_seconds)
+    machine = key_names(["machine_id"])
+    tagged, counts, hot = split_hot(readings, ["machine_id"], "reading_timestamp", bucket_seconds, block_rows)
+
+    def means(frame):
+        return [F.avg("temperature_c").over(frame).alias("rolling_avg_temp"),
+                F.avg("vibration_mm_s").over(frame).alias("rolling_avg_vibration")]
+
+    whole = Window.partitionBy(*machine).orderBy(*_ordering()).rowsBetween(-preceding, 0)
+    small = tagged.where(F.col("_hot").isNull()).select(*readings.columns, *means(whole))
+
+    numbered = hot_positions(tagged.where(F.col("_hot").isNotNull()), counts, hot, ["machine_id"], _ordering(), "_idx")
     home = F.floor(F.col("_idx") / F.lit(block_rows))
     spills = F.pmod(F.col("_idx"), F.lit(block_rows)) >= F.lit(block_rows - preceding)
     blocked = numbered.select(
@@ -61,17 +80,10 @@ def rolling_means(readings: DataFrame, preceding: int = 60, block_rows: int = 1
         home.alias("_home"),
         F.explode(F.when(spills, F.array(home, home + 1)).otherwise(F.array(home))).alias("_blk"),
     )
-    machine = key_names(["machine_id"])
     frame = Window.partitionBy(*machine, "_blk").orderBy("_idx").rowsBetween(-preceding, 0)
-    return (
-        blocked.select(
-            "*",
-            F.avg("temperature_c").over(frame).alias("rolling_avg_temp"),
-            F.avg("vibration_mm_s").over(frame).alias("rolling_avg_vibration"),
-        )
-        .where(F.col("_blk") == F.col("_home"))
-        .drop(*machine, "_idx", "_home", "_blk")
-    )
+    big = blocked.select("*", *means(frame)).where(F.col("_blk") == F.col("_home")).select(
+        *readings.columns, "rolling_avg_temp", "rolling_avg_vibration")
+    return small.unionByName(big)
 
 
 def rolling_means_single_window(readings: DataFrame, preceding: int = 60) -> DataFrame:
@@ -100,7 +112,7 @@ def flag_anomalies(with_baseline: DataFrame, rules: AnomalyRules = AnomalyRules(
 
 
 def detect_anomalies(readings: DataFrame, rules: AnomalyRules = AnomalyRules(),
-                     block_rows: int | None = 1 << 18, bucket_seconds: int = 3600) -> DataFrame:
+                     block_rows: int | None = 1 << 22, bucket_seconds: int = 3600) -> DataFrame:
     """Readings with a temperature that depart from their machine's rolling baseline or are in error.
 
     Glitched (NULL temperature) readings leave before the window, so they enter
@@ -173,7 +185,7 @@ def top_anomalous_machines(events: DataFrame, k: int = 10) -> DataFrame:
 
 
 def score_readings(readings: DataFrame, rules: AnomalyRules = AnomalyRules(),
-                   block_rows: int = 1 << 18) -> DataFrame:
+                   block_rows: int = 1 << 22) -> DataFrame:
     """Every reading with its ``anomaly_severity``; glitched readings (no baseline) score 0."""
     valid = readings.where(F.col("temperature_c").isNotNull())
     scored = flag_anomalies(rolling_means(valid, rules.preceding_rows, block_rows), rules)

@@ -32,13 +32,13 @@ def key_names(keys: Sequence[str]) -> list[str]:
     return [n for k in keys for n in (f"_k_{k}", f"_n_{k}")]
 
 
-def position_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], time_col: str,
-                      position: str = "_idx", bucket_seconds: int = 3600) -> DataFrame:
-    """Adds ``position`` (0-based) of each row within its ``keys`` group in ``order``.
+def split_hot(df: DataFrame, keys: Sequence[str], time_col: str, bucket_seconds: int = 3600,
+              hot_rows: int = 1 << 22) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Tags rows of groups holding more than ``hot_rows`` rows.
 
-    ``order`` must start with ``time_col`` ascending (NULL last), so that time
-    buckets are contiguous ranges of the order.  Also adds the null-safe key
-    columns named by ``key_names(keys)``.
+    Returns (rows with null-safe keys, ``_bk`` and ``_hot``; row counts per
+    (group, time bucket); the hot groups).  The hot list has at most
+    rows / ``hot_rows`` entries, a bound that makes broadcasting it safe.
     """
     micros = bucket_seconds * 1_000_000
     keyed = df.select(
@@ -46,18 +46,51 @@ def position_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column
         F.coalesce(F.floor(F.unix_micros(F.col(time_col)) / F.lit(micros)), F.lit(_LAST_BUCKET)).alias("_bk"),
     )
     group = key_names(keys)
+    # Group sizes need only the key columns, so this pass skips the time parsing.
+    hot = (
+        df.groupBy(*null_safe_keys(keys)).count()
+        .where(F.col("count") > hot_rows)
+        .select(*group, F.lit(True).alias("_hot"))
+    )
+    # Bucket counts only for hot groups; empty (and skipped at run time) when none is hot.
+    counts = keyed.join(F.broadcast(hot), on=group, how="left_semi").groupBy(*group, "_bk").count()
+    return keyed.join(F.broadcast(hot), on=group, how="left"), counts, hot
+
+
+def hot_positions(hot_rows_df: DataFrame, counts: DataFrame, hot: DataFrame, keys: Sequence[str],
+                  order: Sequence[Column], position: str) -> DataFrame:
+    """Positions inside hot groups: bucket offsets from the counts plus ``row_number`` per bucket."""
+    group = key_names(keys)
     bucketed = group + ["_bk"]
     earlier = Window.partitionBy(*group).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = keyed.groupBy(*bucketed).count().select(
+    offsets = counts.select(
         *bucketed, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
     local = Window.partitionBy(*bucketed).orderBy(*order)
     return (
-        keyed.join(offsets, on=bucketed, how="inner")
+        hot_rows_df.join(offsets, on=bucketed, how="inner")
         .withColumn(position, F.col("_start") + F.row_number().over(local) - 1)
-        .drop("_start", "_bk")
+        .drop("_start")
     )
 
 
+def position_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], time_col: str,
+                      position: str = "_idx", bucket_seconds: int = 3600,
+                      hot_rows: int = 1 << 22) -> DataFrame:
+    """Adds ``position`` (0-based) of each row within its ``keys`` group in ``order``.
+
+    ``order`` must start with ``time_col`` ascending (NULL last), so that time
+    buckets are contiguous ranges of the order.  Groups of at most ``hot_rows``
+    rows are numbered by one ``row_number`` window per group; hot groups by
+    ``hot_positions``.  Also adds the null-safe key columns ``key_names(keys)``.
+    """
+    tagged, counts, hot = split_hot(df, keys, time_col, bucket_seconds, hot_rows)
+    group = key_names(keys)
+    whole = Window.partitionBy(*group).orderBy(*order)
+    small = tagged.where(F.col("_hot").isNull()).withColumn(position, F.row_number().over(whole) - 1)
+    big = hot_positions(tagged.where(F.col("_hot").isNotNull()), counts, hot, keys, order, position)
+    return small.unionByName(big).drop("_hot", "_bk")
+
+
 def drop_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.drop(*key_names(keys))
 

@@ -93,10 +93,27 @@ def test_blocked_window_equals_single_window(spark, data_dir):
     valid = clean(raw).where(F.col("temperature_c").isNotNull())
     cols = valid.columns + ["rolling_avg_temp", "rolling_avg_vibration"]
     small_blocks = rolling_means(valid, 60, block_rows=97, bucket_seconds=600).select(*cols)
+    mixed = rolling_means(valid, 60, block_rows=3000, bucket_seconds=600).select(*cols)
     single = rolling_means_single_window(valid, 60).select(*cols)
     a = small_blocks.exceptAll(single).count()
     b = single.exceptAll(small_blocks).count()
     assert (a, b) == (0, 0)
+    assert (mixed.exceptAll(single).count(), single.exceptAll(mixed).count()) == (0, 0)
+
+
+def test_positions_match_row_number_for_hot_and_small_groups(spark, data_dir):
+    from pyspark.sql import Window
+
+    from assayline.operators.anomalies import READING_ORDER
+    from assayline.operators.cleaning import clean_readings as clean
+    from assayline.operators.ordering import position_in_group
+
+    readings = clean(spark.read.parquet(f"{data_dir}/odd/raw_telemetry.parquet"))
+    order = [F.col(c).asc_nulls_last() for c in READING_ORDER]
+    mixed = position_in_group(readings, ["machine_id"], order, "reading_timestamp", "pos",
+                              bucket_seconds=900, hot_rows=3000).drop("_k_machine_id", "_n_machine_id")
+    whole = readings.withColumn("pos", F.row_number().over(Window.partitionBy("machine_id").orderBy(*order)) - 1)
+    assert mixed.exceptAll(whole).count() == 0 and whole.exceptAll(mixed).count() == 0
 
 
 def _hour(h, machine="M-01", **kw):
