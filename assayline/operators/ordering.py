@@ -103,3 +103,45 @@ def with_previous(df: DataFrame, keys: Sequence[str], position: str, columns: Se
     prev = df.select(*group, (F.col(position) + 1).alias(position),
                      *[F.col(c).alias(prefix + c) for c in columns])
     return df.join(prev, on=group + [position], how="left")
+
+
+def previous_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], time_col: str,
+                      columns: Sequence[str], prefix: str = "prev_", bucket_seconds: int = 3600,
+                      hot_rows: int = 1 << 22) -> DataFrame:
+    """Adds the previous row's ``columns`` within each group: ``lag`` for ordinary groups,
+    a join on positions for hot ones."""
+    tagged, counts, hot = split_hot(df, keys, time_col, bucket_seconds, hot_rows)
+    group = key_names(keys)
+    w = Window.partitionBy(*group).orderBy(*order)
+    small = tagged.where(F.col("_hot").isNull()).select(
+        *df.columns, *[F.lag(c).over(w).alias(prefix + c) for c in columns])
+    numbered = hot_positions(tagged.where(F.col("_hot").isNotNull()), counts, hot, keys, order, "_pos")
+    big = with_previous(numbered, keys, "_pos", columns, prefix).select(
+        *df.columns, *[prefix + c for c in columns])
+    return small.unionByName(big)
+
+
+def label_runs(df: DataFrame, keys: Sequence[str], order: Sequence[Column], time_col: str, value: str,
+               run: str = "_run", bucket_seconds: int = 3600, hot_rows: int = 1 << 22) -> DataFrame:
+    """Adds ``run`` so that a maximal stretch of consecutive rows (in ``order``) of a group
+    with equal ``value`` (a string; NULL equals NULL) is identified by (group, value, run).
+
+    Ordinary groups mark value changes with ``lag`` and count them with a running sum.
+    Hot groups use positions: the row's position in its group minus its position
+    among the group's rows with the same value is constant along a stretch.
+    """
+    tagged, counts, hot = split_hot(df, keys, time_col, bucket_seconds, hot_rows)
+    group = key_names(keys)
+    w = Window.partitionBy(*group).orderBy(*order)
+    v = F.col(value)
+    changed = (~F.coalesce(v.eqNullSafe(F.lag(v).over(w)), F.lit(False))).cast("long")
+    small = (
+        tagged.where(F.col("_hot").isNull()).withColumn("_chg", changed)
+        .withColumn(run, F.sum("_chg").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .select(*df.columns, run)
+    )
+    numbered = hot_positions(tagged.where(F.col("_hot").isNotNull()), counts, hot, keys, order, "_pi")
+    by_value = position_in_group(numbered.drop("_hot", "_bk", *group), list(keys) + [value], order, time_col,
+                                 "_ps", bucket_seconds, hot_rows)
+    big = by_value.withColumn(run, F.col("_pi") - F.col("_ps")).select(*df.columns, run)
+    return small.unionByName(big)

@@ -1,10 +1,9 @@
 """Per-machine sequences: repeated deliveries, gaps, fault episodes and site history.
 
-Runs of consecutive readings ("gaps and islands") are found with positions
-from ``position_in_group``: inside a run of rows sharing a value, the row's
-position in the machine minus its position among the machine's rows with that
-value is constant, so a run is one ``groupBy`` away and no task ever holds a
-whole machine.
+Runs of consecutive readings ("gaps and islands") and previous readings come
+from ``label_runs`` and ``previous_in_group``: ordinary machines use one window
+each, while machines too large for one task are handled through positions, so
+no task ever holds a whole hot machine.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from assayline.functions.grading import is_status
 from assayline.functions.times import seconds_between
-from assayline.operators.ordering import drop_keys, position_in_group, with_previous
+from assayline.operators.ordering import label_runs, previous_in_group
 from assayline.schemas import CLEAN_READING_COLUMNS
 from assayline.functions.sqltext import with_layers
 from assayline.operators.cleaning import CLEAN_READINGS_LAYER
@@ -59,8 +58,8 @@ def reading_key_conflicts(readings: DataFrame) -> DataFrame:
     )
 
 
-def _by_time(df: DataFrame, keys, position: str = "_idx") -> DataFrame:
-    return position_in_group(df, keys, [F.col("reading_timestamp").asc_nulls_last()], "reading_timestamp", position)
+def _in_time() -> list:
+    return [F.col("reading_timestamp").asc_nulls_last()]
 
 
 def silent_gaps(readings: DataFrame, min_gap_seconds: float = 900) -> DataFrame:
@@ -69,7 +68,7 @@ def silent_gaps(readings: DataFrame, min_gap_seconds: float = 900) -> DataFrame:
         readings.where(F.col("machine_id").isNotNull() & F.col("reading_timestamp").isNotNull())
         .select("machine_id", "reading_timestamp").distinct()
     )
-    paired = with_previous(_by_time(times, ["machine_id"]), ["machine_id"], "_idx", ["reading_timestamp"])
+    paired = previous_in_group(times, ["machine_id"], _in_time(), "reading_timestamp", ["reading_timestamp"])
     gap = seconds_between(F.col("reading_timestamp"), F.col("prev_reading_timestamp"))
     return paired.where(gap > min_gap_seconds).select(
         "machine_id",
@@ -81,17 +80,17 @@ def silent_gaps(readings: DataFrame, min_gap_seconds: float = 900) -> DataFrame:
 
 def error_episodes(unique_readings: DataFrame) -> DataFrame:
     """Maximal runs of consecutive 'error' readings per machine, from de-duplicated readings."""
-    numbered = _by_time(unique_readings, ["machine_id"], "_idx")
-    errors = numbered.where(is_status(F.col("status"), "error"))
-    islands = drop_keys(_by_time(drop_keys(errors, ["machine_id"]), ["machine_id"], "_eidx"), ["machine_id"])
-    islands = islands.withColumn("_run", F.col("_idx") - F.col("_eidx"))
-    episodes = islands.groupBy("machine_id", "_run").agg(
+    marked = unique_readings.withColumn(
+        "_state", F.when(is_status(F.col("status"), "error"), F.lit("error")).otherwise(F.lit("other")))
+    runs = label_runs(marked, ["machine_id"], _in_time(), "reading_timestamp", "_state").where(
+        F.col("_state") == "error")
+    episodes = runs.groupBy("machine_id", "_run").agg(
         F.min("reading_timestamp").alias("episode_start"),
         F.max("reading_timestamp").alias("episode_end"),
         F.count(F.lit(1)).alias("error_readings"),
     )
     code_counts = (
-        islands.where(F.col("error_code").isNotNull())
+        runs.where(F.col("error_code").isNotNull())
         .groupBy("machine_id", "_run", "error_code").count()
         .groupBy("machine_id", "_run")
         .agg(F.min(F.struct((-F.col("count")).alias("n"), F.col("error_code").alias("code"))).alias("_top"))
@@ -120,10 +119,8 @@ def mean_time_between_failures(episodes: DataFrame) -> DataFrame:
 def machine_site_history(unique_readings: DataFrame) -> DataFrame:
     """Runs of consecutive readings reporting the same trimmed site, as validity intervals."""
     keyed = unique_readings.withColumn("site_key", F.trim(F.col("site")))
-    numbered = drop_keys(_by_time(keyed, ["machine_id"], "_idx"), ["machine_id"])
-    by_site = drop_keys(_by_time(numbered, ["machine_id", "site_key"], "_sidx"), ["machine_id", "site_key"])
     runs = (
-        by_site.withColumn("_run", F.col("_idx") - F.col("_sidx"))
+        label_runs(keyed, ["machine_id"], _in_time(), "reading_timestamp", "site_key")
         .groupBy("machine_id", "site_key", "_run")
         .agg(F.min("reading_timestamp").alias("valid_from"), F.count(F.lit(1)).alias("readings"))
     )

@@ -177,3 +177,27 @@ def test_conform_rounds_half_away_and_is_idempotent(spark):
     assert (got[0].temperature_c, got[0].vibration_mm_s, got[0].power_draw_kw) == (2.68, 0.0, 1.01)
     assert (got[1].temperature_c, got[1].vibration_mm_s, got[1].throughput_samples_hr) == (-3.13, None, 0)
     assert conform_measures(once).exceptAll(once).count() == 0
+
+
+def test_runs_and_previous_rows_agree_on_both_paths(spark, data_dir):
+    from pyspark.sql import Window
+
+    from assayline.operators.cleaning import clean_readings as clean
+    from assayline.operators.ordering import label_runs, previous_in_group
+
+    readings = clean(spark.read.parquet(f"{data_dir}/odd/raw_telemetry.parquet")).where(
+        "machine_id IS NOT NULL AND reading_timestamp IS NOT NULL").select(
+        "machine_id", "reading_timestamp", F.trim("site").alias("site_key")).distinct()
+    order = [F.col("reading_timestamp").asc_nulls_last()]
+    w = Window.partitionBy("machine_id").orderBy(*order)
+    want_prev = readings.withColumn("prev_reading_timestamp", F.lag("reading_timestamp").over(w))
+    run_sizes = []
+    for hot_rows in (1 << 22, 500):
+        got = previous_in_group(readings, ["machine_id"], order, "reading_timestamp", ["reading_timestamp"],
+                                bucket_seconds=900, hot_rows=hot_rows)
+        assert got.exceptAll(want_prev).count() == 0 and want_prev.exceptAll(got).count() == 0
+        runs = label_runs(readings, ["machine_id"], order, "reading_timestamp", "site_key",
+                          bucket_seconds=900, hot_rows=hot_rows)
+        run_sizes.append(sorted((r.machine_id, r.site_key or "", r["count"])
+                                for r in runs.groupBy("machine_id", "site_key", "_run").count().collect()))
+    assert run_sizes[0] == run_sizes[1]
