@@ -57,6 +57,24 @@ def refresh_marts(spark: SparkSession, raw_root: str, target_root: str, fail_on_
     return stored
 
 
+def publish_layers(spark: SparkSession, raw_root: str, target_root: str) -> list[str]:
+    """Exposes the staging and intermediate layers as temporary views and the stored
+    marts of ``target_root`` as views over their Parquet tables; returns the view names."""
+    use_utc(spark)
+    readings = clean_readings(scan_table(spark, raw_root, "raw_telemetry"))
+    layers = {
+        "clean_readings": readings,
+        "clean_machines": clean_machines(scan_table(spark, raw_root, "raw_machines")),
+        "hourly_metrics": hourly_metrics(readings),
+        "detect_anomalies": detect_anomalies(readings),
+    }
+    for name in MARTS:
+        layers[name] = scan_table(spark, target_root, name)
+    for name, df in layers.items():
+        df.createOrReplaceTempView(name)
+    return list(layers)
+
+
 def default_target(spark: SparkSession, raw_root: str) -> str:
     """A stable folder for one raw root's marts inside the cluster's shared folder."""
     name = re.sub(r"[^A-Za-z0-9]+", "_", raw_root).strip("_")

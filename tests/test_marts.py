@@ -11,7 +11,7 @@ from assayline.operators.incidents import merged_incident_windows
 from assayline.operators.quality import check_accepted_values, check_not_null, check_unique
 from assayline.operators.risk import held_out_auc
 from assayline.plans import jobs
-from assayline.plans.marts import DataQualityError, refresh_marts
+from assayline.plans.marts import DataQualityError, publish_layers, refresh_marts
 from assayline.sources.tables import scan_table
 
 
@@ -26,6 +26,9 @@ def test_refresh_fails_on_dirty_input_and_rerun_replaces(spark, data_dir):
     assert report.count() == 6
     assert scan_table(spark, target, "hourly_dashboard").count() == jobs.hourly_dashboard(spark, root).count()
     assert scan_table(spark, target, "anomaly_events").count() == jobs.anomaly_events(spark, root).count()
+    views = publish_layers(spark, root, target)
+    assert spark.sql("SELECT count(*) FROM equipment_health").first()[0] == first
+    assert "clean_readings" in views and spark.table("hourly_metrics").count() > 0
 
 
 def test_checks_fail_on_dirty_rows(spark):
