@@ -69,14 +69,12 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by the cluster for written tables and streaming checkpoints.
 
-    Uses the session's ``spark.checkpoint.dir``.  Only when that is unset (a
-    local run or a test) does it create a private folder and register it.
+    Uses the session's ``spark.checkpoint.dir`` (or a checkpoint folder already
+    registered with the context).  Only when neither is set (a local run or a
+    test) does it create a private folder and register it for checkpoints.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir() if hasattr(spark, "sparkContext") else None
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
         configured = tempfile.mkdtemp(prefix="assayline-")
-        spark.conf.set("spark.checkpoint.dir", configured)
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")

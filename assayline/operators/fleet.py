@@ -26,9 +26,20 @@ def chosen(column: str, values: Sequence[str] | None) -> Column:
     return F.coalesce(F.col(column).isin(*values), F.lit(False))
 
 
-def filter_fleet(df: DataFrame, machines: Sequence[str] | None = None, sites: Sequence[str] | None = None) -> DataFrame:
-    """Rows whose machine_id is among ``machines`` and whose site is among ``sites``."""
-    return df.where(chosen("machine_id", machines) & chosen("site", sites))
+def _keep(df: DataFrame, column: str, values) -> DataFrame:
+    if isinstance(values, DataFrame):
+        # A long choice list arrives as a one-column DataFrame: filter by semi join.
+        return df.join(values.select(F.col(values.columns[0]).alias(column)).distinct(), on=column, how="left_semi")
+    return df.where(chosen(column, values))
+
+
+def filter_fleet(df: DataFrame, machines=None, sites=None) -> DataFrame:
+    """Rows whose machine_id is among ``machines`` and whose site is among ``sites``.
+
+    Each choice is ``None`` (everything), a list of exact values (an empty list
+    selects nothing), or a one-column DataFrame of values for long lists.
+    """
+    return _keep(_keep(df, "machine_id", machines), "site", sites)
 
 
 def fleet_overview(health: DataFrame, machines=None, sites=None) -> DataFrame:
@@ -44,7 +55,7 @@ def fleet_overview(health: DataFrame, machines=None, sites=None) -> DataFrame:
 
 def anomaly_count(events: DataFrame, machines=None) -> DataFrame:
     """Number of anomaly events of the chosen machines; the site choice does not apply."""
-    return events.where(chosen("machine_id", machines)).agg(F.count(F.lit(1)).alias("anomaly_events"))
+    return _keep(events, "machine_id", machines).agg(F.count(F.lit(1)).alias("anomaly_events"))
 
 
 def mean_throughput(hourly: DataFrame, machines=None, sites=None) -> DataFrame:
@@ -97,7 +108,7 @@ def trend_series(hourly: DataFrame, metric: str, guide: float | None, machines=N
 def recent_anomalies(events: DataFrame, machines=None, k: int = 50) -> DataFrame:
     """The k newest anomaly events of the chosen machines (a top-k report)."""
     return (
-        events.where(chosen("machine_id", machines))
+        _keep(events, "machine_id", machines)
         .orderBy(
             F.col("reading_timestamp").desc_nulls_last(),
             F.col("machine_id").asc(),

@@ -187,8 +187,7 @@ def fleet_overview(spark: SparkSession, root: str) -> DataFrame:
 def anomaly_count(spark: SparkSession, root: str) -> DataFrame:
     """Anomaly events of all graded machines."""
     w = Warehouse(spark, root)
-    graded = w.health.select("machine_id").distinct()
-    return fleet.anomaly_count(w.events.join(graded, "machine_id", "left_semi"))
+    return fleet.anomaly_count(w.events, w.health.select("machine_id"))
 
 
 def mean_throughput(spark: SparkSession, root: str) -> DataFrame:
@@ -320,8 +319,7 @@ def power_trend(spark: SparkSession, root: str) -> DataFrame:
 def recent_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """The 50 newest anomaly events of all graded machines."""
     w = Warehouse(spark, root)
-    graded = w.health.select("machine_id").distinct()
-    return fleet.recent_anomalies(w.events.join(graded, "machine_id", "left_semi"))
+    return fleet.recent_anomalies(w.events, w.health.select("machine_id"))
 
 
 def machine_snapshot(spark: SparkSession, root: str) -> DataFrame:

@@ -201,3 +201,18 @@ def test_runs_and_previous_rows_agree_on_both_paths(spark, data_dir):
         run_sizes.append(sorted((r.machine_id, r.site_key or "", r["count"])
                                 for r in runs.groupBy("machine_id", "site_key", "_run").count().collect()))
     assert run_sizes[0] == run_sizes[1]
+
+
+def test_fleet_choices(spark):
+    from assayline.operators.fleet import anomaly_count, filter_fleet, fleet_overview
+
+    health = spark.createDataFrame(
+        [("A", "North Pit, WA", "healthy"), ("B", "North Pit, WA ", "critical"), ("C", "South", "warning")],
+        "machine_id string, site string, health_status string")
+    assert filter_fleet(health, None, ["North Pit, WA"]).count() == 1
+    assert filter_fleet(health, [], None).count() == 0
+    ids = spark.createDataFrame([("B",), ("C",), ("C",)], "id string")
+    assert sorted(r.machine_id for r in filter_fleet(health, ids).collect()) == ["B", "C"]
+    empty = fleet_overview(health, [], []).first()
+    assert tuple(empty) == (0, 0, 0, 0)
+    assert anomaly_count(health, []).first()[0] == 0
