@@ -116,6 +116,18 @@ def health_transitions(history: DataFrame) -> DataFrame:
     )
 
 
+def site_health_summary(health: DataFrame) -> DataFrame:
+    """Per site as reported: machines graded, how many at each grade, and mean trailing availability."""
+    grade = F.col("health_status")
+    return health.groupBy("site").agg(
+        F.count(F.lit(1)).alias("machines"),
+        F.count_if(grade == "healthy").alias("healthy"),
+        F.count_if(grade == "warning").alias("warning"),
+        F.count_if(grade == "critical").alias("critical"),
+        F.avg("avg_availability_24h").alias("mean_availability_24h"),
+    )
+
+
 def availability_rank_within_site(health: DataFrame) -> DataFrame:
     """Machines of each site ranked by trailing availability, highest first, NULL last."""
     by_site = Window.partitionBy("site").orderBy(F.col("avg_availability_24h").desc_nulls_last())
@@ -192,3 +204,10 @@ AVAILABILITY_RANK_WITHIN_SITE_SQL = with_layers(*HEALTH_LAYERS, select="""
 SELECT site, machine_id, model, avg_availability_24h,
        rank() OVER (PARTITION BY site ORDER BY avg_availability_24h DESC NULLS LAST)::INT AS site_rank
 FROM equipment_health""")
+
+SITE_HEALTH_SUMMARY_SQL = with_layers(*HEALTH_LAYERS, select="""
+SELECT site, count(*) AS machines, count(*) FILTER (WHERE health_status = 'healthy') AS healthy,
+       count(*) FILTER (WHERE health_status = 'warning') AS warning,
+       count(*) FILTER (WHERE health_status = 'critical') AS critical,
+       avg(avg_availability_24h) AS mean_availability_24h
+FROM equipment_health GROUP BY site""")

@@ -119,6 +119,20 @@ def incident_impact(scored_readings: DataFrame, incidents: DataFrame) -> DataFra
     )
 
 
+def incident_detection_rate(impact: DataFrame) -> DataFrame:
+    """Per incident type: how many known incidents the anomaly detector caught.
+
+    ``impact`` is the per-incident impact table.  An incident counts as observed
+    when readings fall inside its window and as detected when at least one of
+    them was flagged; the rate is over observed incidents (NULL when none).
+    """
+    return impact.groupBy("incident_type").agg(
+        F.count(F.lit(1)).alias("incidents"),
+        F.count_if(F.col("readings_inside") > 0).alias("observed"),
+        F.count_if(F.col("anomalies") > 0).alias("detected"),
+    ).withColumn("detection_rate", F.when(F.col("observed") > 0, F.col("detected") / F.col("observed")))
+
+
 def merged_incident_windows(incidents: DataFrame) -> DataFrame:
     """Per machine, overlapping or touching windows merged transitively (gaps and islands)."""
     open_end = F.lit(_OPEN_END).cast("timestamp")
@@ -195,3 +209,11 @@ FROM (SELECT *, sum(CASE WHEN reach IS NULL OR start_ts > reach THEN 1 ELSE 0 EN
                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
             FROM incident_windows))
 GROUP BY machine_id, grp""")
+
+INCIDENT_DETECTION_RATE_SQL = f"""
+SELECT incident_type, count(*) AS incidents, count(*) FILTER (WHERE readings_inside > 0) AS observed,
+       count(*) FILTER (WHERE anomalies > 0) AS detected,
+       CASE WHEN count(*) FILTER (WHERE readings_inside > 0) > 0
+            THEN (count(*) FILTER (WHERE anomalies > 0))::DOUBLE / count(*) FILTER (WHERE readings_inside > 0) END
+           AS detection_rate
+FROM ({INCIDENT_IMPACT_SQL}) GROUP BY incident_type"""

@@ -358,3 +358,13 @@ def fault_risk_model(spark: SparkSession, root: str) -> DataFrame:
     """Sudden-fault risk of every machine-hour, trained on the earlier hours."""
     w = Warehouse(spark, root)
     return risk.fault_risk(w.hourly_stored, w.incidents)
+
+
+def incident_detection_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of known incidents, per type, that the anomaly detector flagged."""
+    return incidents.incident_detection_rate(incident_impact(spark, root))
+
+
+def site_health_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Grade counts and mean trailing availability per site."""
+    return health.site_health_summary(Warehouse(spark, root).health)

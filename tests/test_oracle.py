@@ -80,6 +80,8 @@ CASES = {
     "machine_snapshot": (jobs.machine_snapshot, fleet.MACHINE_SNAPSHOT_SQL),
     "machine_history": (jobs.machine_history, fleet.MACHINE_HISTORY_SQL),
     "normalize_metrics": (jobs.normalize_metrics, fleet.NORMALIZE_METRICS_SQL),
+    "incident_detection_rate": (jobs.incident_detection_rate, incidents.INCIDENT_DETECTION_RATE_SQL),
+    "site_health_summary": (jobs.site_health_summary, health.SITE_HEALTH_SUMMARY_SQL),
 }
 
 SCALES = ["odd", "sf0.001"]
