@@ -1,4 +1,4 @@
-"""Helpers for composing the reference SQL kept beside each operator.
+"""Helpers for composing the specification SQL kept beside each operator.
 
 The SQL states, in a second engine's dialect (DuckDB over the raw tables
 registered as views), what an operator returns.  Tests run both and compare.

@@ -193,7 +193,7 @@ def score_readings(readings: DataFrame, rules: AnomalyRules = AnomalyRules(),
     return scored.select(*readings.columns, "anomaly_severity").unionByName(glitched)
 
 
-# Reference SQL (DuckDB over the raw tables): the baseline as one plain window per machine.
+# Specification SQL (DuckDB over the raw tables): the baseline as one plain window per machine.
 DETECT_ANOMALIES_BODY = """
 SELECT machine_id, site, model, reading_timestamp, temperature_c, vibration_mm_s, power_draw_kw,
        throughput_samples_hr, status, error_code, _ingested_at, rolling_avg_temp, rolling_avg_vibration,

@@ -106,7 +106,7 @@ def build_machine_dimension(readings: DataFrame, rules: InstallRules = InstallRu
     )
 
 
-# Reference SQL (DuckDB over the raw tables) for the staging layer and the rules above.
+# Specification SQL (DuckDB over the raw tables) for the staging layer and the rules above.
 ISO_DATETIME_RE2 = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?"
 
 

@@ -170,7 +170,7 @@ def normalize_metrics(hourly: DataFrame, machines=None, sites=None, eps: float =
     )
 
 
-# Reference SQL (DuckDB over the raw tables) for the panels, with their default choices.
+# Specification SQL (DuckDB over the raw tables) for the panels, with their default choices.
 _HEALTH = HEALTH_LAYERS
 _DASH = DASHBOARD_LAYERS
 

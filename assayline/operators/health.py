@@ -137,7 +137,7 @@ def availability_rank_within_site(health: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB over the raw tables) for the health mart and its views.
+# Specification SQL (DuckDB over the raw tables) for the health mart and its views.
 EQUIPMENT_HEALTH_BODY = """
 SELECT l.machine_id, l.site, l.model, m.install_date, m.last_maintenance,
        l.avg_temp_c AS current_temp, l.avg_vibration AS current_vibration, l.avg_power_kw AS current_power,

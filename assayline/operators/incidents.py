@@ -157,7 +157,7 @@ def merged_incident_windows(incidents: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB over the raw tables): plain range joins on machine_id.
+# Specification SQL (DuckDB over the raw tables): plain range joins on machine_id.
 INCIDENT_WINDOWS_LAYER = ("incident_windows", """
 SELECT incident_id, machine_id, incident_type, timezone('UTC', start_ts) AS start_ts,
        timezone('UTC', end_ts) AS end_ts, error_code

@@ -120,7 +120,7 @@ def distinct_machines_per_site_day(readings: DataFrame, rsd: float = 0.01) -> Da
     )
 
 
-# Reference SQL (DuckDB over the raw tables) for the exact profiles.
+# Specification SQL (DuckDB over the raw tables) for the exact profiles.
 STATUS_PROFILE_SQL = """
 SELECT status, count(*) AS readings, count(DISTINCT machine_id) AS machines,
        (status IS NULL OR status IN ('running', 'idle', 'calibrating', 'error', 'warning')) AS accepted

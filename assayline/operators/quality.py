@@ -87,7 +87,7 @@ def validate_readings(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reject_reason", reject_reason())
 
 
-# Reference SQL (DuckDB over the raw tables) for the checks and the validation rules.
+# Specification SQL (DuckDB over the raw tables) for the checks and the validation rules.
 QUALITY_REPORT_SQL = with_layers(*HEALTH_LAYERS, select="""
 SELECT check_name, relation, column_name, failures, failures = 0 AS passed FROM (
     SELECT 'readings_machine_id_not_null' AS check_name, 'clean_readings' AS relation, 'machine_id' AS column_name,

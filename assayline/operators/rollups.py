@@ -119,7 +119,7 @@ def site_daily_availability(readings: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB over the raw tables) for the hourly layer and site rollups.
+# Specification SQL (DuckDB over the raw tables) for the hourly layer and site rollups.
 HOURLY_METRICS_BODY = """
 SELECT machine_id, site, model, date_trunc('hour', reading_timestamp) AS hour_timestamp,
        avg(temperature_c) AS avg_temp_c, min(temperature_c) AS min_temp_c, max(temperature_c) AS max_temp_c,

@@ -132,7 +132,7 @@ def machine_site_history(unique_readings: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB over the raw tables), written with plain per-machine windows.
+# Specification SQL (DuckDB over the raw tables), written with plain per-machine windows.
 DEDUPLICATE_READINGS_BODY = """
 SELECT machine_id, site, model, reading_timestamp, temperature_c, vibration_mm_s, power_draw_kw,
        throughput_samples_hr, status, error_code, _ingested_at

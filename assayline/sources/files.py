@@ -86,7 +86,7 @@ def read_readings_by_date(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).withColumn("reading_date", F.col("reading_date").cast("date"))
 
 
-# Reference SQL (DuckDB over the raw tables): what the written-and-read-back tables must hold.
+# Specification SQL (DuckDB over the raw tables): what the written-and-read-back tables must hold.
 EXPORTED_READINGS_SQL = with_layers(CLEAN_READINGS_LAYER, select="SELECT * FROM clean_readings")
 
 READINGS_BY_DATE_SQL = with_layers(CLEAN_READINGS_LAYER, select="""

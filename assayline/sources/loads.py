@@ -99,7 +99,7 @@ def preview(raw: DataFrame, n: int = 1) -> DataFrame:
     return raw.orderBy(*order).limit(n)
 
 
-# Reference SQL (DuckDB over the raw tables) for the audit and the preview.
+# Specification SQL (DuckDB over the raw tables) for the audit and the preview.
 LOAD_AUDIT_SQL = """
 SELECT 'raw_telemetry' AS table_name, count(*) AS row_count FROM raw_telemetry
 UNION ALL SELECT 'raw_machines', count(*) FROM raw_machines

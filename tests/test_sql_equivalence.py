@@ -1,4 +1,4 @@
-"""Every job that SQL can state is compared with its reference SQL run by DuckDB.
+"""Every job that SQL can state is compared with its specification SQL run by DuckDB.
 
 Runs on the small scale and on the odd tables (nulls, repeated rows, repeated keys).
 """
@@ -89,7 +89,7 @@ SCALES = ["odd", "sf0.001"]
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_dir, scale, name):
+def test_matches_specification_sql(spark, data_dir, scale, name):
     root = f"{data_dir}/{scale}"
     job, sql = CASES[name]
     got = spark_rows(job(spark, root))
