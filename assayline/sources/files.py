@@ -75,10 +75,13 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def write_readings_by_date(readings: DataFrame, path: str) -> None:
     """Stores readings partitioned by UTC reading date; NULL times share one NULL-date folder.
 
-    Rows are clustered by date before the write so each task writes few files.
+    Rows are range-partitioned on (date, machine, time) before the write: each
+    task holds a contiguous slice of one or two dates, so it writes few files,
+    and a heavy day is split across many tasks by the sampled ranges.
     """
     dated = readings.withColumn("reading_date", utc_date(F.col("reading_timestamp")))
-    replace_table(dated.repartition("reading_date"), path, ["reading_date"])
+    clustered = dated.repartitionByRange("reading_date", "machine_id", "reading_timestamp")
+    replace_table(clustered, path, ["reading_date"])
 
 
 def read_readings_by_date(spark: SparkSession, path: str) -> DataFrame:
