@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from assayline.config import HealthRules
 from assayline.functions.grading import grade_severity, health_grade
 from assayline.functions.times import minus_hours
+from assayline.operators.ordering import rank_desc_within
 from assayline.operators.rollups import enrich_with_register
 from assayline.functions.sqltext import with_layers
 from assayline.operators.cleaning import CLEAN_MACHINES_LAYER, CLEAN_READINGS_LAYER
@@ -129,12 +130,13 @@ def site_health_summary(health: DataFrame) -> DataFrame:
 
 
 def availability_rank_within_site(health: DataFrame) -> DataFrame:
-    """Machines of each site ranked by trailing availability, highest first, NULL last."""
-    by_site = Window.partitionBy("site").orderBy(F.col("avg_availability_24h").desc_nulls_last())
-    return health.select(
-        "site", "machine_id", "model", "avg_availability_24h",
-        F.rank().over(by_site).alias("site_rank"),
-    )
+    """Machines of each site ranked by trailing availability, highest first, NULL last.
+
+    The rank is computed over range partitions, so a site holding most of the
+    fleet is still ranked by many tasks.
+    """
+    rows = health.select("site", "machine_id", "model", "avg_availability_24h")
+    return rank_desc_within(rows, "site", "avg_availability_24h", "site_rank")
 
 
 # Specification SQL (DuckDB over the raw tables) for the health mart and its views.

@@ -216,3 +216,20 @@ def test_fleet_choices(spark):
     empty = fleet_overview(health, [], []).first()
     assert tuple(empty) == (0, 0, 0, 0)
     assert anomaly_count(health, []).first()[0] == 0
+
+
+def test_distributed_rank_equals_window_rank(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from assayline.operators.ordering import rank_desc_within
+
+    rng = random.Random(7)
+    rows = [(rng.choice(["A", "B", None]), f"m{i}", rng.choice([None, 1.0, 2.0, 2.0, 3.5, float(i % 17)]))
+            for i in range(600)]
+    df = spark.createDataFrame(rows, "site string, machine_id string, v double")
+    want = df.withColumn("r", F.rank().over(Window.partitionBy("site").orderBy(F.col("v").desc_nulls_last())))
+    for parts in (1, 5, 23):
+        got = rank_desc_within(df, "site", "v", "r", partitions=parts)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
