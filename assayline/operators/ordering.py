@@ -33,12 +33,15 @@ def key_names(keys: Sequence[str]) -> list[str]:
 
 
 def split_hot(df: DataFrame, keys: Sequence[str], time_col: str, bucket_seconds: int = 3600,
-              hot_rows: int = 1 << 22) -> tuple[DataFrame, DataFrame, DataFrame]:
+              hot_rows: int = 1 << 22, sizes: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Tags rows of groups holding more than ``hot_rows`` rows.
 
-    Returns (rows with null-safe keys, ``_bk`` and ``_hot``; row counts per
-    (group, time bucket); the hot groups).  The hot list has at most
-    rows / ``hot_rows`` entries, a bound that makes broadcasting it safe.
+    ``sizes`` may give, per group (the ``keys`` columns plus ``count``), an
+    upper bound on its rows, such as raw row counts that need no parsing;
+    without it the rows of ``df`` are counted.  Returns (rows with null-safe
+    keys, ``_bk`` and ``_hot``; row counts per (group, time bucket) of hot
+    groups; the hot groups).  The hot list has at most rows / ``hot_rows``
+    entries, a bound that makes broadcasting it safe.
     """
     micros = bucket_seconds * 1_000_000
     keyed = df.select(
@@ -47,11 +50,9 @@ def split_hot(df: DataFrame, keys: Sequence[str], time_col: str, bucket_seconds:
     )
     group = key_names(keys)
     # Group sizes need only the key columns, so this pass skips the time parsing.
-    hot = (
-        df.groupBy(*null_safe_keys(keys)).count()
-        .where(F.col("count") > hot_rows)
-        .select(*group, F.lit(True).alias("_hot"))
-    )
+    counted = df.groupBy(*null_safe_keys(keys)).count() if sizes is None else (
+        sizes.groupBy(*null_safe_keys(keys)).agg(F.sum("count").alias("count")))
+    hot = counted.where(F.col("count") > hot_rows).select(*group, F.lit(True).alias("_hot"))
     # Bucket counts only for hot groups; empty (and skipped at run time) when none is hot.
     counts = keyed.join(F.broadcast(hot), on=group, how="left_semi").groupBy(*group, "_bk").count()
     return keyed.join(F.broadcast(hot), on=group, how="left"), counts, hot
@@ -75,7 +76,7 @@ def hot_positions(hot_rows_df: DataFrame, counts: DataFrame, hot: DataFrame, key
 
 def position_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], time_col: str,
                       position: str = "_idx", bucket_seconds: int = 3600,
-                      hot_rows: int = 1 << 22) -> DataFrame:
+                      hot_rows: int = 1 << 22, sizes: DataFrame | None = None) -> DataFrame:
     """Adds ``position`` (0-based) of each row within its ``keys`` group in ``order``.
 
     ``order`` must start with ``time_col`` ascending (NULL last), so that time
@@ -83,7 +84,7 @@ def position_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     rows are numbered by one ``row_number`` window per group; hot groups by
     ``hot_positions``.  Also adds the null-safe key columns ``key_names(keys)``.
     """
-    tagged, counts, hot = split_hot(df, keys, time_col, bucket_seconds, hot_rows)
+    tagged, counts, hot = split_hot(df, keys, time_col, bucket_seconds, hot_rows, sizes)
     group = key_names(keys)
     whole = Window.partitionBy(*group).orderBy(*order)
     small = tagged.where(F.col("_hot").isNull()).withColumn(position, F.row_number().over(whole) - 1)
@@ -107,10 +108,10 @@ def with_previous(df: DataFrame, keys: Sequence[str], position: str, columns: Se
 
 def previous_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], time_col: str,
                       columns: Sequence[str], prefix: str = "prev_", bucket_seconds: int = 3600,
-                      hot_rows: int = 1 << 22) -> DataFrame:
+                      hot_rows: int = 1 << 22, sizes: DataFrame | None = None) -> DataFrame:
     """Adds the previous row's ``columns`` within each group: ``lag`` for ordinary groups,
-    a join on positions for hot ones."""
-    tagged, counts, hot = split_hot(df, keys, time_col, bucket_seconds, hot_rows)
+    a join on positions for hot ones (``sizes`` as in ``split_hot``)."""
+    tagged, counts, hot = split_hot(df, keys, time_col, bucket_seconds, hot_rows, sizes)
     group = key_names(keys)
     w = Window.partitionBy(*group).orderBy(*order)
     small = tagged.where(F.col("_hot").isNull()).select(
@@ -122,15 +123,17 @@ def previous_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column
 
 
 def label_runs(df: DataFrame, keys: Sequence[str], order: Sequence[Column], time_col: str, value: str,
-               run: str = "_run", bucket_seconds: int = 3600, hot_rows: int = 1 << 22) -> DataFrame:
+               run: str = "_run", bucket_seconds: int = 3600, hot_rows: int = 1 << 22,
+               sizes: DataFrame | None = None) -> DataFrame:
     """Adds ``run`` so that a maximal stretch of consecutive rows (in ``order``) of a group
     with equal ``value`` (a string; NULL equals NULL) is identified by (group, value, run).
 
     Ordinary groups mark value changes with ``lag`` and count them with a running sum.
     Hot groups use positions: the row's position in its group minus its position
     among the group's rows with the same value is constant along a stretch.
+    ``sizes`` is as in ``split_hot``.
     """
-    tagged, counts, hot = split_hot(df, keys, time_col, bucket_seconds, hot_rows)
+    tagged, counts, hot = split_hot(df, keys, time_col, bucket_seconds, hot_rows, sizes)
     group = key_names(keys)
     w = Window.partitionBy(*group).orderBy(*order)
     v = F.col(value)

@@ -62,13 +62,18 @@ def _in_time() -> list:
     return [F.col("reading_timestamp").asc_nulls_last()]
 
 
-def silent_gaps(readings: DataFrame, min_gap_seconds: float = 900) -> DataFrame:
-    """Consecutive distinct reading times of a machine more than ``min_gap_seconds`` apart."""
+def silent_gaps(readings: DataFrame, min_gap_seconds: float = 900, sizes: DataFrame | None = None) -> DataFrame:
+    """Consecutive distinct reading times of a machine more than ``min_gap_seconds`` apart.
+
+    ``sizes`` (per machine_id, an upper bound ``count`` such as raw row counts)
+    spares counting the distinct times to find machines too large for one task.
+    """
     times = (
         readings.where(F.col("machine_id").isNotNull() & F.col("reading_timestamp").isNotNull())
         .select("machine_id", "reading_timestamp").distinct()
     )
-    paired = previous_in_group(times, ["machine_id"], _in_time(), "reading_timestamp", ["reading_timestamp"])
+    paired = previous_in_group(times, ["machine_id"], _in_time(), "reading_timestamp", ["reading_timestamp"],
+                               sizes=sizes)
     gap = seconds_between(F.col("reading_timestamp"), F.col("prev_reading_timestamp"))
     return paired.where(gap > min_gap_seconds).select(
         "machine_id",
@@ -78,28 +83,28 @@ def silent_gaps(readings: DataFrame, min_gap_seconds: float = 900) -> DataFrame:
     )
 
 
-def error_episodes(unique_readings: DataFrame) -> DataFrame:
-    """Maximal runs of consecutive 'error' readings per machine, from de-duplicated readings."""
+def error_episodes(unique_readings: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    """Maximal runs of consecutive 'error' readings per machine, from de-duplicated readings
+    (``sizes`` as in ``silent_gaps``)."""
     marked = unique_readings.withColumn(
         "_state", F.when(is_status(F.col("status"), "error"), F.lit("error")).otherwise(F.lit("other")))
-    runs = label_runs(marked, ["machine_id"], _in_time(), "reading_timestamp", "_state").where(
+    runs = label_runs(marked, ["machine_id"], _in_time(), "reading_timestamp", "_state", sizes=sizes).where(
         F.col("_state") == "error")
-    episodes = runs.groupBy("machine_id", "_run").agg(
-        F.min("reading_timestamp").alias("episode_start"),
-        F.max("reading_timestamp").alias("episode_end"),
-        F.count(F.lit(1)).alias("error_readings"),
-    )
-    code_counts = (
-        runs.where(F.col("error_code").isNotNull())
-        .groupBy("machine_id", "_run", "error_code").count()
-        .groupBy("machine_id", "_run")
-        .agg(F.min(F.struct((-F.col("count")).alias("n"), F.col("error_code").alias("code"))).alias("_top"))
-    )
-    return (
-        episodes.join(code_counts, on=["machine_id", "_run"], how="left")
-        .select("machine_id", "episode_start", "episode_end", "error_readings",
-                F.col("_top.code").alias("error_code"))
+    # One pass: counts per (episode, code), then the episode from its code rows; the most
+    # frequent code is the smallest (-count, code) among non-NULL codes.
+    per_code = runs.groupBy("machine_id", "_run", "error_code").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("reading_timestamp").alias("_first"),
+        F.max("reading_timestamp").alias("_last"),
     )
+    top = F.when(F.col("error_code").isNotNull(),
+                 F.struct((-F.col("_n")).alias("n"), F.col("error_code").alias("code")))
+    return per_code.groupBy("machine_id", "_run").agg(
+        F.min("_first").alias("episode_start"),
+        F.max("_last").alias("episode_end"),
+        F.sum("_n").alias("error_readings"),
+        F.min(top).alias("_top"),
+    ).select("machine_id", "episode_start", "episode_end", "error_readings", F.col("_top.code").alias("error_code"))
 
 
 def mean_time_between_failures(episodes: DataFrame) -> DataFrame:
@@ -116,11 +121,12 @@ def mean_time_between_failures(episodes: DataFrame) -> DataFrame:
     )
 
 
-def machine_site_history(unique_readings: DataFrame) -> DataFrame:
-    """Runs of consecutive readings reporting the same trimmed site, as validity intervals."""
+def machine_site_history(unique_readings: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    """Runs of consecutive readings reporting the same trimmed site, as validity intervals
+    (``sizes`` as in ``silent_gaps``)."""
     keyed = unique_readings.withColumn("site_key", F.trim(F.col("site")))
     runs = (
-        label_runs(keyed, ["machine_id"], _in_time(), "reading_timestamp", "site_key")
+        label_runs(keyed, ["machine_id"], _in_time(), "reading_timestamp", "site_key", sizes=sizes)
         .groupBy("machine_id", "site_key", "_run")
         .agg(F.min("reading_timestamp").alias("valid_from"), F.count(F.lit(1)).alias("readings"))
     )

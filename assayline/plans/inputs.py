@@ -54,6 +54,12 @@ class Warehouse:
     def hourly(self) -> DataFrame:
         return hourly_metrics(self.readings)
 
+    @property
+    def machine_sizes(self) -> DataFrame:
+        """Raw rows per machine: an upper bound on any derived per-machine row count, read
+        from the machine_id column alone."""
+        return self.raw_telemetry.groupBy("machine_id").count()
+
     @property
     def hourly_stored(self) -> DataFrame:
         """The hourly rollup materialised once in the shared folder, for jobs that read it

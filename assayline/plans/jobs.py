@@ -171,7 +171,8 @@ def glitch_rate_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def machine_site_history(spark: SparkSession, root: str) -> DataFrame:
     """Each machine's sites as validity intervals."""
-    return sequences.machine_site_history(Warehouse(spark, root).unique_readings)
+    w = Warehouse(spark, root)
+    return sequences.machine_site_history(w.unique_readings, w.machine_sizes)
 
 
 def filter_fleet(spark: SparkSession, root: str) -> DataFrame:
@@ -256,12 +257,14 @@ def build_machine_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 def silent_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Stretches longer than 15 minutes without readings."""
-    return sequences.silent_gaps(Warehouse(spark, root).readings)
+    w = Warehouse(spark, root)
+    return sequences.silent_gaps(w.readings, sizes=w.machine_sizes)
 
 
 def error_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Runs of consecutive error readings per machine."""
-    return sequences.error_episodes(Warehouse(spark, root).unique_readings)
+    w = Warehouse(spark, root)
+    return sequences.error_episodes(w.unique_readings, w.machine_sizes)
 
 
 def mean_time_between_failures(spark: SparkSession, root: str) -> DataFrame:
