@@ -97,3 +97,13 @@ def test_fallback_root_is_all_or_nothing(spark):
     assert loads.choose_root(spark, f"{folder}/primary", f"{folder}/fallback")[0] == "fallback"
     with pytest.raises(FileNotFoundError):
         loads.choose_root(spark, f"{folder}/primary", f"{folder}/missing")
+
+
+def test_command_line_lists_and_runs_jobs(spark, data_dir, capsys):
+    from assayline.plans import cli
+
+    assert "equipment_health" in cli.available() and "fault_risk_model" in cli.available()
+    assert cli.main(["list"]) == 0
+    out = f"{_scratch()}/health"
+    assert cli.main(["run", "equipment_health", f"{data_dir}/sf0.001", "--out", out]) == 0
+    assert spark.read.parquet(out).count() == spark.read.parquet(out).select("machine_id", "site", "model").distinct().count()
