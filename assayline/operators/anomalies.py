@@ -2,11 +2,10 @@
 
 The baseline is the mean of the current reading and the 60 readings before it
 (rows, not time, so it reaches across gaps).  A single window partitioned by
-machine would put a machine's whole history into one task; one machine may
-hold a large share of all readings, so the frame is computed in bounded blocks:
-
-Machines with at most ``block_rows`` readings take one window per machine.
-For larger machines:
+machine would put a machine's whole history into one task, and one machine
+may hold a large share of all readings.  So machines with at most
+``block_rows`` readings take one window per machine, and larger ones are
+computed in bounded blocks:
 
 1. Per (machine, hour bucket) row counts give each bucket's offset in the
    machine's order (a small aggregate and a window over buckets).
@@ -25,9 +24,9 @@ from pyspark.sql import functions as F
 
 from assayline.config import AnomalyRules
 from assayline.functions.grading import alert_level, is_status
-from assayline.operators.ordering import hot_positions, key_names, position_in_group, split_hot
 from assayline.functions.sqltext import with_layers
 from assayline.operators.cleaning import CLEAN_READINGS_LAYER
+from assayline.operators.ordering import hot_positions, key_names, split_hot
 
 # Order of readings within a machine: time, arrival, then every other column.
 READING_ORDER = [
@@ -40,17 +39,11 @@ ANOMALY_FLAG_COLUMNS = [
     "is_vibration_anomaly", "is_error_state", "anomaly_severity",
 ]
 
+
 def _ordering() -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in READING_ORDER]
 
 
-def number_readings(readings: DataFrame, bucket_seconds: int = 3600, hot_rows: int = 1 << 22) -> DataFrame:
-    """Adds the null-safe machine key and ``_idx``, each reading's 0-based position in
-    its machine's order; machines above ``hot_rows`` are never numbered in one task."""
-    return position_in_group(readings, ["machine_id"], _ordering(), "reading_timestamp", "_idx",
-                             bucket_seconds, hot_rows)
-
-
 def rolling_means(readings: DataFrame, preceding: int = 60, block_rows: int = 1 << 22,
                   bucket_seconds: int = 3600) -> DataFrame:
     """Adds rolling_avg_temp and rolling_avg_vibration over the current row and up to
