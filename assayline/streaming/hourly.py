@@ -15,25 +15,27 @@ from assayline.operators.cleaning import clean_machines, clean_readings
 from assayline.operators.health import equipment_health
 from assayline.operators.rollups import HOURLY_KEYS, hourly_metrics
 from assayline.sources.files import replace_table
-from assayline.streaming.batches import latest_per_key, read_batches, write_batch
+from assayline.streaming.batches import compact, read_resolved, write_batch
 
 
 def read_hourly(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
     """The stored hourly table: the latest version of every (machine, site, model, hour)."""
-    log = read_batches(spark, table, upto)
-    return latest_per_key(log, HOURLY_KEYS)
+    return read_resolved(spark, table, HOURLY_KEYS, upto)
 
 
 def start_hourly(raw_stream: DataFrame, table: str, checkpoint: str, machines: DataFrame | None = None,
-                 health_table: str | None = None) -> StreamingQuery:
+                 health_table: str | None = None, compact_every: int = 50) -> StreamingQuery:
     """Starts the hourly maintenance; when ``machines`` and ``health_table`` are given, the
-    health table is also replaced after every micro-batch from the updated hourly table."""
+    health table is also replaced after every micro-batch from the updated hourly table.
+    Every ``compact_every`` batches the table is snapshotted, which bounds read cost."""
     updates = hourly_metrics(clean_readings(raw_stream))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         write_batch(batch, table, batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            compact(spark, table, HOURLY_KEYS, batch_id)
         if health_table is not None:
-            spark = batch.sparkSession
             hourly = read_hourly(spark, table, batch_id)
             replace_table(equipment_health(hourly, clean_machines(machines)), health_table)
 

@@ -49,11 +49,15 @@ def test_hourly_and_anomalies_survive_restarts_and_late_rows(spark):
         _land(spark, rows, folder, w)
         hourly.start_hourly(sources.raw_readings(spark, f"{folder}/landing"), f"{folder}/hourly",
                             f"{folder}/ck-hourly").awaitTermination()
+        hourly.start_hourly(sources.raw_readings(spark, f"{folder}/landing"), f"{folder}/hourly-compacted",
+                            f"{folder}/ck-compacted", compact_every=1).awaitTermination()
         anomalies.start_anomaly_detection(sources.raw_readings(spark, f"{folder}/landing"), f"{folder}/hist",
                                           f"{folder}/rows", f"{folder}/regions", f"{folder}/ck-anom").awaitTermination()
     everything = clean_readings(spark.createDataFrame(waves[0] + waves[1], RAW_TELEMETRY))
     assert_same_multiset(spark_rows(hourly.read_hourly(spark, f"{folder}/hourly")),
                          spark_rows(hourly_metrics(everything)), "hourly")
+    assert_same_multiset(spark_rows(hourly.read_hourly(spark, f"{folder}/hourly-compacted")),
+                         spark_rows(hourly_metrics(everything)), "hourly compacted")
     got = anomalies.read_anomalies(spark, f"{folder}/rows", f"{folder}/regions")
     assert_same_multiset(spark_rows(got), spark_rows(detect_anomalies(everything)), "anomalies")
 
@@ -66,3 +70,18 @@ def test_replayed_batch_replaces_its_output(spark):
     write_batch(df.limit(1), f"{folder}/t", 1)
     assert read_batches(spark, f"{folder}/t").count() == 3
     assert read_batches(spark, f"{folder}/t", upto=0).count() == 2
+
+
+def test_compaction_is_replay_safe(spark):
+    from assayline.streaming.batches import compact, read_resolved
+
+    folder = tempfile.mkdtemp(prefix="compact-")
+    table = f"{folder}/t"
+    write_batch(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int"), table, 0)
+    write_batch(spark.createDataFrame([("a", 2), (None, 5)], "k string, v int"), table, 1)
+    compact(spark, table, ["k"], 1)
+    compact(spark, table, ["k"], 1)
+    write_batch(spark.createDataFrame([("b", 3)], "k string, v int"), table, 2)
+    got = sorted((r.k or "", r.v) for r in read_resolved(spark, table, ["k"]).collect())
+    assert got == [("", 5), ("a", 2), ("b", 3)]
+    assert sorted((r.k or "", r.v) for r in read_resolved(spark, table, ["k"], upto=0).collect()) == [("a", 1), ("b", 1)]
