@@ -134,9 +134,16 @@ def describe_errors(df: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def anomaly_events(anomalies: DataFrame, codes: DataFrame, rules: AnomalyRules = AnomalyRules()) -> DataFrame:
-    """Anomaly feed with descriptions and alert levels, newest first."""
+    """Anomaly feed with descriptions and alert levels, newest first.
+
+    The flagged rows are a small share of all readings but come out of the
+    rolling window over all of them.  A round-robin exchange first stores them
+    as shuffle output, so the global sort samples that output instead of
+    running the window a second time for its range boundaries.
+    """
+    staged = anomalies.repartition(int(anomalies.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return (
-        describe_errors(anomalies, codes)
+        describe_errors(staged, codes)
         .withColumn("alert_level", alert_level(F.col("anomaly_severity"), rules))
         .select(*EVENT_COLUMNS)
         .orderBy(F.col("reading_timestamp").desc_nulls_last())
