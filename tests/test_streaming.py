@@ -53,6 +53,9 @@ def test_hourly_and_anomalies_survive_restarts_and_late_rows(spark):
                             f"{folder}/ck-compacted", compact_every=1).awaitTermination()
         anomalies.start_anomaly_detection(sources.raw_readings(spark, f"{folder}/landing"), f"{folder}/hist",
                                           f"{folder}/rows", f"{folder}/regions", f"{folder}/ck-anom").awaitTermination()
+        anomalies.start_anomaly_detection(sources.raw_readings(spark, f"{folder}/landing"), f"{folder}/hist2",
+                                          f"{folder}/rows2", f"{folder}/regions2", f"{folder}/ck-anom2",
+                                          compact_every=1).awaitTermination()
     everything = clean_readings(spark.createDataFrame(waves[0] + waves[1], RAW_TELEMETRY))
     assert_same_multiset(spark_rows(hourly.read_hourly(spark, f"{folder}/hourly")),
                          spark_rows(hourly_metrics(everything)), "hourly")
@@ -60,6 +63,8 @@ def test_hourly_and_anomalies_survive_restarts_and_late_rows(spark):
                          spark_rows(hourly_metrics(everything)), "hourly compacted")
     got = anomalies.read_anomalies(spark, f"{folder}/rows", f"{folder}/regions")
     assert_same_multiset(spark_rows(got), spark_rows(detect_anomalies(everything)), "anomalies")
+    compacted = anomalies.read_anomalies(spark, f"{folder}/rows2", f"{folder}/regions2")
+    assert_same_multiset(spark_rows(compacted), spark_rows(detect_anomalies(everything)), "anomalies compacted")
 
 
 def test_replayed_batch_replaces_its_output(spark):
