@@ -233,3 +233,32 @@ def test_distributed_rank_equals_window_rank(spark):
     for parts in (1, 5, 23):
         got = rank_desc_within(df, "site", "v", "r", partitions=parts)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_validation_reasons_in_rule_order(spark):
+    from assayline.operators.quality import validate_readings
+
+    rows = [
+        ("2026-05-04T00:00:00Z", "  ", "S", "X", 1.0, 1.0, 1.0, 1, "Running", None, T0),
+        (None, "M", "S", "X", 1.0, 1.0, 1.0, 1, "running", None, T0),
+        ("2026-02-30T00:00:00Z", "M", "S", "X", 1.0, 1.0, 1.0, 1, "running", None, T0),
+        ("", "M", "S", "X", 1.0, 1.0, 1.0, 1, "running", None, T0),
+        ("2026-05-04T00:00:00Z", "M", "S", "X", -9999.0, -1.0, None, 1, " running", "zz", T0),
+        ("1970-01-01T00:00:00Z", "M", "S", "X", None, 1.0, 1.0, 1, None, None, T0),
+    ]
+    got = [r.reject_reason for r in validate_readings(raw_frame(spark, rows)).collect()]
+    assert got == ["missing_machine_id", "missing_timestamp", "bad_timestamp", "bad_timestamp", "bad_status", None]
+
+
+def test_site_local_day_follows_daylight_saving(spark):
+    from assayline.operators.rollups import site_daily_availability
+
+    sites = spark.createDataFrame([("North, ON", "Canada", "America/Toronto")], "site string, country string, timezone string")
+    # 04:30 UTC is 23:30 local on 7 March (UTC-5) but 00:30 local on 9 March after the change (UTC-4).
+    rows = [reading(None, site="North, ON ", ts=dt.datetime(2026, 3, 8, 4, 30)),
+            reading(None, site="North, ON", ts=dt.datetime(2026, 3, 9, 4, 30)),
+            reading(None, site="Unlisted", ts=dt.datetime(2026, 3, 9, 23, 30))]
+    got = sorted((r.site_key, r.local_date, r.readings)
+                 for r in site_daily_availability(clean_frame(spark, rows), sites).collect())
+    assert got == [("North, ON", dt.date(2026, 3, 7), 1), ("North, ON", dt.date(2026, 3, 9), 1),
+                   ("Unlisted", dt.date(2026, 3, 9), 1)]
