@@ -90,3 +90,22 @@ def test_compaction_is_replay_safe(spark):
     got = sorted((r.k or "", r.v) for r in read_resolved(spark, table, ["k"]).collect())
     assert got == [("", 5), ("a", 2), ("b", 3)]
     assert sorted((r.k or "", r.v) for r in read_resolved(spark, table, ["k"], upto=0).collect()) == [("a", 1), ("b", 1)]
+
+
+def test_sparse_machine_reads_older_history_for_context(spark):
+    import os
+
+    folder = tempfile.mkdtemp(prefix="sparse-")
+    os.makedirs(f"{folder}/landing")
+    # One reading every 6 hours for 25 days; a late reading lands on day 20 with a spike.
+    early = [_raw(i * 360, temp=50.0 + (i % 5), vib=1.0 + (i % 3) * 0.5) for i in range(100)]
+    late = [_raw(20 * 1440 + 7, temp=75.0, vib=6.0, arrived_min=40 * 1440)]
+    for w, rows in enumerate([early, late]):
+        _land(spark, rows, folder, w)
+        anomalies.start_anomaly_detection(sources.raw_readings(spark, f"{folder}/landing"), f"{folder}/hist",
+                                          f"{folder}/rows", f"{folder}/regions", f"{folder}/ck").awaitTermination()
+    everything = clean_readings(spark.createDataFrame(early + late, RAW_TELEMETRY))
+    got = anomalies.read_anomalies(spark, f"{folder}/rows", f"{folder}/regions")
+    want = detect_anomalies(everything)
+    assert want.count() > 0
+    assert_same_multiset(spark_rows(got), spark_rows(want), "sparse")
