@@ -262,3 +262,52 @@ def test_site_local_day_follows_daylight_saving(spark):
                  for r in site_daily_availability(clean_frame(spark, rows), sites).collect())
     assert got == [("North, ON", dt.date(2026, 3, 7), 1), ("North, ON", dt.date(2026, 3, 9), 1),
                    ("Unlisted", dt.date(2026, 3, 9), 1)]
+
+
+_NO_REGISTER = "machine_id string, site string, model string, install_date date, last_maintenance date"
+
+
+def test_trailing_errors_and_unweighted_means(spark):
+    rows = [_hour(h, status="error") for h in range(26)]
+    h = equipment_health(hourly_metrics(clean_frame(spark, rows)), spark.createDataFrame([], _NO_REGISTER)).first()
+    assert h.total_errors_24h == 25
+    rows = [reading(i, temp=10.0) for i in range(3)] + [_hour(1, temp=50.0)]
+    h = equipment_health(hourly_metrics(clean_frame(spark, rows)), spark.createDataFrame([], _NO_REGISTER)).first()
+    assert h.avg_temp_24h == 30.0
+
+
+def test_normalised_hourly_means(spark):
+    from assayline.operators.fleet import normalize_metrics
+
+    rows = [_hour(i, machine="A", temp=t) for i, t in enumerate((10.0, 20.0, 30.0))]
+    rows += [_hour(i, machine="B", temp=5.0) for i in range(2)]
+    got = {(r.machine_id, r.hour_timestamp.hour): r.norm_temp
+           for r in normalize_metrics(hourly_metrics(clean_frame(spark, rows))).collect()}
+    assert got[("A", 0)] == 0.0 and abs(got[("A", 1)] - 10 / 20.001) < 1e-12
+    assert abs(got[("A", 2)] - 20 / 20.001) < 1e-12 and got[("B", 0)] == 0.0 and got[("B", 1)] == 0.0
+
+
+def test_empty_site_choice_keeps_anomaly_count(spark):
+    from assayline.operators.fleet import anomaly_count, fleet_overview
+
+    rows = [reading(0), reading(1), reading(2, status="error")]
+    hourly = hourly_metrics(clean_frame(spark, rows))
+    health = equipment_health(hourly, spark.createDataFrame([], _NO_REGISTER))
+    events = detect_anomalies(clean_frame(spark, rows))
+    assert tuple(fleet_overview(health, None, []).first()) == (0, 0, 0, 0)
+    assert anomaly_count(events, ["M-01"]).first()[0] == 1
+
+
+def test_outage_window_boundaries(spark):
+    from assayline.operators.incidents import exclude_outages, tag_incidents
+
+    base = dt.datetime(2026, 3, 7, 8, 0, 0)
+    times = [base - dt.timedelta(seconds=30), base, base + dt.timedelta(minutes=30), base + dt.timedelta(hours=1)]
+    readings = clean_frame(spark, [reading(None, ts=t) for t in times])
+    incidents = spark.createDataFrame(
+        [(1, "M-01", "connectivity_loss", base, base + dt.timedelta(hours=1), None)],
+        "incident_id long, machine_id string, incident_type string, start_ts timestamp, end_ts timestamp, error_code string")
+    tagged = sorted((r.reading_timestamp, r.progress) for r in tag_incidents(readings, incidents).collect())
+    assert tagged == [(times[1], 0.0), (times[2], 0.5)]
+    kept = sorted(r.reading_timestamp for r in exclude_outages(readings, incidents).collect())
+    assert kept == [times[0], times[3]]
