@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayline.functions.grading import is_status
-from assayline.functions.times import hour_start
+from assayline.functions.times import hour_start, utc_date
 from assayline.functions.sqltext import with_layers
 from assayline.operators.cleaning import CLEAN_MACHINES_LAYER, CLEAN_READINGS_LAYER
 
@@ -85,6 +85,27 @@ def site_key(site_col: str = "site"):
     return F.trim(F.col(site_col))
 
 
+def machine_daily_summary(readings: DataFrame) -> DataFrame:
+    """Per machine and UTC day: readings, availability, error readings, glitches and temperature.
+
+    One map-side-combined aggregate; rows without a time have no day and are left out, and a
+    NULL machine_id is a machine of its own.
+    """
+    status = F.col("status")
+    return (
+        readings.where(F.col("reading_timestamp").isNotNull())
+        .groupBy("machine_id", utc_date(F.col("reading_timestamp")).alias("reading_date"))
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            (F.count_if(is_status(status, "running")) * F.lit(100.0) / F.count(F.lit(1))).alias("running_pct"),
+            F.count_if(is_status(status, "error")).alias("error_readings"),
+            F.count_if(F.col("temperature_c").isNull()).alias("sensor_glitches"),
+            F.avg("temperature_c").alias("mean_temp"),
+            F.max("temperature_c").alias("max_temp"),
+        )
+    )
+
+
 def site_hourly_summary(readings: DataFrame) -> DataFrame:
     """Per trimmed site and UTC hour: machines reporting, readings, mean temperature, error readings."""
     return (
@@ -166,3 +187,12 @@ SELECT site_key, CAST(timezone(coalesce(s.timezone, 'UTC'), timezone('UTC', r.re
 FROM (SELECT *, trim(site) AS site_key FROM clean_readings WHERE reading_timestamp IS NOT NULL) r
 LEFT JOIN raw_sites s ON s.site = r.site_key
 GROUP BY ALL""")
+
+MACHINE_DAILY_SUMMARY_SQL = with_layers(CLEAN_READINGS_LAYER, select="""
+SELECT machine_id, CAST(reading_timestamp AS DATE) AS reading_date, count(*) AS readings,
+       100.0::DOUBLE * count(*) FILTER (WHERE status = 'running') / count(*) AS running_pct,
+       count(*) FILTER (WHERE status = 'error') AS error_readings,
+       count(*) FILTER (WHERE temperature_c IS NULL) AS sensor_glitches,
+       avg(temperature_c) AS mean_temp, max(temperature_c) AS max_temp
+FROM clean_readings WHERE reading_timestamp IS NOT NULL
+GROUP BY ALL""")

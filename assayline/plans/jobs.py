@@ -371,3 +371,8 @@ def incident_detection_rate(spark: SparkSession, root: str) -> DataFrame:
 def site_health_summary(spark: SparkSession, root: str) -> DataFrame:
     """Grade counts and mean trailing availability per site."""
     return health.site_health_summary(Warehouse(spark, root).health)
+
+
+def machine_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per machine and UTC day: readings, availability, errors, glitches, temperature."""
+    return rollups.machine_daily_summary(Warehouse(spark, root).readings)

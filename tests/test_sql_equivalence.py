@@ -82,6 +82,7 @@ CASES = {
     "normalize_metrics": (jobs.normalize_metrics, fleet.NORMALIZE_METRICS_SQL),
     "incident_detection_rate": (jobs.incident_detection_rate, incidents.INCIDENT_DETECTION_RATE_SQL),
     "site_health_summary": (jobs.site_health_summary, health.SITE_HEALTH_SUMMARY_SQL),
+    "machine_daily_summary": (jobs.machine_daily_summary, rollups.MACHINE_DAILY_SUMMARY_SQL),
 }
 
 SCALES = ["odd", "sf0.001"]
