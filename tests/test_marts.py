@@ -72,3 +72,18 @@ def test_risk_model_beats_chance_on_later_hours(spark, data_dir):
     scores = jobs.fault_risk_model(spark, f"{data_dir}/sf0.01").persist()
     assert scores.where("fault_risk < 0 OR fault_risk > 1").count() == 0
     assert held_out_auc(scores) > 0.5
+
+
+def test_stored_marts_equal_their_specification(spark, data_dir):
+    from assayline.operators.anomalies import ANOMALY_EVENTS_SQL
+    from assayline.operators.health import EQUIPMENT_HEALTH_SQL
+    from assayline.operators.rollups import HOURLY_DASHBOARD_SQL
+    from tests.frames import assert_same_multiset, duck, duck_rows, spark_rows
+
+    root = f"{data_dir}/odd"
+    target = tempfile.mkdtemp(prefix="marts-")
+    refresh_marts(spark, root, target, fail_on_violation=False)
+    con = duck(root)
+    for table, sql in (("equipment_health", EQUIPMENT_HEALTH_SQL), ("hourly_dashboard", HOURLY_DASHBOARD_SQL),
+                       ("anomaly_events", ANOMALY_EVENTS_SQL)):
+        assert_same_multiset(spark_rows(scan_table(spark, target, table)), duck_rows(con, sql), table)
