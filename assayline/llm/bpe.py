@@ -20,15 +20,17 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayline.llm.batches import map_frames
 from assayline.sources.tables import scan_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # Split pattern that belongs to the rank file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CHUNK_BYTES = 1 << 22       # bytes of distinct words replayed together
+CHUNK_BYTES = 1 << 21       # bytes of distinct words replayed together
 HELD_WORDS = 400_000        # distinct words a task remembers before it starts afresh
-FRAME_TOKENS = 1 << 22      # tokens in one returned batch
+FRAME_TOKENS = 1 << 22      # words split before their tokens are looked up
+FRAME_ROWS = 500            # in one returned batch
 
 
 def rank_file(folder: str | None = None) -> bytes:
@@ -45,6 +47,13 @@ def gather(values: np.ndarray, offsets: np.ndarray, picks: np.ndarray) -> np.nda
     return values[np.arange(total) + np.repeat(offsets[picks] - ends + sizes, sizes)]
 
 
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    starts = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=starts[1:])
+    return starts
+
+
 class BytePairs:
     """The tokens of a rank file and the pairs that merge into each of them."""
 
@@ -57,12 +66,12 @@ class BytePairs:
             spelled[rank] = token
         self.bytes = np.frombuffer(b"".join(spelled), np.uint8)
         self.offsets = np.r_[0, np.cumsum([len(t) for t in spelled])]
-        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = [(ranks[t[:i]] * self.size + ranks[t[i:]], rank) for t, rank in ranks.items()
                  for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         keys, made = np.array(pairs, np.int64).reshape(-1, 2).T
         order = np.argsort(keys)
-        self.keys, self.made = keys[order], made[order]
+        self.keys, self.made = keys[order], made[order].astype(np.int32)
         # Tokens that can take part at once in a merge of lower rank than their own.
         part = np.r_[keys // self.size, keys % self.size]
         self.hasty = np.zeros(self.size, bool)
@@ -70,24 +79,27 @@ class BytePairs:
 
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Token that each pair merges into, -1 for none."""
-        key = left * self.size + right
+        key = left.astype(np.int64) * self.size + right
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        return np.where(self.keys[at] == key, self.made[at], -1)
+        return np.where(self.keys[at] == key, self.made[at], np.int32(-1))
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        return gather(self.bytes, self.offsets, ids.astype(np.int64)).tobytes()
 
     def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of all words, joined, and the offsets at which each word's tokens begin."""
         text = np.frombuffer(b"".join(words), np.uint8)
         n = len(text)
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        word = np.repeat(np.arange(len(words)), sizes)
-        token = np.r_[self.of_byte[text], 0]           # position n stands for "none"
-        after = np.arange(1, n + 2)
-        before = np.arange(-1, n)
+        word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
+        token = np.append(self.of_byte[text], np.int32(0))   # position n stands for "none"
+        after = np.arange(1, n + 2, dtype=np.int32)
+        before = np.arange(-1, n, dtype=np.int32)
         ends = np.cumsum(sizes)[sizes > 0]
         after[ends - 1] = n
         before[np.r_[0, ends[:-1]][:len(ends)]] = n
-        pair = np.full(n + 1, -1)
-        inner = np.flatnonzero(after[:n] < n)
+        pair = np.full(n + 1, -1, np.int32)
+        inner = np.flatnonzero(after[:n] < n).astype(np.int32)
         pair[inner] = self.merged(token[inner], token[after[inner]])
         places: dict[int, list[np.ndarray]] = defaultdict(list)
         waiting: list[int] = []
@@ -98,11 +110,12 @@ class BytePairs:
                 return
             at = at[np.argsort(pair[at], kind="stable")]
             ranks = pair[at]
-            cuts = np.flatnonzero(ranks[1:] != ranks[:-1]) + 1
-            for rank, some in zip(ranks[np.r_[0, cuts]].tolist(), np.split(at, cuts)):
+            cuts = np.flatnonzero(run_starts(ranks))
+            bounds = cuts.tolist()
+            for rank, start, end in zip(ranks[cuts].tolist(), bounds, [*bounds[1:], len(at)]):
                 if rank not in places:
                     heapq.heappush(waiting, rank)
-                places[rank].append(some)
+                places[rank].append(at[start:end])
 
         index(inner)
         while waiting:
@@ -113,15 +126,17 @@ class BytePairs:
             if not len(at):
                 continue
             if self.hasty[rank]:                       # leftmost in each word; the others wait their turn
-                first = np.r_[True, word[at[1:]] != word[at[:-1]]]
+                first = run_starts(word[at])
                 if not first.all():
                     places[rank].append(at[~first])
                     heapq.heappush(waiting, rank)
                 at = at[first]
             elif len(at) > 1:                          # of overlapping places every other one, from the left
-                apart = np.r_[True, after[at[:-1]] != at[1:]]
-                run = np.maximum.accumulate(np.where(apart, np.arange(len(at)), 0))
-                at = at[(np.arange(len(at)) - run) % 2 == 0]
+                joined = after[at[:-1]] == at[1:]
+                if joined.any():
+                    number = np.arange(len(at))
+                    run = np.maximum.accumulate(np.where(np.append(False, joined), 0, number))
+                    at = at[(number - run) % 2 == 0]
             gone = after[at]
             beyond = after[gone]
             token[at] = rank
@@ -156,7 +171,7 @@ class WordBook:
         self.tokens, self.offsets = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def words(self, text: str | None) -> np.ndarray:
-        return np.fromiter(map(self.number.__getitem__, self.split(text or "")), np.int64)
+        return np.fromiter(map(self.number.__getitem__, self.split(text or "")), np.int32)
 
     def learn(self) -> None:
         """Encode the words that are new since the last call."""
@@ -173,53 +188,59 @@ class WordBook:
         self.tokens, self.offsets = np.concatenate(tokens), np.concatenate(offsets)
 
 
-def encode_texts(docs: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN, decoded: bool = False) -> DataFrame:
     """``(doc_id, n_tokens, tokens)`` of every row's column ``text``; tokens are packed as
     little-endian unsigned 32-bit integers.
 
     Null and empty texts have no tokens.  Each match of ``pattern`` is encoded by itself, without
-    special tokens.  Other columns are ignored; repeated rows are encoded each.
+    special tokens.  Other columns are ignored; repeated rows are encoded each.  With ``decoded`` the
+    tokens are also turned back into bytes, in a column of that name.
     """
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        book = WordBook(byte_pairs(ranks), pattern)
+        pairs = byte_pairs(ranks)
+        book, held, size = WordBook(pairs, pattern), [], 0
+
+        def coded() -> Iterator[pd.DataFrame]:
+            book.learn()
+            for start in range(0, len(held), FRAME_ROWS):
+                part = held[start:start + FRAME_ROWS]
+                ids = [gather(book.tokens, book.offsets, words) for _, words in part]
+                out = {"doc_id": [doc_id for doc_id, _ in part], "n_tokens": [len(x) for x in ids],
+                       "tokens": [x.astype("<u4").tobytes() for x in ids]}
+                yield pd.DataFrame(out | {"decoded": [pairs.decode(x) for x in ids]} if decoded else out, dtype=object)
+
         for rows in batches:
-            start, held, size = 0, [], 0
-            for i, text in enumerate(rows["text"], 1):
-                held.append(book.words(text))
-                size += len(held[-1])
-                if size < FRAME_TOKENS and i < len(rows):
-                    continue
-                book.learn()
-                ids = [gather(book.tokens, book.offsets, words) for words in held]
-                yield pd.DataFrame({"doc_id": rows["doc_id"].iloc[start:i].array, "n_tokens": [len(x) for x in ids],
-                                    "tokens": [x.astype("<u4").tobytes() for x in ids]})
-                start, held, size = i, [], 0
+            for doc_id, text in zip(rows["doc_id"], rows["text"]):
+                held.append((doc_id, book.words(text)))
+                size += len(held[-1][1])
+            if size >= FRAME_TOKENS:
+                yield from coded()
+                held, size = [], 0
                 if len(book.number) > HELD_WORDS:
-                    book = WordBook(book.pairs, pattern)
+                    book = WordBook(pairs, pattern)
+        yield from coded()
 
-    return docs.select("doc_id", "text").mapInPandas(scan, "doc_id long, n_tokens long, tokens binary")
+    schema = "doc_id long, n_tokens long, tokens binary" + ", decoded binary" * decoded
+    return map_frames(docs.select("doc_id", "text"), scan, schema)
 
 
 def decode_tokens(encoded: DataFrame, ranks: bytes) -> DataFrame:
-    """The rows of ``encoded`` with column ``tokens`` turned back into its bytes, as ``decoded``."""
-    names = [c for c in encoded.columns if c not in ("tokens", "decoded")]
+    """``(doc_id, decoded)``: the bytes that column ``tokens`` of each row stands for; null for none."""
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pairs = byte_pairs(ranks)
         for rows in batches:
-            rows["decoded"] = [gather(pairs.bytes, pairs.offsets, np.frombuffer(t or b"", "<u4").astype(np.int64)).tobytes()
-                               for t in rows["tokens"]]
-            yield rows[[*names, "tokens", "decoded"]]
+            texts = [pairs.decode(np.frombuffer(t or b"", "<u4")) for t in rows["tokens"]]
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "decoded": texts})
 
-    kept = encoded.select(*names, "tokens")
-    return kept.mapInPandas(scan, kept.withColumn("decoded", F.lit(b"")).schema)
+    return map_frames(encoded.select("doc_id", "tokens"), scan, "doc_id long, decoded binary")
 
 
 def tokenizer_digests(spark: SparkSession, root: str) -> DataFrame:
     """Encode and decode every document under ``root``; digests of the ids and of the decoded bytes,
     to compare with another tokenizer's without moving the texts."""
     ranks = rank_file()
-    coded = decode_tokens(encode_texts(scan_table(spark, root, "documents"), ranks), ranks)
+    coded = encode_texts(scan_table(spark, root, "documents"), ranks, decoded=True)
     return coded.select("doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

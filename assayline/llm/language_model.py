@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayline.llm.batches import map_frames
 from assayline.llm.quality_classifier import in_fold
 from assayline.llm.storage import stored
 from assayline.sources.tables import scan_table
@@ -57,7 +58,7 @@ def count_words(docs: DataFrame) -> DataFrame:
         yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
     texts = docs.select(F.col("text").cast("binary").alias("text"))
-    return texts.mapInPandas(scan, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return map_frames(texts, scan, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 @dataclass
@@ -184,7 +185,7 @@ def train(docs: DataFrame, classes: dict[bytes, int], frequency: np.ndarray) ->
                 yield pd.DataFrame({"seen": [seen], "model": [total.tobytes()]})
 
         schema = "seen long, model binary"
-        copies = texts.select(F.col("text").cast("binary").alias("text")).mapInPandas(scan, schema)
+        copies = map_frames(texts.select(F.col("text").cast("binary").alias("text")), scan, schema)
         sums = copies.repartition(max(1, int(copies.rdd.getNumPartitions() ** 0.5))).mapInPandas(add, schema)
         seen, total = 0, 0.0
         for row in sums.toLocalIterator():
@@ -241,9 +242,10 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
                     "log_classes": np.add.reduceat(logs, begin), "rare": rare})
                 key, start, held, rare, size = key + len(held), i, [], [], 0
 
-    scanned = stored(docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(
-        scan, "key long, doc_id long, n_tokens long, n_frequent long, log_counts double, log_inside double, "
-              "n_inside long, log_classes double, rare array<binary>"), "scored-words")
+    scanned = stored(map_frames(
+        docs.select("doc_id", F.col("text").cast("binary").alias("text")), scan,
+        "key long, doc_id long, n_tokens long, n_frequent long, log_counts double, log_inside double, "
+        "n_inside long, log_classes double, rare array<binary>"), "scored-words")
     rare = (scanned.select("key", F.explode("rare").alias("word"))
             .join(counts.where(F.col("n") < FREQUENT_SHARE * n_train), "word")
             .groupBy("key").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare")))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from assayline.llm.batches import map_frames
 from assayline.llm.storage import stored
 from assayline.sources.tables import scan_table
 
@@ -160,8 +161,9 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     """``(doc, mark, starts, ends)``: the runs of lines of each document that stand earlier, in a
     document of lower id or further up in the same one."""
     doc, mark = _document(docs)
-    scanned = stored(docs.select(doc.alias("doc"), mark.alias("mark"), F.col("text").cast("binary").alias("text")).mapInPandas(
-        _scan, "doc long, mark int, lines binary, places array<int>, prints array<long>"), "line-hashes")
+    texts = docs.select(doc.alias("doc"), mark.alias("mark"), docs["text"].cast("binary").alias("text"))
+    scanned = stored(map_frames(texts, _scan, "doc long, mark int, lines binary, places array<int>, prints array<long>"),
+                     "line-hashes")
     found = scanned.select("doc", "mark", F.explode(F.arrays_zip("places", "prints")).alias("f")).select(
         "doc", "mark", F.col("f.places").alias("place"), F.col("f.prints").alias("print"))
     here = F.struct("doc", "mark", "place")
@@ -171,8 +173,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
                      (F.col("place") - F.col("first.place")).alias("shift")).distinct())
     others = scanned.select(F.col("doc").alias("other_doc"), F.col("mark").alias("other_mark"), F.col("lines").alias("other_lines"))
     both = pairs.join(scanned.select("doc", "mark", "lines"), ["doc", "mark"]).join(others, ["other_doc", "other_mark"])
-    runs = both.select("doc", "mark", "shift", "lines", "other_lines").mapInPandas(
-        _extend, "doc long, mark int, start int, end int")
+    runs = map_frames(both.select("doc", "mark", "shift", "lines", "other_lines"), _extend,
+                      "doc long, mark int, start int, end int")
     return runs.groupBy("doc", "mark").agg(F.collect_set(F.struct("start", "end")).alias("runs")).select(
         "doc", "mark", F.col("runs.start").alias("starts"), F.col("runs.end").alias("ends"))
 

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayline.llm.batches import map_frames
 from assayline.llm.statistics import ratios, text_statistics
 from assayline.llm.storage import stored
 from assayline.sources.tables import scan_table
@@ -124,7 +125,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAIN
             scores = np.full(len(rows), 0.5) if model is None else model.score(_matrix(rows["x"]))
             yield pd.DataFrame({"doc_id": rows["doc_id"], "score": scores, "predicted": (scores >= 0.5).astype(np.int32)})
 
-    return measured.mapInPandas(scan, "doc_id long, score double, predicted int")
+    return map_frames(measured, scan, "doc_id long, score double, predicted int")
 
 
 def in_fold(doc_id, folds: int, fold: int):

@@ -18,6 +18,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assayline.llm.batches import map_frames
+
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=.-]*[0-9])[A-Za-z0-9+/_-][A-Za-z0-9+/_=.-]{11,}")
 NEAR = 48                   # characters looked at on either side
 DICTIONARY_SHARE = 1e-5     # of all tokens that a word needs to enter the dictionary: 100,000 words at most
@@ -94,15 +96,16 @@ def scan_secrets(docs: DataFrame, forest: RandomForestClassificationModel | None
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             found = []
-            for doc_id, text, path in zip(rows["doc_id"].array, rows["text"], rows["path"]):
+            for doc_id, text, path in zip(rows["doc_id"], rows["text"], rows["path"]):
                 for match in CANDIDATE.finditer(text or ""):
                     value, start, end = match.group(), match.start(), match.end()
                     found.append((doc_id, start, end - start, value[:4] + "…", features(
                         value, text[max(0, start - NEAR):start], text[end:end + NEAR], path or "", dictionary, longest)))
             yield pd.DataFrame(found, columns=["doc_id", "start", "length", "masked", "x"])
 
-    candidates = docs.select("doc_id", "text", "path").mapInPandas(
-        find, "doc_id long, start long, length long, masked string, x array<double>")
+    candidates = map_frames(
+        docs.select("doc_id", "text", "path"), find,
+        "doc_id long, start long, length long, masked string, x array<double>")
     if forest is None:
         return candidates.drop("x").withColumns({"probability": F.lit(1.0), "is_secret": F.lit(True)})
     judged = forest.transform(candidates.withColumn("x", array_to_vector("x")))

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayline.llm.batches import whole_groups
+from assayline.llm.batches import map_frames, whole_groups
 from assayline.llm.graph import connected_components, join_roots, tile_groups
 from assayline.llm.storage import stored
 from assayline.sources.tables import scan_table
@@ -150,8 +150,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             rows["fingerprint"] = np.array([fingerprint(t, shingle_words) for t in rows.pop("text")], np.int64)
             yield rows
 
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text")
-                       ).mapInPandas(scan, "doc_id long, text_hash long, fingerprint long")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
+    return map_frames(texts, scan, "doc_id long, text_hash long, fingerprint long")
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:

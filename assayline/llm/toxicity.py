@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayline.llm.batches import bound_batches
 from assayline.llm.storage import stored
 from assayline.sources.tables import scan_table
 
@@ -135,6 +136,7 @@ def with_toxicity(docs: DataFrame, chain: ToxicityChain, column: str = "toxicity
     def predict(texts: pd.Series) -> pd.Series:
         return pd.Series(list(chain.predict(texts.tolist())), dtype=object)
 
+    bound_batches(docs)
     return docs.withColumn(column, predict(docs["text"]))
 
 
