@@ -38,9 +38,8 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every text, and the number of bytes that they decode to."""
-    ranks = bpe.rank_file()
-    decoded = bpe.decode_tokens(bpe.encode_texts(docs, ranks), ranks)
-    return decoded.select("doc_id", "n_tokens", "tokens", F.length("decoded").cast("long").alias("n_bytes"))
+    coded = bpe.encode_texts(docs, bpe.rank_file(), decoded=True)
+    return coded.select("doc_id", "n_tokens", "tokens", F.length("decoded").cast("long").alias("n_bytes"))
 
 
 STAGES = [
