@@ -171,8 +171,10 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     pairs = (found.join(first, "print").where(here != F.col("first"))
              .select("doc", "mark", F.col("first.doc").alias("other_doc"), F.col("first.mark").alias("other_mark"),
                      (F.col("place") - F.col("first.place")).alias("shift")).distinct())
-    others = scanned.select(F.col("doc").alias("other_doc"), F.col("mark").alias("other_mark"), F.col("lines").alias("other_lines"))
-    both = pairs.join(scanned.select("doc", "mark", "lines"), ["doc", "mark"]).join(others, ["other_doc", "other_mark"])
+    # Both sides read the lines through the same selection, so that Spark shuffles them once.
+    own, others = (scanned.select(*(F.col(c).alias(f"{side}{c}") for c in ("doc", "mark", "lines"))) for side in ("own_", "other_"))
+    both = (pairs.join(own, (F.col("doc") == F.col("own_doc")) & (F.col("mark") == F.col("own_mark")))
+            .withColumnRenamed("own_lines", "lines").join(others, ["other_doc", "other_mark"]))
     runs = map_frames(both.select("doc", "mark", "shift", "lines", "other_lines"), _extend,
                       "doc long, mark int, start int, end int")
     return runs.groupBy("doc", "mark").agg(F.collect_set(F.struct("start", "end")).alias("runs")).select(

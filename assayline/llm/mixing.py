@@ -80,8 +80,8 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[
     ``max_epochs`` times.  Repeated rows are taken or left together; texts without words cost
     nothing and come out if their place in the order is reached.  An empty table gives an empty table.
     """
-    names = list(levels)
-    leaf = F.struct(*(level.alias(name) for name, level in levels.items()))
+    names = [f"level_{i}" for i in range(len(levels))]
+    leaf = F.struct(*(level.alias(name) for name, level in zip(names, levels.values())))
     item = F.xxhash64(docs["doc_id"], docs["text"])
     words = F.size(F.array_remove(F.split(F.coalesce(docs["text"], F.lit("")), "[ \t\n\x0b\f\r]+"), ""))
     sized = stored(docs.select(leaf.alias("leaf"), item.alias("item"), words.cast("long").alias("words")), "text-sizes")

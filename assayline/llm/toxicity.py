@@ -23,6 +23,7 @@ from assayline.sources.tables import scan_table
 TRAINING_ROWS = 20_000      # labelled rows that the chain is fitted on, at most about
 WORDS = 256                 # words whose counts the models see
 MIN_DOCUMENTS = 5           # labelled documents that a word must occur in
+LEAST_Z = 5.0              # chance makes weaker words, which add up in long texts
 COUNT_CAP = 3
 FOLDS = 5
 PENALTY = 1.0
@@ -93,7 +94,7 @@ def _telling_words(labelled: DataFrame, categories: tuple[str, ...]) -> list[str
         return F.abs(F.col(category) - F.col("n") * base) / F.sqrt(F.col("n") * max(base * (1 - base), 1e-9))
 
     best = F.greatest(*map(weight, categories)) if len(categories) > 1 else weight(categories[0])
-    return [r["word"] for r in seen.orderBy(best.desc(), "word").limit(WORDS).collect()]
+    return [r["word"] for r in seen.where(best >= LEAST_Z).orderBy(best.desc(), "word").limit(WORDS).collect()]
 
 
 def fit_toxicity_chain(labelled: DataFrame, categories: tuple[str, ...]) -> ToxicityChain:
