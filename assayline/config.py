@@ -7,6 +7,7 @@ dataclass can be replaced by the caller to tune a job without editing code.
 from __future__ import annotations
 
 import tempfile
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -70,11 +71,19 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder shared by the cluster for written tables and streaming checkpoints.
 
     Uses the session's ``spark.checkpoint.dir`` (or a checkpoint folder already
-    registered with the context).  Only when neither is set (a local run or a
-    test) does it create a private folder and register it for checkpoints.
+    registered with the context).  When neither is set, a local run gets a private
+    folder, registered for checkpoints; on a cluster, whose machines could not read
+    each other's folders, this is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not configured and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     if not configured:
         configured = tempfile.mkdtemp(prefix="assayline-")
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
+
+
+def run_dir(spark: SparkSession, label: str) -> str:
+    """Name of a new folder under the shared one, so that no run overwrites another's result."""
+    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"

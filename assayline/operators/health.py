@@ -132,8 +132,8 @@ def site_health_summary(health: DataFrame) -> DataFrame:
 def availability_rank_within_site(health: DataFrame) -> DataFrame:
     """Machines of each site ranked by trailing availability, highest first, NULL last.
 
-    The rank is computed over range partitions, so a site holding most of the
-    fleet is still ranked by many tasks.
+    Rows are ranked within narrow ranges of availability, so a site holding most
+    of the fleet is still ranked by many tasks.
     """
     rows = health.select("site", "machine_id", "model", "avg_availability_24h")
     return rank_desc_within(rows, "site", "avg_availability_24h", "site_rank")

@@ -150,24 +150,20 @@ def label_runs(df: DataFrame, keys: Sequence[str], order: Sequence[Column], time
     return small.unionByName(big)
 
 
-def rank_desc_within(df: DataFrame, group: str, value: str, rank: str = "rank",
-                     partitions: int | None = None) -> DataFrame:
+def rank_desc_within(df: DataFrame, group: str, value: str, rank: str = "rank", width: float = 0.25) -> DataFrame:
     """``rank`` of each row within ``group`` by ``value`` descending (NULL last, ties share a
     rank and the next rank skips), without gathering a group in one task.
 
-    Rows are range-partitioned on (group, value); equal keys always share a
-    partition, and partitions follow the sort order.  A row's rank is the
-    number of rows of its group in earlier partitions plus its rank inside its
-    own partition.  ``partitions`` defaults to the session's shuffle partitions.
+    Values fall into buckets of fixed ``width``.  A row's rank is the number of rows of its group
+    in higher buckets plus its rank inside its own, so the result does not depend on how rows
+    are partitioned.
     """
-    key = [F.col(group).asc_nulls_first(), F.col(value).desc_nulls_last()]
-    ordered = (df.repartitionByRange(partitions, *key) if partitions else df.repartitionByRange(*key)).withColumn(
-        "_pid", F.spark_partition_id())
-    counts = ordered.groupBy("_pid", F.col(group).alias("_g")).count()
-    earlier = Window.partitionBy("_g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(F.col("_pid").alias("_opid"), "_g",
-                            F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_off"))
-    local = Window.partitionBy("_pid", group).orderBy(F.col(value).desc_nulls_last())
-    joined = ordered.join(offsets, (F.col("_pid") == F.col("_opid")) & ordered[group].eqNullSafe(offsets["_g"]))
-    return joined.withColumn(rank, (F.col("_off") + F.rank().over(local)).cast("int")).select(
-        *[ordered[c] for c in df.columns], rank)
+    bucketed = df.withColumn("_bucket", F.floor(F.col(value) / width))
+    counts = bucketed.groupBy(F.col(group).alias("_g"), F.col("_bucket").alias("_b")).count()
+    higher = Window.partitionBy("_g").orderBy(F.col("_b").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_g", "_b", F.coalesce(F.sum("count").over(higher), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy(group, "_bucket").orderBy(F.col(value).desc_nulls_last())
+    ranked = bucketed.withColumn("_inside", F.rank().over(inside))
+    joined = ranked.join(offsets, ranked[group].eqNullSafe(offsets["_g"]) & ranked["_bucket"].eqNullSafe(offsets["_b"]))
+    return joined.withColumn(rank, (F.col("_off") + F.col("_inside")).cast("int")).select(
+        *[ranked[c] for c in df.columns], rank)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from assayline.config import TEMPERATURE_SENTINEL
 from assayline.functions.grading import is_status, status_accepted
+from assayline.functions.texts import stripped
 from assayline.functions.times import parse_event_time, seconds_between, utc_date
 from assayline.operators.anomalies import describe_errors
 from assayline.functions.sqltext import with_layers
@@ -111,11 +112,11 @@ def temperature_quantiles_by_model(readings: DataFrame, accuracy: int = 10_000)
     )
 
 
-def distinct_machines_per_site_day(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_machines_per_site_day(readings: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per trimmed site and UTC day: exact readings and an HyperLogLog++ estimate of machines."""
     return (
         readings.where(F.col("machine_id").isNotNull() & F.col("reading_timestamp").isNotNull())
-        .groupBy(F.trim(F.col("site")).alias("site_key"), utc_date(F.col("reading_timestamp")).alias("reading_date"))
+        .groupBy(stripped(F.col("site")).alias("site_key"), utc_date(F.col("reading_timestamp")).alias("reading_date"))
         .agg(F.count(F.lit(1)).alias("readings"), F.approx_count_distinct("machine_id", rsd).alias("machines_approx"))
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayline.functions.grading import is_status
+from assayline.functions.texts import stripped
 from assayline.functions.times import hour_start, utc_date
 from assayline.functions.sqltext import with_layers
 from assayline.operators.cleaning import CLEAN_MACHINES_LAYER, CLEAN_READINGS_LAYER
@@ -82,7 +83,7 @@ def hourly_dashboard(hourly: DataFrame, machines: DataFrame) -> DataFrame:
 
 def site_key(site_col: str = "site"):
     """Site text with surrounding white space removed; NULL stays NULL."""
-    return F.trim(F.col(site_col))
+    return stripped(F.col(site_col))
 
 
 def machine_daily_summary(readings: DataFrame) -> DataFrame:

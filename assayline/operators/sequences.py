@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayline.functions.grading import is_status
+from assayline.functions.texts import stripped
 from assayline.functions.times import seconds_between
 from assayline.operators.ordering import label_runs, previous_in_group
 from assayline.schemas import CLEAN_READING_COLUMNS
@@ -124,7 +125,7 @@ def mean_time_between_failures(episodes: DataFrame) -> DataFrame:
 def machine_site_history(unique_readings: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """Runs of consecutive readings reporting the same trimmed site, as validity intervals
     (``sizes`` as in ``silent_gaps``)."""
-    keyed = unique_readings.withColumn("site_key", F.trim(F.col("site")))
+    keyed = unique_readings.withColumn("site_key", stripped(F.col("site")))
     runs = (
         label_runs(keyed, ["machine_id"], _in_time(), "reading_timestamp", "site_key", sizes=sizes)
         .groupBy("machine_id", "site_key", "_run")

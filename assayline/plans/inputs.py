@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from assayline.config import shared_dir, use_utc
 from assayline.operators.anomalies import anomaly_events, detect_anomalies
@@ -16,7 +17,8 @@ from assayline.sources.tables import scan_table
 class Warehouse:
     """The raw tables of one warehouse root and the layers derived from them.
 
-    Every property is a lazy plan; nothing is read until an action runs.
+    Properties are lazy plans, except that ``hourly_stored``, and with it ``health``, computes and
+    stores the hourly rollup when it is asked for.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -67,6 +69,11 @@ class Warehouse:
         shared_dir(self.spark)
         return self.hourly.checkpoint(eager=True)
 
+    @property
+    def reporting_machines(self) -> DataFrame:
+        """Machines with a reading at a valid time: those that equipment health grades."""
+        return self.readings.where(F.col("reading_timestamp").isNotNull()).select("machine_id").distinct()
+
     @property
     def dashboard(self) -> DataFrame:
         return hourly_dashboard(self.hourly, self.machines)

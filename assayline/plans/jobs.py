@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayline.config import shared_dir
+from assayline.config import run_dir
 from assayline.operators import (
     anomalies,
     cleaning,
@@ -77,14 +77,14 @@ def deduplicate_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def export_readings_json(spark: SparkSession, root: str) -> DataFrame:
     """Clean readings written as JSON to the shared folder and read back."""
-    target = f"{shared_dir(spark)}/exports/readings_json"
+    target = run_dir(spark, "readings-json")
     files.write_json(Warehouse(spark, root).readings, target)
     return files.read_json_table(spark, target)
 
 
 def write_readings_by_date(spark: SparkSession, root: str) -> DataFrame:
     """Clean readings stored partitioned by UTC date in the shared folder and read back."""
-    target = f"{shared_dir(spark)}/exports/readings_by_date"
+    target = run_dir(spark, "readings-by-date")
     files.write_readings_by_date(Warehouse(spark, root).readings, target)
     return files.read_readings_by_date(spark, target)
 
@@ -188,7 +188,7 @@ def fleet_overview(spark: SparkSession, root: str) -> DataFrame:
 def anomaly_count(spark: SparkSession, root: str) -> DataFrame:
     """Anomaly events of all graded machines."""
     w = Warehouse(spark, root)
-    return fleet.anomaly_count(w.events, w.health.select("machine_id"))
+    return fleet.anomaly_count(w.events, w.reporting_machines)
 
 
 def mean_throughput(spark: SparkSession, root: str) -> DataFrame:
@@ -300,8 +300,8 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Raw readings tagged with the first validation rule they break."""
-    return quality.validate_readings(Warehouse(spark, root).raw_telemetry)
+    """Raw readings stored as valid or quarantined, each with the first rule it breaks."""
+    return files.store_validated(quality.validate_readings(Warehouse(spark, root).raw_telemetry), run_dir(spark, "validated"))
 
 
 def temperature_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -322,7 +322,7 @@ def power_trend(spark: SparkSession, root: str) -> DataFrame:
 def recent_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """The 50 newest anomaly events of all graded machines."""
     w = Warehouse(spark, root)
-    return fleet.recent_anomalies(w.events, w.health.select("machine_id"))
+    return fleet.recent_anomalies(w.events, w.reporting_machines)
 
 
 def machine_snapshot(spark: SparkSession, root: str) -> DataFrame:

@@ -7,15 +7,19 @@ a wrongly typed value fails the load instead of becoming an all-NULL row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from assayline.functions.times import utc_date
 from assayline.schemas import CLEAN_READINGS, READING_FILE
 from assayline.functions.sqltext import with_layers
 from assayline.operators.cleaning import CLEAN_READINGS_LAYER
 
+log = logging.getLogger(__name__)
+
 # Time text written for every timestamp column: ISO-8601 UTC with microseconds and 'Z'.
 UTC_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -23,9 +27,37 @@ UTC_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 def read_readings(spark: SparkSession, path: str, schema: StructType | None = READING_FILE) -> DataFrame:
     """Scans newline-delimited JSON readings; infers the schema when ``schema`` is None."""
     reader = spark.read.option("mode", "FAILFAST")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+    if schema is None:
+        return reader.json(path)
+    return exact_texts(reader.schema(untyped_texts(schema)).json(path), schema)
+
+
+def untyped_texts(schema: StructType) -> StructType:
+    """``schema`` with text fields left as they come: read as text, a number or object would pass."""
+    return StructType([StructField(f.name, VariantType() if f.dataType == StringType() else f.dataType) for f in schema])
+
+
+def exact_texts(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Rows read with ``untyped_texts`` in their declared types; any other value in a text field
+    fails the load."""
+
+    def text(name: str) -> Column:
+        kind = F.coalesce(F.schema_of_variant(name), F.lit("VOID"))
+        wrong = F.raise_error(F.concat(F.lit(f"{name} holds a value that is not text: "), kind))
+        return F.when(kind.isin("STRING", "VOID"), F.variant_get(name, "$", "string")).otherwise(wrong.cast("string"))
+
+    return rows.select(*((text(f.name) if f.dataType == StringType() else F.col(f.name)).alias(f.name) for f in schema))
+
+
+def store_validated(judged: DataFrame, path: str) -> DataFrame:
+    """Stores judged readings under ``path`` in one pass, as the tables ``outcome=valid`` and
+    ``outcome=quarantined``, logs the number of rows per reason and returns both tables' rows."""
+    outcome = F.when(F.col("reject_reason").isNull(), "valid").otherwise("quarantined")
+    replace_table(judged.withColumn("outcome", outcome), path, ["outcome"])
+    stored = judged.sparkSession.read.schema(judged.schema).parquet(path)
+    for row in stored.groupBy("reject_reason").count().orderBy("reject_reason").collect():
+        log.info("%d readings: %s", row["count"], row["reject_reason"] or "valid")
+    return stored.select(*judged.columns)
 
 
 def read_lookup(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

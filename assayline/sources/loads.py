@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from assayline.schemas import ERROR_CODES_FILE, MACHINES_FILE, SITES_FILE
 from assayline.sources.files import read_lookup, read_readings, replace_table, stamp_ingest_time
 from assayline.sources.tables import scan_table, table_path
 
+log = logging.getLogger(__name__)
+
 # Input file names under a source root, and the raw table each one loads.
 SOURCE_FILES = {
     "readings": ("telemetry.jsonl", "raw_telemetry"),
@@ -33,7 +37,9 @@ def ingest_readings(spark: SparkSession, source: str, target_root: str) -> DataF
     returns the loaded table.  One load time stamps every row of the run."""
     loaded = stamp_ingest_time(read_readings(spark, source))
     replace_table(loaded, table_path(target_root, "raw_telemetry"))
-    return scan_table(spark, target_root, "raw_telemetry")
+    table = scan_table(spark, target_root, "raw_telemetry")
+    log.info("loaded %d readings from %s", table.count(), source)
+    return table
 
 
 def ingest_lookups(spark: SparkSession, sources: dict[str, str], target_root: str) -> DataFrame:

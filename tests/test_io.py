@@ -107,3 +107,26 @@ def test_command_line_lists_and_runs_jobs(spark, data_dir, capsys):
     out = f"{_scratch()}/health"
     assert cli.main(["run", "equipment_health", f"{data_dir}/sf0.001", "--out", out]) == 0
     assert spark.read.parquet(out).count() == spark.read.parquet(out).select("machine_id", "site", "model").distinct().count()
+
+
+@pytest.mark.parametrize("value", ["17", "true", '{"a": 1}'])
+def test_other_values_in_text_fields_fail_the_load(spark, tmp_path, value):
+    (tmp_path / "in.jsonl").write_text('{"machine_id": "M", "status": null}\n{"machine_id": %s}\n' % value)
+    with pytest.raises(Exception, match="machine_id holds a value that is not text"):
+        loads.ingest_readings(spark, str(tmp_path / "in.jsonl"), str(tmp_path / "raw"))
+
+
+def test_validated_readings_are_stored_as_two_tables(spark, tmp_path):
+    judged = spark.createDataFrame([("M", None), (None, "missing_machine_id"), ("M", None)], "machine_id string, reject_reason string")
+    assert files.store_validated(judged, str(tmp_path / "out")).count() == 3
+    assert spark.read.parquet(str(tmp_path / "out/outcome=valid")).count() == 2
+    assert files.store_validated(judged.limit(1), str(tmp_path / "out")).count() == 1
+
+
+def test_white_space_around_site_names_is_removed(spark):
+    from pyspark.sql import functions as F
+
+    from assayline.functions.texts import stripped
+
+    got = spark.createDataFrame([("\tA b \r\n",), (None,)], "s string").select(stripped(F.col("s"))).collect()
+    assert [r[0] for r in got] == ["A b", None]

@@ -230,8 +230,8 @@ def test_distributed_rank_equals_window_rank(spark):
             for i in range(600)]
     df = spark.createDataFrame(rows, "site string, machine_id string, v double")
     want = df.withColumn("r", F.rank().over(Window.partitionBy("site").orderBy(F.col("v").desc_nulls_last())))
-    for parts in (1, 5, 23):
-        got = rank_desc_within(df, "site", "v", "r", partitions=parts)
+    for width in (0.25, 5.0, 100.0):
+        got = rank_desc_within(df.repartition(7), "site", "v", "r", width)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 

@@ -109,3 +109,29 @@ def test_sparse_machine_reads_older_history_for_context(spark):
     want = detect_anomalies(everything)
     assert want.count() > 0
     assert_same_multiset(spark_rows(got), spark_rows(want), "sparse")
+
+
+def _detect_in_waves(spark, waves, compact_every):
+    import os
+    folder = tempfile.mkdtemp(prefix="stream-")
+    os.makedirs(f"{folder}/landing")
+    tables = [f"{folder}/{name}" for name in ("history", "rows", "regions", "checkpoint")]
+    for w, rows in enumerate(waves):
+        _land(spark, rows, folder, w)
+        anomalies.start_anomaly_detection(sources.raw_readings(spark, f"{folder}/landing"), *tables,
+                                          compact_every=compact_every).awaitTermination()
+    return anomalies.read_anomalies(spark, *tables[1:3])
+
+
+def test_late_readings_replace_rows_of_a_snapshot(spark):
+    """Readings are made up: the first wave already holds flagged rows, which late readings change."""
+    waves = [[_raw(i, temp=50.0 + 25 * (i % 20 == 7), arrived_min=0) for i in range(0, 100) if i % 5 != 3]]
+    waves += [[_raw(i, temp=95.0, arrived_min=w) for i in range(3, 100, 5) if i % 4 == w - 1]
+              + [_raw(100 + w, machine="M-2", temp=60.0 + w)] for w in range(1, 5)]
+    want = detect_anomalies(clean_readings(spark.createDataFrame(sum(waves, []), RAW_TELEMETRY)))
+    assert_same_multiset(spark_rows(_detect_in_waves(spark, waves, 2)), spark_rows(want), "after snapshots")
+
+
+def test_first_batch_without_a_usable_temperature(spark):
+    waves = [[_raw(i, temp=-9999.0) for i in range(5)], [_raw(i, temp=50.0, status="error") for i in range(5, 9)]]
+    assert _detect_in_waves(spark, waves, 50).count() == 4
