@@ -133,6 +133,12 @@ def describe_errors(df: DataFrame, codes: DataFrame) -> DataFrame:
     return df.join(F.broadcast(catalogue), on="error_code", how="left")
 
 
+def describe_events(anomalies: DataFrame, codes: DataFrame, rules: AnomalyRules = AnomalyRules()) -> DataFrame:
+    """Anomalies with error descriptions and alert levels, in no order."""
+    return describe_errors(anomalies, codes).withColumn(
+        "alert_level", alert_level(F.col("anomaly_severity"), rules)).select(*EVENT_COLUMNS)
+
+
 def anomaly_events(anomalies: DataFrame, codes: DataFrame, rules: AnomalyRules = AnomalyRules()) -> DataFrame:
     """Anomaly feed with descriptions and alert levels, newest first.
 
@@ -142,12 +148,7 @@ def anomaly_events(anomalies: DataFrame, codes: DataFrame, rules: AnomalyRules =
     running the window a second time for its range boundaries.
     """
     staged = anomalies.repartition(int(anomalies.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return (
-        describe_errors(staged, codes)
-        .withColumn("alert_level", alert_level(F.col("anomaly_severity"), rules))
-        .select(*EVENT_COLUMNS)
-        .orderBy(F.col("reading_timestamp").desc_nulls_last())
-    )
+    return describe_events(staged, codes, rules).orderBy(F.col("reading_timestamp").desc_nulls_last())
 
 
 def anomaly_rate_by_model(readings: DataFrame, anomalies: DataFrame, rules: AnomalyRules = AnomalyRules()) -> DataFrame:

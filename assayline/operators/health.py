@@ -7,7 +7,7 @@ been silent keeps its last grade and shows NULL trailing figures.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayline.config import HealthRules
@@ -38,12 +38,15 @@ def latest_bucket(hourly: DataFrame) -> DataFrame:
     return hourly.withColumn("_r", F.rank().over(latest_first)).where(F.col("_r") == 1).drop("_r")
 
 
-def trailing_summary(hourly: DataFrame, hours: int = 24) -> DataFrame:
+def trailing_summary(hourly: DataFrame, hours: int = 24, latest_hour: Column | None = None) -> DataFrame:
     """Per machine over the hours at or after the fleet-wide latest hour minus ``hours``.
 
-    The anchor is an uncorrelated scalar subquery evaluated once by Spark.
+    The latest hour is an uncorrelated scalar subquery evaluated once by Spark; give it if ``hourly``
+    does not hold the whole fleet.
     """
-    anchor = minus_hours(hourly.select(F.max("hour_timestamp")).scalar(), hours)
+    if latest_hour is None:
+        latest_hour = hourly.select(F.max("hour_timestamp")).scalar()
+    anchor = minus_hours(latest_hour, hours)
     return (
         hourly.where(F.col("hour_timestamp") >= anchor)
         .groupBy("machine_id")
@@ -59,8 +62,10 @@ def trailing_summary(hourly: DataFrame, hours: int = 24) -> DataFrame:
     )
 
 
-def equipment_health(hourly: DataFrame, machines: DataFrame, rules: HealthRules = HealthRules()) -> DataFrame:
-    """One row per machine (two if its site or model changed within its latest hour)."""
+def equipment_health(hourly: DataFrame, machines: DataFrame, rules: HealthRules = HealthRules(),
+                     latest_hour: Column | None = None) -> DataFrame:
+    """One row per machine (two if its site or model changed within its latest hour);
+    ``latest_hour`` as in ``trailing_summary``."""
     usable = _usable(hourly)
     current = latest_bucket(usable).select(
         "machine_id", "site", "model",
@@ -72,7 +77,7 @@ def equipment_health(hourly: DataFrame, machines: DataFrame, rules: HealthRules
         F.col("error_count").alias("current_errors"),
         F.col("hour_timestamp").alias("last_reading_time"),
     )
-    summary = trailing_summary(usable, rules.trailing_hours)
+    summary = trailing_summary(usable, rules.trailing_hours, latest_hour)
     graded = (
         enrich_with_register(current.join(summary, on="machine_id", how="left"), machines)
         .withColumn("health_status", health_grade(

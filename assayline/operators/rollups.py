@@ -81,6 +81,29 @@ def hourly_dashboard(hourly: DataFrame, machines: DataFrame) -> DataFrame:
     )
 
 
+def site_local_hourly_dashboard(readings: DataFrame, machines: DataFrame, sites: DataFrame) -> DataFrame:
+    """The hourly dashboard by each site's own local hour, ordered by machine, then by the instant.
+
+    The offset from UTC is part of the key, so an hour that repeats when clocks go back gives two rows.
+    Sites without a known zone use UTC.
+    """
+    zones = sites.select(F.col("site").alias("_site"), "timezone")
+    zoned = readings.join(zones, site_key() == F.col("_site"), "left")
+    instant = F.col("reading_timestamp")
+    local = F.from_utc_timestamp(instant, F.coalesce("timezone", F.lit("UTC")))
+    keyed = zoned.withColumns({
+        "local_hour": hour_start(local),
+        "utc_offset_seconds": ((F.unix_micros(local) - F.unix_micros(instant)) / 1_000_000).cast("int")})
+    keys = ["machine_id", "site", "model", "local_hour", "utc_offset_seconds"]
+    measures = [c for c in DASHBOARD_COLUMNS if c not in HOURLY_KEYS]
+    began = F.unix_seconds("local_hour") - F.col("utc_offset_seconds")
+    return (
+        enrich_with_register(keyed.groupBy(*keys).agg(*hourly_aggregates()), machines)
+        .orderBy(F.col("machine_id").asc_nulls_last(), began.asc_nulls_last())
+        .select(*[F.col(c).cast("timestamp_ntz").alias(c) if c == "local_hour" else F.col(c) for c in keys + measures])
+    )
+
+
 def site_key(site_col: str = "site"):
     """Site text with surrounding white space removed; NULL stays NULL."""
     return stripped(F.col(site_col))
@@ -172,6 +195,24 @@ DASHBOARD_LAYERS = (CLEAN_READINGS_LAYER, CLEAN_MACHINES_LAYER, HOURLY_METRICS_L
 HOURLY_DASHBOARD_SQL = with_layers(*DASHBOARD_LAYERS, select="""
 SELECT * FROM hourly_dashboard ORDER BY machine_id NULLS LAST, hour_timestamp NULLS LAST""")
 
+# Current and archived readings together, in place of the current ones.
+ALL_READINGS_LAYER = ("raw_telemetry", "SELECT * FROM main.raw_telemetry UNION ALL BY NAME SELECT * FROM main.raw_telemetry_archive")
+
+SITE_LOCAL_HOURLY_DASHBOARD_SQL = with_layers(ALL_READINGS_LAYER, CLEAN_READINGS_LAYER, CLEAN_MACHINES_LAYER, ("zoned", """
+SELECT r.*, reading_timestamp AT TIME ZONE 'UTC' AT TIME ZONE coalesce(s.timezone, 'UTC') AS local_time
+FROM clean_readings r LEFT JOIN raw_sites s ON s.site = trim(r.site, E' \\t\\n\\r\\v\\f')"""), select="""
+SELECT h.*, m.install_date, m.last_maintenance
+FROM (SELECT machine_id, site, model, date_trunc('hour', local_time) AS local_hour,
+             ((epoch_us(local_time) - epoch_us(reading_timestamp)) // 1000000)::INTEGER AS utc_offset_seconds,
+             avg(temperature_c) AS avg_temp_c, min(temperature_c) AS min_temp_c, max(temperature_c) AS max_temp_c,
+             avg(vibration_mm_s) AS avg_vibration, max(vibration_mm_s) AS max_vibration, avg(power_draw_kw) AS avg_power_kw,
+             avg(throughput_samples_hr)::DOUBLE AS avg_throughput,
+             100.0::DOUBLE * count(*) FILTER (WHERE status = 'running') / count(*) AS running_pct,
+             count(*) FILTER (WHERE status = 'error') AS error_count,
+             count(*) FILTER (WHERE temperature_c IS NULL) AS sensor_glitch_count, count(*) AS reading_count
+      FROM zoned GROUP BY ALL) h
+LEFT JOIN clean_machines m ON m.machine_id = h.machine_id""")
+
 SITE_HOURLY_SUMMARY_SQL = with_layers(CLEAN_READINGS_LAYER, select="""
 SELECT trim(site) AS site_key, date_trunc('hour', reading_timestamp) AS hour_timestamp,
        count(DISTINCT machine_id) AS machines, count(*) AS readings, avg(temperature_c) AS mean_temp,

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayline.config import shared_dir, use_utc
-from assayline.operators.anomalies import anomaly_events, detect_anomalies
+from assayline.functions.times import hour_start
+from assayline.operators.anomalies import anomaly_events, describe_events, detect_anomalies
 from assayline.operators.cleaning import clean_machines, clean_readings
 from assayline.operators.health import equipment_health
 from assayline.operators.rollups import hourly_dashboard, hourly_metrics
@@ -36,6 +37,11 @@ class Warehouse:
     def readings(self) -> DataFrame:
         return clean_readings(self.raw_telemetry)
 
+    @property
+    def all_raw_telemetry(self) -> DataFrame:
+        """Current and archived raw readings together."""
+        return self.raw_telemetry.unionByName(self.raw("raw_telemetry_archive"))
+
     @property
     def machines(self) -> DataFrame:
         return clean_machines(self.raw("raw_machines"))
@@ -82,6 +88,12 @@ class Warehouse:
     def health(self) -> DataFrame:
         return equipment_health(self.hourly_stored, self.machines)
 
+    def health_of(self, machine_id: str | Column) -> DataFrame:
+        """Health of one machine, from its own readings and the time of the fleet's latest one."""
+        timed = self.readings.where(F.col("machine_id").isNotNull())
+        latest = hour_start(timed.select(F.max("reading_timestamp")).scalar())
+        return equipment_health(hourly_metrics(timed.where(F.col("machine_id") == machine_id)), self.machines, latest_hour=latest)
+
     @property
     def anomalies(self) -> DataFrame:
         return detect_anomalies(self.readings)
@@ -90,6 +102,11 @@ class Warehouse:
     def events(self) -> DataFrame:
         return anomaly_events(self.anomalies, self.error_codes)
 
+    @property
+    def unordered_events(self) -> DataFrame:
+        """The anomaly feed for jobs that count it or take its newest rows."""
+        return describe_events(self.anomalies, self.error_codes)
+
     @property
     def unique_readings(self) -> DataFrame:
         return deduplicate_readings(self.readings)

@@ -22,6 +22,8 @@ from assayline.operators import (
     risk,
     rollups,
     sequences,
+    temperatures,
+    upkeep,
 )
 from assayline.plans.inputs import Warehouse
 from assayline.sources import files, loads
@@ -156,7 +158,7 @@ def anomaly_rate_by_model(spark: SparkSession, root: str) -> DataFrame:
 
 def top_anomalous_machines(spark: SparkSession, root: str) -> DataFrame:
     """The ten machines with the most anomaly events."""
-    return anomalies.top_anomalous_machines(Warehouse(spark, root).events)
+    return anomalies.top_anomalous_machines(Warehouse(spark, root).unordered_events)
 
 
 def availability_rank_within_site(spark: SparkSession, root: str) -> DataFrame:
@@ -188,7 +190,7 @@ def fleet_overview(spark: SparkSession, root: str) -> DataFrame:
 def anomaly_count(spark: SparkSession, root: str) -> DataFrame:
     """Anomaly events of all graded machines."""
     w = Warehouse(spark, root)
-    return fleet.anomaly_count(w.events, w.reporting_machines)
+    return fleet.anomaly_count(w.unordered_events, w.reporting_machines)
 
 
 def mean_throughput(spark: SparkSession, root: str) -> DataFrame:
@@ -322,13 +324,14 @@ def power_trend(spark: SparkSession, root: str) -> DataFrame:
 def recent_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """The 50 newest anomaly events of all graded machines."""
     w = Warehouse(spark, root)
-    return fleet.recent_anomalies(w.events, w.reporting_machines)
+    return fleet.recent_anomalies(w.unordered_events, w.reporting_machines)
 
 
 def machine_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Current figures of the machine with the most readings."""
     w = Warehouse(spark, root)
-    return fleet.machine_snapshot(w.health, fleet.busiest_machine(w.raw_telemetry))
+    busiest = fleet.busiest_machine(w.raw_telemetry)
+    return fleet.machine_snapshot(w.health_of(busiest), busiest)
 
 
 def machine_history(spark: SparkSession, root: str) -> DataFrame:
@@ -376,3 +379,33 @@ def site_health_summary(spark: SparkSession, root: str) -> DataFrame:
 def machine_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per machine and UTC day: readings, availability, errors, glitches, temperature."""
     return rollups.machine_daily_summary(Warehouse(spark, root).readings)
+
+
+def maintenance_due(spark: SparkSession, root: str) -> DataFrame:
+    """Machines whose last service is longer ago than their model's interval, with their grade."""
+    w = Warehouse(spark, root)
+    return upkeep.maintenance_due(w.raw("raw_machines"), w.raw("maintenance_intervals"), w.readings, w.health)
+
+
+def incident_precursors(spark: SparkSession, root: str) -> DataFrame:
+    """Per incident type, how the hours before an incident differ from a machine's usual hours."""
+    w = Warehouse(spark, root)
+    return upkeep.incident_precursors(w.hourly_stored, w.incidents)
+
+
+def site_local_hourly_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly dashboard of current and archived readings by each site's local hour."""
+    w = Warehouse(spark, root)
+    return rollups.site_local_hourly_dashboard(cleaning.clean_readings(w.all_raw_telemetry), w.machines, w.sites)
+
+
+def stuck_sensor_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of current and archived readings that repeat exactly one temperature."""
+    raw = Warehouse(spark, root).all_raw_telemetry
+    unique = sequences.deduplicate_readings(cleaning.clean_readings(raw))
+    return temperatures.stuck_sensor_runs(unique, sizes=raw.groupBy("machine_id").count())
+
+
+def slow_overheat_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Hours far hotter than the machine's day before, joined into episodes."""
+    return temperatures.slow_overheat_episodes(Warehouse(spark, root).readings)

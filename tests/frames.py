@@ -10,7 +10,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-RAW_TABLES = ("raw_telemetry", "raw_machines", "raw_error_codes", "raw_sites", "incidents")
+RAW_TABLES = ("raw_telemetry", "raw_machines", "raw_error_codes", "raw_sites", "incidents", "raw_telemetry_archive",
+              "maintenance_intervals")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

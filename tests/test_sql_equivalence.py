@@ -17,6 +17,8 @@ from assayline.operators import (
     quality,
     rollups,
     sequences,
+    temperatures,
+    upkeep,
 )
 from assayline.plans import jobs
 from assayline.sources import files, loads
@@ -83,6 +85,11 @@ CASES = {
     "incident_detection_rate": (jobs.incident_detection_rate, incidents.INCIDENT_DETECTION_RATE_SQL),
     "site_health_summary": (jobs.site_health_summary, health.SITE_HEALTH_SUMMARY_SQL),
     "machine_daily_summary": (jobs.machine_daily_summary, rollups.MACHINE_DAILY_SUMMARY_SQL),
+    "maintenance_due": (jobs.maintenance_due, upkeep.MAINTENANCE_DUE_SQL),
+    "incident_precursors": (jobs.incident_precursors, upkeep.INCIDENT_PRECURSORS_SQL),
+    "site_local_hourly_dashboard": (jobs.site_local_hourly_dashboard, rollups.SITE_LOCAL_HOURLY_DASHBOARD_SQL),
+    "stuck_sensor_runs": (jobs.stuck_sensor_runs, temperatures.STUCK_SENSOR_RUNS_SQL),
+    "slow_overheat_episodes": (jobs.slow_overheat_episodes, temperatures.SLOW_OVERHEAT_EPISODES_SQL),
 }
 
 SCALES = ["odd", "sf0.001"]
