@@ -20,6 +20,8 @@ MAX_EPOCHS = 2              # times that a text may be taken
 BUDGET_SHARE = 1.0          # of all tokens
 BUCKET_BITS = 12            # leaves are summed in so many buckets of the epoch's order first
 SEED = 20
+BROADCAST_BYTES = 1 << 24   # of leaf names, up to which the plan goes to every task; beyond, rows go to the plan
+SALTS = 256                 # parts that a leaf's rows are then dealt into
 
 # Target weights of the corpus mix: longer formats count for more, English for half.  Nodes not named weigh 1.
 WEIGHTS = {
@@ -69,8 +71,17 @@ def share_budget(leaves: DataFrame, levels: list[str], weights: Mapping[tuple, f
     return nodes
 
 
+def _join_leaves(rows: DataFrame, leaf: Column, item: Column, leaves: DataFrame, small: bool) -> DataFrame:
+    """Join rows to their leaf (``__leaf``) without bringing the rows of one leaf together."""
+    if small:
+        return rows.join(F.broadcast(leaves), leaf == leaves["__leaf"])
+    dealt = leaves.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.join(dealt, (leaf == dealt["__leaf"]) & (F.pmod(item, F.lit(SALTS)) == dealt["__salt"]))
+
+
 def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple, float],
-                budget_share: float = BUDGET_SHARE, max_epochs: int = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
+                budget_share: float = BUDGET_SHARE, max_epochs: int = MAX_EPOCHS, seed: int = SEED,
+                broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Rows of ``docs``, all columns unchanged, in amounts that follow the target weights.
 
     ``levels``: expression of each tree level, from the top; null is a node like any other.
@@ -92,10 +103,14 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[
     plan = stored(given.select(F.struct(*names).alias("leaf"), epochs.cast("int").alias("epochs"),
                                (F.col("budget") - epochs * F.col("words")).alias("rest")), "leaf-budgets")
 
+    names_size = plan.agg(F.coalesce(F.sum(F.length(F.to_json("leaf"))), F.lit(0))).first()[0]
+    small = names_size <= broadcast_bytes
+
     def order(item: Column, epoch: Column) -> Column:
         return F.shiftrightunsigned(F.xxhash64(F.lit(seed), epoch, item), 1)
 
-    placed = sized.join(plan, "leaf").select("leaf", "rest", "words", order(F.col("item"), F.col("epochs")).alias("place"))
+    placed = _join_leaves(sized, sized["leaf"], sized["item"], plan.withColumnRenamed("leaf", "__leaf"), small).select(
+        "leaf", "rest", "words", order(F.col("item"), F.col("epochs")).alias("place"))
     bucket = F.shiftright("place", 63 - BUCKET_BITS)
     before = Window.partitionBy("leaf").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = (placed.groupBy("leaf", "rest", bucket.alias("bucket")).agg(F.sum("words").alias("words"))
@@ -109,7 +124,7 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[
             .groupBy("leaf").agg(F.min(F.when(~F.col("fits"), F.col("place"))).alias("stop")))
     cuts = plan.join(last, "leaf", "left").select(
         F.col("leaf").alias("__leaf"), F.col("epochs").alias("__epochs"), F.col("stop").alias("__stop"))
-    joined = docs.join(cuts, leaf == cuts["__leaf"])
+    joined = _join_leaves(docs, leaf, item, cuts, small)
     more = (F.col("__epochs") < max_epochs) & F.coalesce(order(item, F.col("__epochs")) < F.col("__stop"), F.lit(False))
     copies = F.col("__epochs") + more.cast("int")
     return joined.where(copies > 0).withColumn("__epoch", F.explode(F.sequence(F.lit(1), copies))).select(

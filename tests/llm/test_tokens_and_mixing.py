@@ -55,6 +55,8 @@ def test_mix_meets_budgets_and_repeats_itself(spark):
     assert words["small"] == 2 * small
     assert 0 <= total * 0.5 - 2 * small - words["large"] < 30
     assert mix().columns == docs.columns and mix().exceptAll(mix()).count() == 0
+    shuffled = mixing.mix_sources(docs, {"source": docs["source"]}, {}, 0.5, 2, broadcast_bytes=0)
+    assert shuffled.count() == mix().count() and shuffled.exceptAll(mix()).count() == 0
 
 
 def test_mix_takes_odd_rows(spark):
