@@ -3,9 +3,11 @@
 The stored state holds mergeable partial aggregates per hourly group (sums,
 counts, minima, maxima), so a batch is folded in by re-aggregating the state
 with the batch's partials: a late reading updates its old hour and never adds
-a second row for a group.  Every state version is written beside a log of the
-batch keys it contains; batches already in the log are skipped, so applying a
-batch twice (as after a failure) changes nothing.
+a second row for a group.  State is kept per day, and a batch writes new
+versions of only the days that it touches; a small table names the current
+version of each day.  The keys of applied batches are logged last: batches in
+the log are skipped, so applying a batch twice (as after a failure) changes
+nothing, and what a failed attempt wrote is replaced by the next one.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from assayline.operators.cleaning import clean_readings
 from assayline.operators.rollups import HOURLY_COLUMNS, HOURLY_KEYS
 
 VERSION = "version"
+DAY_FILES = 16              # files that a day is written in, at most
 
 
 def partial_hourly(readings: DataFrame) -> DataFrame:
@@ -66,18 +69,30 @@ def finalize(state: DataFrame) -> DataFrame:
     ).select(*HOURLY_COLUMNS)
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
+def _applied(spark: SparkSession, table: str) -> DataFrame | None:
+    """Keys of all applied batches with the version that each came in with, or None before the first."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.parquet(f"{table}/applied")
     except AnalysisException:
         return None
 
 
 def current_version(spark: SparkSession, table: str) -> int | None:
-    log = _read(spark, f"{table}/applied")
-    if log is None:
-        return None
-    return log.agg(F.max(VERSION)).first()[0]
+    log = _applied(spark, table)
+    return None if log is None else log.agg(F.max(VERSION)).first()[0]
+
+
+def _day_versions(spark: SparkSession, table: str, version: int | None) -> dict[str, int]:
+    """Version in which each day of the state was last written; one small row per day."""
+    if version is None:
+        return {}
+    return {r["day"]: r["written"] for r in spark.read.parquet(f"{table}/days/{VERSION}={version}").collect()}
+
+
+def _state(spark: SparkSession, table: str, days: dict[str, int]) -> DataFrame:
+    """The stored partial aggregates of the given days; no other day's files are listed or read."""
+    folders = [f"{table}/state/{VERSION}={written}/day={day}" for day, written in sorted(days.items())]
+    return spark.read.parquet(*folders)
 
 
 def apply_batches(spark: SparkSession, table: str, raw: DataFrame, batch_key: str = "batch_key") -> int | None:
@@ -89,24 +104,27 @@ def apply_batches(spark: SparkSession, table: str, raw: DataFrame, batch_key: st
     version = current_version(spark, table)
     fresh = raw
     if version is not None:
-        applied = _read(spark, f"{table}/applied").where(F.col(VERSION) == version).select(batch_key)
-        fresh = raw.join(applied, on=batch_key, how="left_anti")
-    if fresh.limit(1).count() == 0:
+        fresh = raw.join(_applied(spark, table).select(batch_key), on=batch_key, how="left_anti")
+    following = 0 if version is None else version + 1
+    arrived_path = f"{table}/arrived/{VERSION}={following}"
+    partial_hourly(clean_readings(fresh)).write.mode("overwrite").parquet(arrived_path)
+    arrived = spark.read.parquet(arrived_path)
+    day = F.coalesce(F.date_format("hour_timestamp", "yyyy-MM-dd"), F.lit("untimed"))
+    touched = [r["day"] for r in arrived.select(day.alias("day")).distinct().collect()]
+    if not touched:
         return version
-    partials = partial_hourly(clean_readings(fresh))
-    if version is not None:
-        previous = spark.read.parquet(f"{table}/state/{VERSION}={version}")
-        partials = previous.unionByName(partials)
-    nxt = 0 if version is None else version + 1
-    combine(partials).write.mode("overwrite").parquet(f"{table}/state/{VERSION}={nxt}")
-    keys = fresh.select(batch_key).distinct()
-    if version is not None:
-        keys = keys.unionByName(_read(spark, f"{table}/applied").where(F.col(VERSION) == version).select(batch_key))
-    keys.write.mode("overwrite").parquet(f"{table}/applied/{VERSION}={nxt}")
-    return nxt
+    days = _day_versions(spark, table, version)
+    stored = {d: days[d] for d in touched if d in days}
+    merged = combine(arrived.unionByName(_state(spark, table, stored)) if stored else arrived)
+    merged.withColumn("day", day).repartition("day", F.pmod(F.xxhash64("machine_id"), F.lit(DAY_FILES))).write.mode(
+        "overwrite").partitionBy("day").parquet(f"{table}/state/{VERSION}={following}")
+    days |= dict.fromkeys(touched, following)
+    spark.createDataFrame(list(days.items()), "day string, written int").coalesce(1).write.mode("overwrite").parquet(
+        f"{table}/days/{VERSION}={following}")
+    fresh.select(batch_key).distinct().write.mode("overwrite").parquet(f"{table}/applied/{VERSION}={following}")
+    return following
 
 
 def read_merged_hourly(spark: SparkSession, table: str) -> DataFrame:
     """The stored hourly table at its current version."""
-    version = current_version(spark, table)
-    return finalize(spark.read.parquet(f"{table}/state/{VERSION}={version}"))
+    return finalize(_state(spark, table, _day_versions(spark, table, current_version(spark, table))))

@@ -6,13 +6,18 @@ The readings are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import tempfile
+from pathlib import Path
+
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from assayline.operators.anomalies import detect_anomalies
 from assayline.operators.cleaning import clean_readings
 from assayline.operators.rollups import hourly_metrics
 from assayline.schemas import RAW_TELEMETRY
-from assayline.streaming import anomalies, hourly, sources
+from assayline.streaming import anomalies, hourly, ingest, merge, sources
 from assayline.streaming.batches import read_batches, write_batch
 from tests.frames import assert_same_multiset, spark_rows
 
@@ -135,3 +140,39 @@ def test_late_readings_replace_rows_of_a_snapshot(spark):
 def test_first_batch_without_a_usable_temperature(spark):
     waves = [[_raw(i, temp=-9999.0) for i in range(5)], [_raw(i, temp=50.0, status="error") for i in range(5, 9)]]
     assert _detect_in_waves(spark, waves, 50).count() == 4
+
+
+def test_hourly_merge_is_exact_after_each_batch(spark):
+    """Made-up batches: a late reading, one without a time, one of another day, and a batch sent again."""
+    table = tempfile.mkdtemp(prefix="merge-")
+    untimed = (None, *_raw(0)[1:])
+    batches = [[_raw(i) for i in range(5)], [_raw(2, temp=70.0), _raw(1500)], [untimed, _raw(1501, status="error")],
+               [untimed, _raw(1501, status="error")]]
+    keys = [0, 1, 2, 2]
+    arrived = {}
+    for key, rows in zip(keys, batches):
+        arrived[key] = rows
+        raw = spark.createDataFrame(rows, RAW_TELEMETRY).selectExpr("*", f"{key} AS batch_key")
+        merge.apply_batches(spark, table, raw)
+        want = hourly_metrics(clean_readings(spark.createDataFrame(sum(arrived.values(), []), RAW_TELEMETRY)))
+        assert_same_multiset(spark_rows(merge.read_merged_hourly(spark, table)), spark_rows(want), f"batch {key}")
+    written = {p.parent.name + "/" + p.name for p in Path(table, "state").glob("version=*/day=*")}
+    assert written == {"version=0/day=2026-05-04", "version=1/day=2026-05-04", "version=1/day=2026-05-05",
+                       "version=2/day=2026-05-05", "version=2/day=untimed"}
+
+
+@pytest.mark.parametrize("wrong", [17, {"a": 1}])
+def test_file_stream_fails_on_a_value_that_is_not_text(spark, wrong):
+    folder = tempfile.mkdtemp(prefix="ingest-")
+    landing = Path(folder, "landing")
+    landing.mkdir()
+
+    def load():
+        ingest.start_ingest(sources.reading_files(spark, str(landing)), f"{folder}/raw", f"{folder}/checkpoint").awaitTermination()
+
+    (landing / "1.json").write_text(json.dumps({"machine_id": "M-1", "status": None, "temperature_c": 5.0}))
+    load()
+    (landing / "2.json").write_text(json.dumps({"machine_id": "M-1", "status": wrong}))
+    with pytest.raises(StreamingQueryException):
+        load()
+    assert [(r.machine_id, r.status, r.temperature_c) for r in spark.read.parquet(f"{folder}/raw").collect()] == [("M-1", None, 5.0)]
