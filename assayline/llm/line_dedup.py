@@ -62,17 +62,18 @@ class Lines:
     """Hashes and word counts of the lines of several texts together."""
 
     def __init__(self, texts: list[bytes]):
-        starts, words, hashes = [], [], []
-        for text in texts:
-            at = line_starts(text)
-            starts.append(at)
-            words.append(line_words(text, at))
-            ends = np.r_[at[1:], len(text)]
-            hashes.extend([xxhash.xxh64_intdigest(text[a:b].strip()) for a, b in zip(at.tolist(), ends.tolist())])
-        self.sizes = np.array([len(s) for s in starts])
-        self.text = np.repeat(np.arange(len(texts)), self.sizes)
-        self.words = np.concatenate([np.zeros(0, np.int64), *words])
-        self.hashes = np.array(hashes, np.uint64)
+        # Joined by line breaks, all texts are cut at once; a line that begins at such a break is none.
+        joined = b"\n".join(texts)
+        behind = np.cumsum([len(t) + 1 for t in texts])
+        starts = line_starts(joined)
+        text = np.searchsorted(behind, starts, side="right")
+        real = starts < behind[text] - 1
+        starts, self.text = starts[real], text[real]
+        self.sizes = np.bincount(self.text, minlength=len(texts))
+        self.words = line_words(joined, starts)
+        ends = np.r_[starts[1:], len(joined)]
+        self.hashes = np.array([xxhash.xxh64_intdigest(joined[a:b].strip()) for a, b in zip(starts.tolist(), ends.tolist())],
+                               np.uint64)
 
     def _reach(self, words: int) -> np.ndarray:
         """First line behind the shortest run of at least so many words from each line; beyond all

@@ -101,3 +101,11 @@ def test_embedding_links_equal_brute_force(spark, monkeypatch):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in (*range(200, 206), 300))
     assert (got[301].component_id, got[302].component_id, got[302].kept) == (301, 301, False)
     assert embedding_dedup.embedding_groups(frame.limit(0)).count() == 0
+
+
+def test_lines_do_not_depend_on_the_texts_around():
+    texts = [b"", b"One two. Three\nfour", b" \n", b"", b"!", b" Five\n", "É. à Été".encode(), b""]
+    together, alone = line_dedup.Lines(texts), [line_dedup.Lines([t]) for t in texts]
+    assert together.sizes.tolist() == [len(a.hashes) for a in alone] == [0, 3, 1, 0, 1, 2, 3, 0]
+    assert together.hashes.tolist() == [h for a in alone for h in a.hashes.tolist()]
+    assert together.words.tolist() == [n for a in alone for n in a.words.tolist()]
