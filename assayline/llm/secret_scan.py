@@ -1,6 +1,7 @@
 """Scanning texts for secrets, with a random forest that drops false alarms.
 
-Every string that could be a key or password is a candidate.  What tells a secret from a checksum, an
+Every string that could be a key or password is a candidate: long strings with a digit wherever they
+stand, and whatever is assigned to a name such as ``password`` or ``api_key``.  What tells a secret from a checksum, an
 id or a number is its make-up and its surroundings: length, changes between kinds of characters,
 how much of it dictionary words cover, where the text comes from and the words before and after.
 A forest learns their weight from findings that people have judged.
@@ -20,22 +21,73 @@ from pyspark.sql import functions as F
 
 from assayline.llm.batches import map_frames
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=.-]*[0-9])[A-Za-z0-9+/_-][A-Za-z0-9+/_=.-]{11,}")
+LONG = 12                   # characters from which a string with a digit is a candidate under any name
+_run = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=.-]*[0-9])[A-Za-z0-9+/_-][A-Za-z0-9+/_=.-]{11,}")
+_piece = re.compile(r"[^=]+(?:=+$)?")
 NEAR = 48                   # characters looked at on either side
 DICTIONARY_SHARE = 1e-5     # of all tokens that a word needs to enter the dictionary: 100,000 words at most
 SHORTEST_WORD = 4
 TREES, DEPTH = 40, 8
 
 # Words beside a candidate and parts of its path that bear on whether it is a secret.
-SECRET_WORDS = ("access", "api", "auth", "bearer", "credential", "key", "passwd", "password", "private", "pwd", "secret", "token")
+SECRET_WORDS = ("access", "api", "auth", "bearer", "credential", "key", "pass", "passphrase", "passwd", "password",
+                "private", "pwd", "secret", "token")
 OTHER_WORDS = ("checksum", "commit", "digest", "example", "id", "md5", "order", "phone", "placeholder", "sha", "uuid", "version")
 SAMPLE_PATHS = ("doc", "example", "fixture", "mock", "sample", "spec", "test")
 
+# A name that holds such a word, perhaps quoted or with a type behind it, ends before the sign of an assignment.
+_sign = re.compile(r"[=:]+>?[ \t]*")
+_named = re.compile(rf"""(?i)(?:{'|'.join(SECRET_WORDS)})[\w.-]*["'`\])]*[ \t]*(?::[ \t]*[\w.\[\]]+[ \t]*)?$""")
+_quoted = re.compile(r"""(["'`])((?:\\.|(?!\1)[^\\])+)\1""", re.DOTALL)
+_bare = re.compile(r"""(?:(?![&;,][\w.-]+=|["'`][,;:)}\]])\S)+""")
+_phrase = re.compile(r"(?:(?![&;,][ \t]*[\w.-]+[ \t]*[=:])[^\r\n])+")
+
 _letters = re.compile(r"[a-z]+").findall
 _kinds = str.maketrans({**{chr(c): "a" for c in range(97, 123)}, **{chr(c): "A" for c in range(65, 91)},
                         **{chr(c): "0" for c in range(48, 58)}})
 
 
+def assigned_values(text: str) -> list[tuple[int, int]]:
+    """Where the values stand that are assigned to names of secrets, of any length and characters.
+
+    A quoted value ends at its closing quote, others at white space or where the next setting begins;
+    an unquoted phrase runs on to the end of its line.
+    """
+    spans, behind = [], 0
+    for sign in _sign.finditer(text):
+        if sign.start() < behind:
+            continue
+        name = _named.search(text[max(0, sign.start() - NEAR):sign.start()])
+        if not name:
+            continue
+        if value := _quoted.match(text, sign.end()):
+            spans.append(value.span(2))
+            # A quoted text of several words may hold other assignments.
+            behind = behind if re.search(r"\s", value.group()) else value.end()
+        elif value := (_phrase if "phrase" in name.group().lower() else _bare).match(text, sign.end()):
+            size = len(value.group().rstrip(" \t,;\"'`"))
+            if size:
+                spans.append((value.start(), value.start() + size))
+            behind = value.end()
+    return spans
+
+
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Where the strings stand that could be secrets; each begins behind the name it is assigned to."""
+    spans = assigned_values(text)
+    solid = [(start, end) for start, end in spans if not re.search(r"\s", text[start:end])]
+    at = 0
+    for run in _run.finditer(text):
+        pieces = [p.span() for p in _piece.finditer(text, run.start(), run.end())]
+        long = [(a, b) for a, b in pieces if b - a >= LONG and re.search("[0-9]", text[a:b])]
+        for start, end in long or [(pieces[1][0], run.end())]:
+            while at < len(solid) and solid[at][1] <= start:
+                at += 1
+            if at == len(solid) or start < solid[at][0]:
+                spans.append((start, end))
+    return sorted(set(spans))
+
+
 def dictionary_coverage(value: str, words: frozenset[str], longest: int) -> float:
     """Share of the characters covered by dictionary words, the longest first from the left."""
     covered = 0
@@ -97,18 +149,18 @@ def scan_secrets(docs: DataFrame, forest: RandomForestClassificationModel | None
         for rows in batches:
             found = []
             for doc_id, text, path in zip(rows["doc_id"], rows["text"], rows["path"]):
-                for match in CANDIDATE.finditer(text or ""):
-                    value, start, end = match.group(), match.start(), match.end()
+                for start, end in candidates(text or ""):
+                    value = text[start:end]
                     found.append((doc_id, start, end - start, value[:4] + "…", features(
                         value, text[max(0, start - NEAR):start], text[end:end + NEAR], path or "", dictionary, longest)))
             yield pd.DataFrame(found, columns=["doc_id", "start", "length", "masked", "x"])
 
-    candidates = map_frames(
+    found_values = map_frames(
         docs.select("doc_id", "text", "path"), find,
         "doc_id long, start long, length long, masked string, x array<double>")
     if forest is None:
-        return candidates.drop("x").withColumns({"probability": F.lit(1.0), "is_secret": F.lit(True)})
-    judged = forest.transform(candidates.withColumn("x", array_to_vector("x")))
+        return found_values.drop("x").withColumns({"probability": F.lit(1.0), "is_secret": F.lit(True)})
+    judged = forest.transform(found_values.withColumn("x", array_to_vector("x")))
     return judged.select("doc_id", "start", "length", "masked", vector_to_array("probability")[1].alias("probability"),
                          (F.col("prediction") == 1).alias("is_secret"))
 

@@ -117,3 +117,15 @@ def test_secret_scan_drops_false_alarms(spark):
     assert len(got) == 60 and np.mean([r.is_secret == bool(r.doc_id % 2) for r in got]) > 0.95 and {r.length for r in got} == {40}
     assert secret_scan.learn_findings(findings.limit(0), frozenset()) is None
     assert secret_scan.dictionary_coverage("Wordword12", frozenset(["word"]), 4) == 0.8
+
+
+def test_assigned_secrets_of_any_form_are_candidates():
+    """All credentials are made up for the test."""
+    for text, want in [
+        ("password=Xy12abcdefgh, then", ["Xy12abcdefgh"]), ("PASSWORD=a!B", ["a!B"]), ("pwd = p@$&w", ["p@$&w"]),
+        ('{"password": "two words!", "api_key":"abcdef"}', ["two words!", "abcdef"]), ("?token=ab&user=me&key=d&f", ["ab", "d&f"]),
+        ("passphrase: correct horse staple\nnext", ["correct horse staple"]), ("secret_key=abcdefghijklmnop", ["abcdefghijklmnop"]),
+        ('password: str = "hunter"', ["str", "hunter"]), ("DB_PASSWORD=\nUSER=root", []), ("pin=12345678 x", ["12345678"]),
+        ("serial=ab12cd34ef56gh==", ["ab12cd34ef56gh=="]), ("the commit ab12cd34ef56", ["ab12cd34ef56"]), ("a word: none", []),
+    ]:
+        assert [text[a:b] for a, b in secret_scan.candidates(text)] == want, text
