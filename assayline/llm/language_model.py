@@ -2,15 +2,19 @@
 
 The model predicts a word's class from the two words before it: their vectors, each scaled for its
 place, add up to a prediction that is compared with the vector of every class.  The most frequent words
-are a class each; all others share one, inside which a word is as likely as it is frequent.  Partitions
+are a class each.  The others share classes by their endings, which tell much of a word's part in a
+sentence; there are more of these the more words there are, and inside one a word is as likely as it is
+frequent.  Partitions
 train copies of the model by noise-contrastive estimation, which are then averaged.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -25,6 +29,7 @@ from assayline.sources.tables import scan_table
 
 END = b"\n"                 # closes every text; white space is never a word
 CLASSES = 1024              # words with a class of their own
+ENDING = 3                  # bytes at the end of other words that decide on their class
 WIDTH = 32
 CONTEXT = 2
 FREQUENT_SHARE = 4e-6       # words at or above this share of all tokens are sent to every task: 250,000 at most
@@ -61,6 +66,27 @@ def count_words(docs: DataFrame) -> DataFrame:
     return map_frames(texts, scan, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+@dataclass
+class WordClasses:
+    """Classes of all words: first those of single words, then ``shared`` ones for the endings of others."""
+
+    own: dict[bytes, int]
+    shared: int
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        own, first, shared = self.own, len(self.own), self.shared
+        return np.fromiter((own[w] if w in own else first + crc32(w[-ENDING:]) % shared for w in words), np.int64, len(words))
+
+    def sizes(self, counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens and distinct words of each shared class."""
+        tokens, words = np.zeros(self.shared), np.zeros(self.shared)
+        ending = F.crc32(F.substring("word", -ENDING, ENDING)) % self.shared
+        others = counts.where(~F.col("word").isin([bytearray(w) for w in self.own]))
+        for row in others.groupBy(ending.alias("k")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+            tokens[row["k"]], words[row["k"]] = row["n"], row["words"]
+        return tokens, words
+
+
 @dataclass
 class LogBilinear:
     """Vectors of the context words, scales of their places, vectors and biases of the classes."""
@@ -148,7 +174,7 @@ def _contexts(classes: np.ndarray) -> np.ndarray:
     return np.stack([padded[CONTEXT - 1 - j:len(padded) - 1 - j] for j in range(CONTEXT)], axis=1)
 
 
-def train(docs: DataFrame, classes: dict[bytes, int], frequency: np.ndarray) -> LogBilinear:
+def train(docs: DataFrame, classes: WordClasses, frequency: np.ndarray) -> LogBilinear:
     """Fit the model on every text: a part first, then copies that start from its result on the rest."""
     part = F.pmod(F.xxhash64("text"), F.lit(FIRST_ROUND))
     model = LogBilinear.start(frequency)
@@ -157,12 +183,12 @@ def train(docs: DataFrame, classes: dict[bytes, int], frequency: np.ndarray) ->
 
         def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             own = start.unpack(np.frombuffer(start.pack(), np.float32).copy())
-            trainer, seen, other = Trainer(own, frequency, TaskContext.get().partitionId()), 0, len(classes)
+            trainer, seen = Trainer(own, frequency, TaskContext.get().partitionId()), 0
             for rows in batches:
                 held: list[tuple[np.ndarray, np.ndarray]] = []
                 size = 0
                 for i, text in enumerate(rows["text"], 1):
-                    ids = np.fromiter((classes.get(w, other) for w in words_of(text)), np.int64)
+                    ids = classes.of(words_of(text))
                     at = np.arange(i % STRIDE, len(ids), STRIDE)
                     held.append((_contexts(ids)[at], ids[at]))
                     size += len(at)
@@ -209,43 +235,42 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     often = counts.where(F.col("n") >= FREQUENT_SHARE * n_train).orderBy(F.desc("n"), "word").collect()
     frequent = {bytes(r["word"]): r["n"] for r in often}
     own = [END, *(w for w in frequent if w != END)][:CLASSES]
-    classes = {w: i for i, w in enumerate(own)}
-    left = n_train - sum(frequent.get(w, 0) for w in own)
-    inside = np.log10(left + max(0, n_distinct - len(own)) + 1)     # of the class that the other words share
-    shares = np.array([*(frequent.get(w, 0) for w in own), left], float) + 1
+    classes = WordClasses({w: i for i, w in enumerate(own)}, math.isqrt(n_distinct) + 1)
+    tokens, words_inside = classes.sizes(counts)
+    inside = np.r_[np.zeros(len(own)), np.log10(tokens + words_inside + 1)]     # one more for words never seen
+    shares = np.r_[[frequent.get(w, 0) for w in own], tokens] + 1
     model = train(training, classes, shares / shares.sum())
     spread = docs.sparkSession.sparkContext.broadcast(
-        {w: (classes.get(w, len(own)), float(np.log10(n + 1))) for w, n in frequent.items()})
+        {w: float(np.log10(n + 1)) for w, n in frequent.items()})
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found, other, key = spread.value, (len(own), np.nan), TaskContext.get().partitionId() << 40
+        found, key = spread.value, TaskContext.get().partitionId() << 40
         for rows in batches:
-            start, held, rare, size = 0, [], [], 0
+            start, held, ids, rare, size = 0, [], [], [], 0
             for i, text in enumerate(rows["text"], 1):
                 words = words_of(text)
-                facts = np.array([found.get(w, other) for w in words])
-                held.append(facts)
-                rare.append([words[k] for k in np.flatnonzero(np.isnan(facts[:, 1]))])
+                logs_n = np.array([found.get(w, np.nan) for w in words])
+                held.append(logs_n)
+                ids.append(classes.of(words))
+                rare.append([words[k] for k in np.flatnonzero(np.isnan(logs_n))])
                 size += len(words)
                 if size < 1 << 20 and i < len(rows):
                     continue
-                ids = [f[:, 0].astype(np.int64) for f in held]
                 logs = model.log10(np.concatenate([_contexts(x) for x in ids]), np.concatenate(ids))
                 begin = np.r_[0, np.cumsum([len(x) for x in ids])[:-1]]
                 part = rows.iloc[start:i]
                 yield pd.DataFrame({
                     "key": key + np.arange(len(held)), "doc_id": part["doc_id"].array,
                     "n_tokens": [len(x) for x in ids], "n_frequent": [len(x) - len(r) for x, r in zip(ids, rare)],
-                    "log_counts": [float(np.nansum(f[:, 1])) for f in held],
-                    "log_inside": [float(np.nansum(f[x == len(own), 1])) for f, x in zip(held, ids)],
-                    "n_inside": [int((x == len(own)).sum()) for x in ids],
+                    "log_counts": [float(np.nansum(f)) for f in held],
+                    "log_inside": [float(np.nansum(f[x >= len(own)]) - inside[x].sum()) for f, x in zip(held, ids)],
                     "log_classes": np.add.reduceat(logs, begin), "rare": rare})
-                key, start, held, rare, size = key + len(held), i, [], [], 0
+                key, start, held, ids, rare, size = key + len(held), i, [], [], [], 0
 
     scanned = stored(map_frames(
         docs.select("doc_id", F.col("text").cast("binary").alias("text")), scan,
         "key long, doc_id long, n_tokens long, n_frequent long, log_counts double, log_inside double, "
-        "n_inside long, log_classes double, rare array<binary>"), "scored-words")
+        "log_classes double, rare array<binary>"), "scored-words")
     rare = (scanned.select("key", F.explode("rare").alias("word"))
             .join(counts.where(F.col("n") < FREQUENT_SHARE * n_train), "word")
             .groupBy("key").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare")))
@@ -254,7 +279,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(n_train).cast("long").alias("train_tokens"),
         (F.col("log_counts") + log_rare - F.col("n_tokens") * float(np.log10(n_train + n_distinct + 1))).alias("base_score"),
-        (F.col("log_classes") + F.col("log_inside") + log_rare - F.col("n_inside") * float(inside)).alias("score"))
+        (F.col("log_classes") + F.col("log_inside") + log_rare).alias("score"))
 
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:

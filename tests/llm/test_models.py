@@ -99,6 +99,28 @@ def test_language_model_counts_and_beats_word_frequencies(spark):
     assert language_model.score_texts(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
 
 
+def test_words_without_a_class_of_their_own_follow_their_context(spark, monkeypatch):
+    """Behind either of two words stand words of one ending; only three words have their own classes."""
+    monkeypatch.setattr(language_model, "CLASSES", 3)
+    draw = np.random.default_rng(8)
+    behind = {"first": "abra", "other": "istel"}
+    texts = [" ".join(f"{a} {draw.integers(200)}{behind[a]}" for a in draw.choice(list(behind), 60)) for _ in range(600)]
+    tests = ["first 7abra", "first 7istel", "other 7istel", "other 7abra"]
+    rows = {r.doc_id: r.score for r in language_model.score_texts(documents(spark, texts + tests), F.col("doc_id") < 600).collect()}
+    assert rows[600] > rows[601] + 0.3 and rows[602] > rows[603] + 0.3
+
+
+def test_shared_classes_hold_every_other_word(spark):
+    words = [b"a", b"ab", b"abc", b"xabc", "é".encode(), "wörter".encode(), b"own", b"\n"]
+    counts = spark.createDataFrame([(bytearray(w), i + 1) for i, w in enumerate(words)], "word binary, n long")
+    classes = language_model.WordClasses({b"\n": 0, b"own": 1}, 5)
+    tokens, distinct = classes.sizes(counts)
+    at = classes.of(words)
+    assert at[-2:].tolist() == [1, 0] and at[2] == at[3]
+    assert tokens.tolist() == np.bincount(at[:6] - 2, np.arange(1, 7), 5).tolist()
+    assert distinct.tolist() == np.bincount(at[:6] - 2, minlength=5).tolist()
+
+
 def test_class_probabilities_add_up_to_one():
     model = language_model.LogBilinear.start(np.full(50, 0.02))
     context = np.repeat([[3, 7]], 50, axis=0)
