@@ -34,7 +34,6 @@ WIDTH = 32
 CONTEXT = 2
 FREQUENT_SHARE = 4e-6       # words at or above this share of all tokens are sent to every task: 250,000 at most
 FIRST_ROUND = 8             # one text in so many trains the starting point of the others
-STRIDE = 4                  # every fourth word of each text is a training target
 BATCH = 2048
 NOISE = 128
 RATE = 0.1
@@ -175,7 +174,7 @@ def _contexts(classes: np.ndarray) -> np.ndarray:
 
 
 def train(docs: DataFrame, classes: WordClasses, frequency: np.ndarray) -> LogBilinear:
-    """Fit the model on every text: a part first, then copies that start from its result on the rest."""
+    """Fit the model on every word of every text: a part first, then copies that start from its result on the rest."""
     part = F.pmod(F.xxhash64("text"), F.lit(FIRST_ROUND))
     model = LogBilinear.start(frequency)
     for texts in (docs.where(part == 0), docs.where(part != 0)):
@@ -189,9 +188,8 @@ def train(docs: DataFrame, classes: WordClasses, frequency: np.ndarray) -> LogBi
                 size = 0
                 for i, text in enumerate(rows["text"], 1):
                     ids = classes.of(words_of(text))
-                    at = np.arange(i % STRIDE, len(ids), STRIDE)
-                    held.append((_contexts(ids)[at], ids[at]))
-                    size += len(at)
+                    held.append((_contexts(ids), ids))
+                    size += len(ids)
                     if size < 1 << 20 and i < len(rows):
                         continue
                     context, target = (np.concatenate(x) for x in zip(*held))

@@ -110,6 +110,12 @@ def test_words_without_a_class_of_their_own_follow_their_context(spark, monkeypa
     assert rows[600] > rows[601] + 0.3 and rows[602] > rows[603] + 0.3
 
 
+def test_every_word_of_a_text_is_learned(spark):
+    """Four words in turn: each is certain from the two before it."""
+    row = language_model.score_texts(documents(spark, ["ka lo mi ter " * 50_000]), F.lit(True)).first()
+    assert row.score / row.n_tokens > -0.05
+
+
 def test_shared_classes_hold_every_other_word(spark):
     words = [b"a", b"ab", b"abc", b"xabc", "é".encode(), "wörter".encode(), b"own", b"\n"]
     counts = spark.createDataFrame([(bytearray(w), i + 1) for i, w in enumerate(words)], "word binary, n long")
