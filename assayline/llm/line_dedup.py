@@ -1,9 +1,9 @@
-"""Removing passages that repeat an earlier document's, found by winnowing.
+"""Removing passages that repeat an earlier document's, found by the hashes of all windows.
 
 Texts are cut into lines, and lines at punctuation and capitals, so that a passage is cut alike
-wherever it stands.  Of the hashes of short runs of lines, each window keeps its smallest: any passage
-as long as a window leaves a fingerprint.  Where a fingerprint stood before, the lines around both
-places are compared in both directions, and the later copy is deleted if it is long enough.
+wherever it stands.  From each line, the shortest run of lines that is long enough to be deleted is a
+window.  Where a window stood before, the lines around it and its first copy are compared in both
+directions, and the later copy is deleted.
 """
 
 from __future__ import annotations
@@ -22,12 +22,10 @@ from assayline.llm.storage import stored
 from assayline.sources.tables import scan_table
 
 MIN_WORDS = 30              # shortest repeated run that is deleted; also the window
-RUN_WORDS = 12              # of the runs whose hashes are the fingerprints
 CHUNK_BYTES = 1 << 21
 HASH_BYTES = 6              # of a line's hash are kept to extend matches
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
-_TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
 _BREAKS = np.isin(np.arange(256), list(b".!?,;:"))
 
 
@@ -83,29 +81,18 @@ class Lines:
         last = np.cumsum(self.sizes)[self.text]
         return np.where(end <= last, end, len(self.words) + 1)
 
-    def fingerprints(self) -> tuple[np.ndarray, np.ndarray]:
-        """Lines at which a window's smallest run hash stands, and these hashes."""
+    def windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """Lines at which windows begin, and the hashes of these windows."""
         n = len(self.words)
         if not n:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
         powers = np.cumprod(np.r_[np.uint64(1), np.full(n, _STEP)])
         inverse = np.cumprod(np.r_[np.uint64(1), np.full(n - 1, _BACK)])
         total = np.r_[np.uint64(0), np.cumsum(self.hashes * powers[:n])]
-        run, window = self._reach(RUN_WORDS), self._reach(MIN_WORDS)
-        whole = run <= n
-        value = (total[np.minimum(run, n)] - total[:n]) * inverse
-        value = np.where(whole, (value ^ (value >> np.uint64(31))) * _STEP, _TOP)
-        at = np.flatnonzero(window <= n)
-        best, place = value[at], at.copy()
-        for step in range(1, MIN_WORDS):
-            other = np.minimum(at + step, n - 1)
-            inside = (at + step < n) & (run[other] <= window[at])
-            if not inside.any():
-                break
-            less = inside & (value[other] < best)
-            best, place = np.where(less, value[other], best), np.where(less, other, place)
-        place = np.unique(place)
-        return place, value[place]
+        end = self._reach(MIN_WORDS)
+        at = np.flatnonzero(end <= n)
+        value = (total[end[at]] - total[at]) * inverse[at]
+        return at, (value ^ (value >> np.uint64(31))) * _STEP
 
 
 def _narrow(hashes: np.ndarray) -> bytes:
@@ -127,7 +114,7 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if size < CHUNK_BYTES and i < len(texts):
                 continue
             lines = Lines(texts[start:i])
-            place, value = lines.fingerprints()
+            place, value = lines.windows()
             ends = np.cumsum(lines.sizes)
             cuts = np.searchsorted(place, ends)
             firsts = ends - lines.sizes

@@ -72,6 +72,15 @@ def test_repeated_passages_stay_once(spark):
     assert got[2].strip() == own[2] and got[3].strip() == own[3] and got[4] == ""
 
 
+def test_passages_go_although_each_sentence_of_them_stood_elsewhere(spark):
+    passage, own = prose(50, 64), [prose(i, 80) for i in range(2)]
+    lines = [" ".join(passage.split()[i:i + 8]) for i in range(0, 64, 8)]
+    short = [f"{prose(100 + i, 16)} {lines[i]} {lines[i + 1]} {prose(200 + i, 16)}" for i in range(7)]
+    texts = [*short, f"{own[0]} {passage}", f"{passage} {own[1]}"]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_runs(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(8)] == texts[:8] and got[8].strip() == own[1]
+
+
 def test_odd_texts_keep_their_content(spark):
     docs = documents(spark, ODD)
     got = line_dedup.drop_repeated_runs(docs)
