@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 date and time, optional fraction of a second, optional 'Z' or numeric offset.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)?\z"
 
 _MICROS_PER_HOUR = 3_600_000_000
 _MICROS_PER_DAY = 86_400_000_000
@@ -21,7 +21,9 @@ def parse_event_time(text: Column) -> Column:
 
     Text without a zone is read as UTC (the session zone the jobs pin).
     """
-    return F.when(text.rlike(ISO_DATETIME), text.try_cast("timestamp"))
+    # The cast wants minutes in an offset, which ISO 8601 lets out.
+    full = F.regexp_replace(text, r"(T| )(.*[+-]\d{2})\z", "$1$2:00")
+    return F.when(text.rlike(ISO_DATETIME), full.try_cast("timestamp"))
 
 
 def hour_start(ts: Column) -> Column:

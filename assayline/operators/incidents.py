@@ -157,6 +157,23 @@ def merged_incident_windows(incidents: DataFrame) -> DataFrame:
     )
 
 
+def incident_overlap_depth(incidents: DataFrame, machines: DataFrame) -> DataFrame:
+    """Per site, the stretches of time in which some number of its machines were in an incident together.
+
+    One row per ``site`` and maximal stretch with one depth above zero: ``from_ts``, ``to_ts`` (NULL while open) and
+    ``machines``.  Overlapping incidents of a machine count once; machines missing from the register share the NULL site.
+    """
+    lasting = merged_incident_windows(incidents.where("end_ts IS NULL OR end_ts > start_ts"))
+    sites = machines.groupBy("machine_id").agg(F.min("site").alias("site"))
+    changes = lasting.join(sites, "machine_id", "left").select("site", F.explode(F.array(
+        F.struct(F.col("window_start").alias("at"), F.lit(1).alias("step")), F.struct(F.col("window_end").alias("at"), F.lit(-1).alias("step")))).alias("c"))
+    # Where as many machines leave as enter, the depth stays and the stretch goes on.
+    steps = changes.where("c.at IS NOT NULL").groupBy("site", "c.at").agg(F.sum("c.step").alias("step")).where("step <> 0")
+    in_time = Window.partitionBy("site").orderBy("at")
+    return steps.select("site", F.col("at").alias("from_ts"), F.lead("at").over(in_time).alias("to_ts"),
+                        F.sum("step").over(in_time).alias("machines")).where("machines > 0")
+
+
 # Specification SQL (DuckDB over the raw tables): plain range joins on machine_id.
 INCIDENT_WINDOWS_LAYER = ("incident_windows", """
 SELECT incident_id, machine_id, incident_type, timezone('UTC', start_ts) AS start_ts,
@@ -217,3 +234,17 @@ SELECT incident_type, count(*) AS incidents, count(*) FILTER (WHERE readings_ins
             THEN (count(*) FILTER (WHERE anomalies > 0))::DOUBLE / count(*) FILTER (WHERE readings_inside > 0) END
            AS detection_rate
 FROM ({INCIDENT_IMPACT_SQL}) GROUP BY incident_type"""
+
+
+INCIDENT_OVERLAP_DEPTH_SQL = """
+WITH affected AS (
+    SELECT m.site, i.machine_id, i.start_ts, coalesce(i.end_ts, TIMESTAMP '9999-01-01') AS end_ts
+    FROM incidents i LEFT JOIN raw_machines m ON m.machine_id = i.machine_id WHERE i.end_ts IS NULL OR i.end_ts > i.start_ts),
+times AS (SELECT site, start_ts AS t FROM affected UNION SELECT site, end_ts FROM affected),
+depths AS (
+    SELECT t.site, t.t, count(DISTINCT a.machine_id) AS machines
+    FROM times t LEFT JOIN affected a ON a.site IS NOT DISTINCT FROM t.site AND a.start_ts <= t.t AND t.t < a.end_ts GROUP BY t.site, t.t),
+changes AS (
+    SELECT * FROM (SELECT *, lag(machines, 1, 0) OVER (PARTITION BY site ORDER BY t) AS before FROM depths) WHERE machines <> before)
+SELECT site, t AS from_ts, nullif(to_ts, TIMESTAMP '9999-01-01') AS to_ts, machines
+FROM (SELECT *, lead(t) OVER (PARTITION BY site ORDER BY t) AS to_ts FROM changes) WHERE machines > 0"""

@@ -72,13 +72,14 @@ def enrich_with_register(df: DataFrame, machines: DataFrame) -> DataFrame:
 DASHBOARD_COLUMNS = [c for c in HOURLY_COLUMNS if c != "max_power_kw"] + ["install_date", "last_maintenance"]
 
 
+def dashboard_rows(hourly: DataFrame, machines: DataFrame) -> DataFrame:
+    """Hourly metrics with the register's dates, in no order."""
+    return enrich_with_register(hourly, machines).select(*DASHBOARD_COLUMNS)
+
+
 def hourly_dashboard(hourly: DataFrame, machines: DataFrame) -> DataFrame:
     """Hourly metrics with the register's dates, ordered by machine then hour."""
-    return (
-        enrich_with_register(hourly, machines)
-        .select(*DASHBOARD_COLUMNS)
-        .orderBy(F.col("machine_id").asc_nulls_last(), F.col("hour_timestamp").asc_nulls_last())
-    )
+    return dashboard_rows(hourly, machines).orderBy(F.col("machine_id").asc_nulls_last(), F.col("hour_timestamp").asc_nulls_last())
 
 
 def site_local_hourly_dashboard(readings: DataFrame, machines: DataFrame, sites: DataFrame) -> DataFrame:

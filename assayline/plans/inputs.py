@@ -10,7 +10,7 @@ from assayline.functions.times import hour_start
 from assayline.operators.anomalies import anomaly_events, describe_events, detect_anomalies
 from assayline.operators.cleaning import clean_machines, clean_readings
 from assayline.operators.health import equipment_health
-from assayline.operators.rollups import hourly_dashboard, hourly_metrics
+from assayline.operators.rollups import dashboard_rows, hourly_dashboard, hourly_metrics
 from assayline.operators.sequences import deduplicate_readings
 from assayline.sources.tables import scan_table
 
@@ -84,6 +84,11 @@ class Warehouse:
     def dashboard(self) -> DataFrame:
         return hourly_dashboard(self.hourly, self.machines)
 
+    @property
+    def unordered_dashboard(self) -> DataFrame:
+        """The hourly dashboard for jobs that aggregate it or order it themselves."""
+        return dashboard_rows(self.hourly, self.machines)
+
     @property
     def health(self) -> DataFrame:
         return equipment_health(self.hourly_stored, self.machines)

@@ -17,13 +17,16 @@ from assayline.operators import (
     fleet,
     health,
     incidents,
+    neighbours,
     profiling,
     quality,
     risk,
     rollups,
     sequences,
     temperatures,
+    trends,
     upkeep,
+    usage,
 )
 from assayline.plans.inputs import Warehouse
 from assayline.sources import files, loads
@@ -195,12 +198,12 @@ def anomaly_count(spark: SparkSession, root: str) -> DataFrame:
 
 def mean_throughput(spark: SparkSession, root: str) -> DataFrame:
     """Per machine, the unweighted mean of hourly mean throughput."""
-    return fleet.mean_throughput(Warehouse(spark, root).dashboard)
+    return fleet.mean_throughput(Warehouse(spark, root).unordered_dashboard)
 
 
 def mean_availability(spark: SparkSession, root: str) -> DataFrame:
     """Per machine, the unweighted mean of hourly availability."""
-    return fleet.mean_availability(Warehouse(spark, root).dashboard)
+    return fleet.mean_availability(Warehouse(spark, root).unordered_dashboard)
 
 
 def machine_options(spark: SparkSession, root: str) -> DataFrame:
@@ -308,17 +311,17 @@ def validate_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def temperature_trend(spark: SparkSession, root: str) -> DataFrame:
     """Hourly mean temperature beside the 80 °C guide."""
-    return fleet.trend_series(Warehouse(spark, root).dashboard, "avg_temp_c", fleet.TREND_GUIDES["avg_temp_c"])
+    return fleet.trend_series(Warehouse(spark, root).unordered_dashboard, "avg_temp_c", fleet.TREND_GUIDES["avg_temp_c"])
 
 
 def vibration_trend(spark: SparkSession, root: str) -> DataFrame:
     """Hourly mean vibration beside the 5.0 mm/s guide."""
-    return fleet.trend_series(Warehouse(spark, root).dashboard, "avg_vibration", fleet.TREND_GUIDES["avg_vibration"])
+    return fleet.trend_series(Warehouse(spark, root).unordered_dashboard, "avg_vibration", fleet.TREND_GUIDES["avg_vibration"])
 
 
 def power_trend(spark: SparkSession, root: str) -> DataFrame:
     """Hourly mean power, no guide line."""
-    return fleet.trend_series(Warehouse(spark, root).dashboard, "avg_power_kw", fleet.TREND_GUIDES["avg_power_kw"])
+    return fleet.trend_series(Warehouse(spark, root).unordered_dashboard, "avg_power_kw", fleet.TREND_GUIDES["avg_power_kw"])
 
 
 def recent_anomalies(spark: SparkSession, root: str) -> DataFrame:
@@ -337,12 +340,12 @@ def machine_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def machine_history(spark: SparkSession, root: str) -> DataFrame:
     """All hourly dashboard rows of the machine with the most readings."""
     w = Warehouse(spark, root)
-    return fleet.machine_history(w.dashboard, fleet.busiest_machine(w.raw_telemetry))
+    return fleet.machine_history(w.unordered_dashboard, fleet.busiest_machine(w.raw_telemetry))
 
 
 def normalize_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Hourly means scaled into [0, 1) per machine."""
-    return fleet.normalize_metrics(Warehouse(spark, root).dashboard)
+    return fleet.normalize_metrics(Warehouse(spark, root).unordered_dashboard)
 
 
 def ingest_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -409,3 +412,44 @@ def stuck_sensor_runs(spark: SparkSession, root: str) -> DataFrame:
 def slow_overheat_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Hours far hotter than the machine's day before, joined into episodes."""
     return temperatures.slow_overheat_episodes(Warehouse(spark, root).readings)
+
+
+def machine_daily_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Per machine and UTC day: hours in each status, samples analysed and energy used."""
+    w = Warehouse(spark, root)
+    return usage.machine_daily_usage(w.unique_readings, sizes=w.machine_sizes)
+
+
+def production_lost_to_faults(spark: SparkSession, root: str) -> DataFrame:
+    """Hours down and samples lost per fault code, costliest first."""
+    w = Warehouse(spark, root)
+    return usage.production_lost_to_faults(w.unique_readings, w.error_codes, sizes=w.machine_sizes)
+
+
+def failure_free_time(spark: SparkSession, root: str) -> DataFrame:
+    """Per model, the chance of running a number of hours without a fault."""
+    w = Warehouse(spark, root)
+    return usage.failure_free_time(usage.fault_free_spells(w.unique_readings, sizes=w.machine_sizes))
+
+
+def reading_vs_neighbour(spark: SparkSession, root: str) -> DataFrame:
+    """Each temperature beside the latest one of another machine at the site."""
+    return neighbours.reading_vs_neighbour(Warehouse(spark, root).unique_readings)
+
+
+def incident_overlap_depth(spark: SparkSession, root: str) -> DataFrame:
+    """How many machines of a site were in an incident at the same time, and when."""
+    w = Warehouse(spark, root)
+    return incidents.incident_overlap_depth(w.incidents, w.machines)
+
+
+def period_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Temperature quantiles of the week up to each day, from stored daily summaries."""
+    w, target = Warehouse(spark, root), run_dir(spark, "temperature-sketches")
+    trends.daily_temperature_sketches(w.readings).write.parquet(target)
+    return trends.period_quantiles(spark.read.parquet(target))
+
+
+def lasting_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Hours at which a machine's temperature, vibration or power moved to a new level."""
+    return trends.lasting_shifts(Warehouse(spark, root).readings)

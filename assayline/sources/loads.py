@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import logging
+import re
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,12 +58,15 @@ def ingest_lookups(spark: SparkSession, sources: dict[str, str], target_root: st
 
 
 def _readable(spark: SparkSession, path: str) -> bool:
-    """True when Spark can resolve ``path`` (a missing path fails as soon as a read is defined)."""
+    """Whether ``path`` exists and its first rows can be read; any other trouble is raised."""
     try:
-        spark.read.text(path)
+        spark.read.text(path).head(1)
         return True
-    except Exception:
-        return False
+    except (PySparkException, Py4JJavaError) as error:
+        # Errors of tasks come without a class of their own, but name their condition.
+        if re.search(r"\[(PATH_NOT_FOUND|FAILED_READ_FILE)\b", str(error)):
+            return False
+        raise
 
 
 def choose_root(spark: SparkSession, primary: str, fallback: str) -> tuple[str, str]:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import shutil
 import tempfile
 
 import pytest
@@ -40,8 +42,12 @@ def test_date_partitions_prune_and_replace(spark, data_dir):
     back = files.read_readings_by_date(spark, target)
     assert back.count() == readings.count()
     day = back.where(F.col("reading_date") == F.lit("2026-05-10").cast("date"))
-    plan = day._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "reading_date" in plan
+    read = {r[0] for r in day.select(F.input_file_name()).distinct().collect()}
+    assert read and all("reading_date=2026-05-10/" in path for path in read)
+    others = spark.read.parquet(f"{target}/reading_date=2026-05-11").count()
+    assert others and day.count() + others < back.count()
+    filters = re.search(r"PartitionFilters: \[(.*?)\], PushedFilters", day._jdf.queryExecution().executedPlan().toString())
+    assert "2026-05-10" in filters[1] or "= 20583" in filters[1]
     want = readings.where(F.to_date("reading_timestamp") == F.lit("2026-05-10").cast("date")).count()
     assert day.count() == want
     assert back.where(F.col("reading_date").isNull()).count() == readings.where(F.col("reading_timestamp").isNull()).count()
@@ -97,6 +103,13 @@ def test_fallback_root_is_all_or_nothing(spark):
     assert loads.choose_root(spark, f"{folder}/primary", f"{folder}/fallback")[0] == "fallback"
     with pytest.raises(FileNotFoundError):
         loads.choose_root(spark, f"{folder}/primary", f"{folder}/missing")
+    # A file whose stored checksum does not fit cannot be read.
+    shutil.copytree(f"{folder}/fallback", f"{folder}/damaged")
+    with open(f"{folder}/damaged/.sites.json.crc", "wb") as out:
+        out.write(b"crc\0" + (512).to_bytes(4, "big") + b"\0" * 4)
+    assert loads.choose_root(spark, f"{folder}/damaged", f"{folder}/fallback")[0] == "fallback"
+    with pytest.raises(Exception, match="nosuch"):
+        loads.choose_root(spark, "nosuch://primary", f"{folder}/fallback")
 
 
 def test_command_line_lists_and_runs_jobs(spark, data_dir, capsys):

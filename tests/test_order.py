@@ -14,17 +14,28 @@ def last(value):
     return (value is None, value if value is not None else 0)
 
 
+def first(value):
+    """Sort key that puts nulls first."""
+    return (value is not None, value if value is not None else 0)
+
+
+def newest(value):
+    return last(value and -value.timestamp())
+
+
 ORDERS = {
     "hourly_dashboard": lambda r: (last(r.machine_id), last(r.hour_timestamp)),
-    "anomaly_events": lambda r: last(r.reading_timestamp and -r.reading_timestamp.timestamp()),
-    "recent_anomalies": lambda r: last(r.reading_timestamp and -r.reading_timestamp.timestamp()),
-    "attention_list": lambda r: SEVERITY[r.health_status],
+    "anomaly_events": lambda r: newest(r.reading_timestamp),
+    "recent_anomalies": lambda r: (newest(r.reading_timestamp), r.machine_id, first(r.temperature_c), first(r.vibration_mm_s)),
+    "attention_list": lambda r: (SEVERITY[r.health_status], first(r.machine_id), first(r.site), first(r.model)),
     "machine_history": lambda r: last(r.hour_timestamp),
     "machine_options": lambda r: r[0],
     "site_options": lambda r: r[0],
-    "temperature_trend": lambda r: last(r.hour_timestamp),
-    "vibration_trend": lambda r: last(r.hour_timestamp),
-    "power_trend": lambda r: last(r.hour_timestamp),
+    "status_board": lambda r: (first(r.machine_id), first(r.site)),
+    "temperature_trend": lambda r: (first(r.hour_timestamp), first(r.machine_id)),
+    "vibration_trend": lambda r: (first(r.hour_timestamp), first(r.machine_id)),
+    "power_trend": lambda r: (first(r.hour_timestamp), first(r.machine_id)),
+    "production_lost_to_faults": lambda r: -r.samples_lost,
 }
 
 

@@ -42,3 +42,9 @@ def test_machine_filter_and_projection_reach_the_scan(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(machine_id), EqualTo(machine_id,QX-000-00001)]" in plan
     assert "ReadSchema: struct<machine_id:string,temperature_c:double>" in plan
+
+
+@pytest.mark.parametrize("name", ["mean_throughput", "mean_availability", "normalize_metrics"])
+def test_unordered_panels_do_not_sort_the_fleet(spark, data_dir, name):
+    plan = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" not in plan and "hashpartitioning" in plan

@@ -13,12 +13,14 @@ from assayline.operators import (
     fleet,
     health,
     incidents,
+    neighbours,
     profiling,
     quality,
     rollups,
     sequences,
     temperatures,
     upkeep,
+    usage,
 )
 from assayline.plans import jobs
 from assayline.sources import files, loads
@@ -89,6 +91,11 @@ CASES = {
     "incident_precursors": (jobs.incident_precursors, upkeep.INCIDENT_PRECURSORS_SQL),
     "site_local_hourly_dashboard": (jobs.site_local_hourly_dashboard, rollups.SITE_LOCAL_HOURLY_DASHBOARD_SQL),
     "stuck_sensor_runs": (jobs.stuck_sensor_runs, temperatures.STUCK_SENSOR_RUNS_SQL),
+    "machine_daily_usage": (jobs.machine_daily_usage, usage.MACHINE_DAILY_USAGE_SQL),
+    "production_lost_to_faults": (jobs.production_lost_to_faults, usage.PRODUCTION_LOST_TO_FAULTS_SQL),
+    "failure_free_time": (jobs.failure_free_time, usage.FAILURE_FREE_TIME_SQL),
+    "reading_vs_neighbour": (jobs.reading_vs_neighbour, neighbours.READING_VS_NEIGHBOUR_SQL),
+    "incident_overlap_depth": (jobs.incident_overlap_depth, incidents.INCIDENT_OVERLAP_DEPTH_SQL),
     "slow_overheat_episodes": (jobs.slow_overheat_episodes, temperatures.SLOW_OVERHEAT_EPISODES_SQL),
 }
 
