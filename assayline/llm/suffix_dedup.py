@@ -19,11 +19,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayline.llm.packets import (
+    KEYS,
+    NO_ID,
+    REMOVED,
+    REPEATED,
+    Group,
+    bucket_edges,
+    find_repeated,
+    gone_bytes,
+    joined,
+    packed_keys,
+    place_of_document,
+    sizes_of,
+    text_groups,
+    to_table,
+)
 from assayline.sources.tables import scan_table
 
 SPAN = 50                   # bytes of the shortest string that is removed
 ANCHOR = 20                 # bytes of an anchor
-GROUP_BYTES = 1 << 23       # text in a group of documents
 COMMON = 100_000            # strings at an anchor from which each is dealt out by its own content
 PIECE = 1 << 16             # bytes hashed together
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
@@ -120,68 +135,14 @@ def longest_previous_factors(text: np.ndarray, starts: np.ndarray, docs: np.ndar
     return found
 
 
-class Group:
-    """The texts of a group of documents, in order of document, behind each other."""
-
-    def __init__(self, rows: pa.Table):
-        table = sorted(zip(rows["doc"].to_pylist(), rows["text"].to_pylist()))
-        self.docs = np.array([doc for doc, _ in table], np.int64)
-        self.text = np.frombuffer(b"".join(text for _, text in table), np.uint8)
-        self.ends = np.cumsum([len(text) for _, text in table], dtype=np.int64)
-
-
-def _joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
-
-
-def _sizes(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    return np.array([len(x) // width for x in column.to_pylist()], np.int64)
-
-
-def _bucket_edges(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets that sorted keys fall into, and where each begins, with the end of the last."""
-    bucket = ((keys >> _HALF) * np.uint64(buckets) >> _HALF).astype(np.int64)
-    edges = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]) if len(keys) else np.zeros(0, np.int64)
-    return bucket[edges], np.r_[edges, len(keys)]
-
-
-ANCHORS = "bucket int, part int, keys binary, counts binary"
-REPEATED = "part int, keys binary, common binary"
-STRINGS = "bucket int, part int, keys binary, hashes binary, docs binary, starts binary, sizes binary, text binary, done binary"
-REMOVED = "part int, starts binary, sizes binary"
+STRINGS = "bucket int, part int, keys binary, docs binary, starts binary, sizes binary, text binary, done binary"
 KEPT = "doc_id long, n_bytes long, starts array<long>, ends array<long>, kept binary"
 
 
-def _table(rows: list[tuple], schema: str) -> pa.Table:
-    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
-    fields = [(name, kinds[kind]) for name, kind in (field.split() for field in schema.split(", "))]
-    return pa.table([pa.array([row[i] for row in rows], kind) for i, (_, kind) in enumerate(fields)], schema=pa.schema(fields))
-
-
 def _list_anchors(buckets: int, span: int) -> Callable:
     def run(key: tuple, rows: pa.Table) -> pa.Table:
         group = Group(rows)
-        keys, counts = np.unique(anchored_strings(group.text, group.ends, span)[2], return_counts=True)
-        numbers, edges = _bucket_edges(keys, buckets)
-        return _table([(b, key[0].as_py(), keys[i:j].tobytes(), counts[i:j].astype("<u4").tobytes())
-                       for b, i, j in zip(numbers.tolist(), edges, edges[1:])], ANCHORS)
-
-    return run
-
-
-def _find_repeated(common: int) -> Callable:
-    """Anchors that occur twice or more, told to each group that holds them."""
-
-    def run(rows: pa.Table) -> pa.Table:
-        keys, counts = _joined(rows["keys"], "<u8"), _joined(rows["counts"], "<u4").astype(np.int64)
-        _, member = np.unique(keys, return_inverse=True)
-        total = np.bincount(member, counts)[member]
-        out, end = [], 0
-        for part, size in zip(rows["part"].to_pylist(), _sizes(rows["keys"], 8)):
-            start, end = end, end + size
-            again = total[start:end] > 1
-            out.append((part, keys[start:end][again].tobytes(), (total[start:end][again] > common).tobytes()))
-        return _table(out, REPEATED)
+        return packed_keys(key[0].as_py(), anchored_strings(group.text, group.ends, span)[2], buckets)
 
     return run
 
@@ -192,9 +153,9 @@ def _send_strings(buckets: int, span: int) -> Callable:
     def run(key: tuple, rows: pa.Table, repeated: pa.Table) -> pa.Table:
         group = Group(rows)
         first, last, anchor = anchored_strings(group.text, group.ends, span)
-        told, common = _joined(repeated["keys"], "<u8"), _joined(repeated["common"], "?")
+        told, common = joined(repeated["keys"], "<u8"), joined(repeated["common"], "?")
         if not len(told) or not len(anchor):
-            return _table([], STRINGS)
+            return to_table([], STRINGS)
         order = np.argsort(told)
         found = order[np.minimum(np.searchsorted(told, anchor, sorter=order), len(told) - 1)]
         again = told[found] == anchor
@@ -213,13 +174,13 @@ def _send_strings(buckets: int, span: int) -> Callable:
         later = _later(anchor, hashes, doc)
         done = np.stack([first[later], sizes[later]]).tobytes()
         first, sizes, hashes, anchor, doc = (x[~later] for x in (first, sizes, hashes, anchor, doc))
-        numbers, edges = _bucket_edges(anchor, buckets)
+        numbers, edges = bucket_edges(anchor, buckets)
         out = []
         for b, i, j in zip(numbers.tolist(), edges, edges[1:]):
             within = np.arange(sizes[i:j].sum()) + np.repeat(first[i:j] - np.cumsum(sizes[i:j]) + sizes[i:j], sizes[i:j])
-            out.append((b, key[0].as_py(), anchor[i:j].tobytes(), hashes[i:j].tobytes(), doc[i:j].tobytes(), first[i:j].tobytes(),
-                        sizes[i:j].astype("<i4").tobytes(), group.text[within].tobytes(), b"" if out else done))
-        return _table(out, STRINGS)
+            out.append((b, key[0].as_py(), anchor[i:j].tobytes(), doc[i:j].tobytes(), first[i:j].tobytes(), sizes[i:j].astype("<i4").tobytes(),
+                        pa.compress(group.text[within].tobytes(), "zstd", asbytes=True), b"" if out else done))
+        return to_table(out, STRINGS)
 
     return run
 
@@ -236,11 +197,13 @@ def _judge_strings(span: int) -> Callable:
     """Places of all groups at which strings begin that a smaller document holds."""
 
     def run(rows: pa.Table) -> pa.Table:
-        anchor, hashes = _joined(rows["keys"], "<u8"), _joined(rows["hashes"], "<u8")
-        doc, at, sizes = _joined(rows["docs"], "<i8"), _joined(rows["starts"], "<i8"), _joined(rows["sizes"], "<i4").astype(np.int64)
-        text = _joined(rows["text"], "u1")
-        part = np.repeat(np.arange(len(rows)), _sizes(rows["keys"], 8))
-        begin = np.cumsum(sizes) - sizes
+        anchor, doc, at = joined(rows["keys"], "<u8"), joined(rows["docs"], "<i8"), joined(rows["starts"], "<i8")
+        sizes, strings = joined(rows["sizes"], "<i4").astype(np.int64), sizes_of(rows["keys"], 8)
+        part = np.repeat(np.arange(len(rows)), strings)
+        begin, last = np.cumsum(sizes) - sizes, np.cumsum(strings)
+        packed = np.diff(np.r_[0, np.cumsum(sizes)[last - 1]]).tolist()
+        text = np.frombuffer(b"".join(pa.decompress(t, n, "zstd", asbytes=True) for t, n in zip(rows["text"].to_pylist(), packed)), "u1")
+        hashes = string_hashes(text, begin, sizes)
         order = np.lexsort((doc, hashes, anchor))
         anchor, hashes, doc, at, sizes, part, begin = (x[order] for x in (anchor, hashes, doc, at, sizes, part, begin))
         later = _later(anchor, hashes, doc)
@@ -267,22 +230,19 @@ def _judge_strings(span: int) -> Callable:
             before = np.frombuffer(done, np.int64).reshape(2, -1)
             out.append((rows["part"][number].as_py(), np.r_[before[0], starts[order[i:j]]].tobytes(),
                         np.r_[before[1], sizes[order[i:j]]].astype("<i4").tobytes()))
-        return _table(out, REMOVED)
+        return to_table(out, REMOVED)
 
     return run
 
 
 def _cut(rows: pa.Table, removed: pa.Table) -> pa.Table:
-    group = Group(rows)
-    starts, sizes = _joined(removed["starts"], "<i8"), _joined(removed["sizes"], "<i4")
-    n = len(group.text)
-    gone = np.cumsum(np.bincount(starts, minlength=n + 1) - np.bincount(starts + sizes, minlength=n + 1))[:n] > 0
-    out = []
+    group, out = Group(rows), []
+    gone = gone_bytes(group, removed)
     for doc, start, end in zip(group.docs.tolist(), np.r_[0, group.ends[:-1]], group.ends):
         here = gone[start:end]
         edges = np.flatnonzero(np.diff(np.r_[False, here, False].astype(np.int8)))
         out.append((doc, end - start, edges[::2], edges[1::2], group.text[start:end][~here].tobytes()))
-    return _table(out, KEPT)
+    return to_table(out, KEPT)
 
 
 def drop_repeated_strings(docs: DataFrame, span: int = SPAN) -> DataFrame:
@@ -294,18 +254,13 @@ def drop_repeated_strings(docs: DataFrame, span: int = SPAN) -> DataFrame:
     characters.  A null text counts as empty.  Rows with equal ids do not remove from each other; null ids come first in the
     order.  An empty table gives an empty table.
     """
-    least = -(1 << 63)
-    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    parts = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(least))
-    # Every step below reads the texts through this same selection, so that Spark shuffles them once.
-    texts = docs.select(F.pmod(F.xxhash64(doc), F.lit(parts)).cast("int").alias("part"), doc.alias("doc"), text.alias("text"))
-    groups = texts.groupBy("part")
-    repeated = groups.applyInArrow(_list_anchors(parts, span), ANCHORS).groupBy("bucket").applyInArrow(_find_repeated(COMMON), REPEATED)
+    place = place_of_document(docs)
+    groups, parts = text_groups(docs.select(place.alias("doc"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")))
+    repeated = groups.applyInArrow(_list_anchors(parts, span), KEYS).groupBy("bucket").applyInArrow(find_repeated(COMMON), REPEATED)
     strings = groups.cogroup(repeated.groupBy("part")).applyInArrow(_send_strings(parts, span), STRINGS)
     removed = strings.groupBy("bucket").applyInArrow(_judge_strings(span), REMOVED)
     kept = groups.cogroup(removed.groupBy("part")).applyInArrow(_cut, KEPT)
-    return kept.withColumn("doc_id", F.nullif("doc_id", F.lit(least)))
+    return kept.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def documents_without_repeated_strings(spark: SparkSession, root: str) -> DataFrame:

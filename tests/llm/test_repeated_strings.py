@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from assayline.llm import suffix_dedup
+from assayline.llm import packets, suffix_dedup
 from tests.llm.corpora import ODD, SCHEMA, documents, prose
 
 
@@ -35,7 +35,7 @@ def found(frame, span=suffix_dedup.SPAN):
 
 @pytest.mark.parametrize("common", [1, 100_000])
 def test_removed_strings_equal_brute_force(spark, monkeypatch, common):
-    monkeypatch.setattr(suffix_dedup, "GROUP_BYTES", 2_000)
+    monkeypatch.setattr(packets, "GROUP_BYTES", 2_000)
     monkeypatch.setattr(suffix_dedup, "COMMON", common)     # 1: strings at repeated anchors are dealt out one by one
     draw = random.Random(4)
     texts = [prose(i, 60) for i in range(6)]
