@@ -1,29 +1,41 @@
-"""Removing passages that repeat an earlier document's, found by the hashes of all windows.
+"""Removing passages that repeat an earlier document's, by winnowing over the hashes of lines.
 
-Texts are cut into lines, and lines at punctuation and capitals, so that a passage is cut alike
-wherever it stands.  From each line, the shortest run of lines that is long enough to be deleted is a
-window.  Where a window stood before, the lines around it and its first copy are compared in both
-directions, and the later copy is deleted.
+Texts are cut into lines, and lines at punctuation and capitals, so that a passage is cut alike wherever it stands.  A
+window is a run of lines just long enough to be deleted.  Its fingerprint is the line with the smallest hash; equal
+windows have equal fingerprints, and neighbouring windows mostly share theirs, so few lines are selected.  Only where a
+fingerprint stands elsewhere too, the match is extended to both sides: each window around it is looked up as a whole, and
+goes if it stood before.  Windows begin at every line and end at every line, so together they cover whole repeated runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
-from assayline.llm.batches import map_frames
-from assayline.llm.storage import stored
+from assayline.llm.packets import (
+    KEYS,
+    REMOVED,
+    REPEATED,
+    Group,
+    bucket_edges,
+    find_repeated,
+    gone_bytes,
+    joined,
+    packed_keys,
+    place_of_document,
+    sizes_of,
+    text_groups,
+    to_table,
+)
 from assayline.sources.tables import scan_table
 
 MIN_WORDS = 30              # shortest repeated run that is deleted; also the window
-CHUNK_BYTES = 1 << 21
-HASH_BYTES = 6              # of a line's hash are kept to extend matches
+PLAIN_WORDS = 4             # shorter lines are often common phrases, and fingerprints only where a window has no others
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
 _BREAKS = np.isin(np.arange(256), list(b".!?,;:"))
@@ -57,7 +69,7 @@ def line_words(text: bytes, starts: np.ndarray) -> np.ndarray:
 
 
 class Lines:
-    """Hashes and word counts of the lines of several texts together."""
+    """Hashes, word counts and places of the lines of several texts together."""
 
     def __init__(self, texts: list[bytes]):
         # Joined by line breaks, all texts are cut at once; a line that begins at such a break is none.
@@ -69,140 +81,132 @@ class Lines:
         starts, self.text = starts[real], text[real]
         self.sizes = np.bincount(self.text, minlength=len(texts))
         self.words = line_words(joined, starts)
-        ends = np.r_[starts[1:], len(joined)]
+        ends = np.minimum(np.r_[starts[1:], len(joined)], behind[self.text] - 1)
         self.hashes = np.array([xxhash.xxh64_intdigest(joined[a:b].strip()) for a, b in zip(starts.tolist(), ends.tolist())],
                                np.uint64)
-
-    def _reach(self, words: int) -> np.ndarray:
-        """First line behind the shortest run of at least so many words from each line; beyond all
-        lines if the text ends before."""
-        total = np.r_[0, np.cumsum(self.words)]
-        end = np.searchsorted(total, total[:-1] + words)
-        last = np.cumsum(self.sizes)[self.text]
-        return np.where(end <= last, end, len(self.words) + 1)
+        # Places in the texts joined by nothing.
+        self.starts, self.ends = starts - self.text, ends - self.text
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
-        """Lines at which windows begin, and the hashes of these windows."""
+        """First line and last line (exclusive) of every run that holds enough words, but not without its first or last line."""
+        total, behind = np.r_[0, np.cumsum(self.words)], np.cumsum(self.sizes)[self.text]
+        line = np.arange(len(self.words))
+        until = np.searchsorted(total, total[:-1] + MIN_WORDS)
+        since = np.searchsorted(total, total[1:] - MIN_WORDS, side="right") - 1
+        forth, back = until <= behind, since >= behind - self.sizes[self.text]
+        runs = np.unique(np.r_[line[forth] * (len(line) + 1) + until[forth], since[back] * (len(line) + 1) + line[back] + 1])
+        return runs // (len(line) + 1), runs % (len(line) + 1)
+
+    def fingerprints(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The selected line of each window: the smallest hash, the first of equal ones."""
+        rank = (self.hashes >> np.uint64(33)) | ((self.words < PLAIN_WORDS).astype(np.uint64) << np.uint64(31))
+        least = [(rank << np.uint64(32)) | np.arange(len(rank), dtype=np.uint64)]
+        depth = np.frexp(last - first)[1] - 1
+        while len(least) <= depth.max(initial=0):
+            step = 1 << (len(least) - 1)
+            least.append(np.r_[np.minimum(least[-1][:-step], least[-1][step:]), least[-1][len(rank) - step:]])
+        table = np.stack(least) if len(rank) else np.zeros((1, 0), np.uint64)
+        chosen = np.minimum(table[depth, first], table[depth, last - (1 << depth)])
+        return (chosen & np.uint64((1 << 32) - 1)).astype(np.int64)
+
+    def window_hashes(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """One hash of all lines in each window."""
         n = len(self.words)
-        if not n:
-            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
         powers = np.cumprod(np.r_[np.uint64(1), np.full(n, _STEP)])
-        inverse = np.cumprod(np.r_[np.uint64(1), np.full(n - 1, _BACK)])
+        inverse = np.cumprod(np.r_[np.uint64(1), np.full(n, _BACK)])
         total = np.r_[np.uint64(0), np.cumsum(self.hashes * powers[:n])]
-        end = self._reach(MIN_WORDS)
-        at = np.flatnonzero(end <= n)
-        value = (total[end[at]] - total[at]) * inverse[at]
-        return at, (value ^ (value >> np.uint64(31))) * _STEP
-
-
-def _narrow(hashes: np.ndarray) -> bytes:
-    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
-
-
-def _wide(packed: bytes) -> np.ndarray:
-    out = np.zeros((len(packed) // HASH_BYTES, 8), np.uint8)
-    out[:, :HASH_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, HASH_BYTES)
-    return out.view("<u8").ravel()
-
-
-def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in batches:
-        texts = [t or b"" for t in rows["text"]]
-        start, size = 0, 0
-        for i, text in enumerate(texts, 1):
-            size += len(text)
-            if size < CHUNK_BYTES and i < len(texts):
-                continue
-            lines = Lines(texts[start:i])
-            place, value = lines.windows()
-            ends = np.cumsum(lines.sizes)
-            cuts = np.searchsorted(place, ends)
-            firsts = ends - lines.sizes
-            yield pd.DataFrame({
-                "doc": rows["doc"].iloc[start:i].array, "mark": rows["mark"].iloc[start:i].array,
-                "lines": [_narrow(lines.hashes[a:b]) for a, b in zip(firsts, ends)],
-                "places": [(place[a:b] - f).astype(np.int32) for a, b, f in zip(np.r_[0, cuts[:-1]], cuts, firsts)],
-                "prints": [value[a:b].view(np.int64) for a, b in zip(np.r_[0, cuts[:-1]], cuts)]})
-            start, size = i, 0
-
-
-def _extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Runs of lines that equal the other text's, each shifted by ``shift`` lines."""
-    for rows in batches:
-        out = []
-        for doc, mark, shift, lines, other in zip(rows["doc"], rows["mark"], rows["shift"], rows["lines"], rows["other_lines"]):
-            a, b = _wide(lines), _wide(other)
-            low, high = max(0, shift), min(len(a), len(b) + shift)
-            same = np.r_[False, a[low:high] == b[low - shift:high - shift], False]
-            edges = np.flatnonzero(same[1:] != same[:-1]) + low
-            out.extend((doc, mark, s, e) for s, e in zip(edges[::2].tolist(), edges[1::2].tolist()))
-        yield pd.DataFrame(out, columns=["doc", "mark", "start", "end"])
-
-
-def _document(docs: DataFrame) -> tuple[Column, Column]:
-    """Place of a document in the order, null ids first, and a mark of its text for repeated ids."""
-    return (F.coalesce(docs["doc_id"].cast("long"), F.lit(-(1 << 63))),
-            F.xxhash64(docs["text"]).bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))
-
-
-def repeated_runs(docs: DataFrame) -> DataFrame:
-    """``(doc, mark, starts, ends)``: the runs of lines of each document that stand earlier, in a
-    document of lower id or further up in the same one."""
-    doc, mark = _document(docs)
-    texts = docs.select(doc.alias("doc"), mark.alias("mark"), docs["text"].cast("binary").alias("text"))
-    scanned = stored(map_frames(texts, _scan, "doc long, mark int, lines binary, places array<int>, prints array<long>"),
-                     "line-hashes")
-    found = scanned.select("doc", "mark", F.explode(F.arrays_zip("places", "prints")).alias("f")).select(
-        "doc", "mark", F.col("f.places").alias("place"), F.col("f.prints").alias("print"))
-    here = F.struct("doc", "mark", "place")
-    first = found.groupBy("print").agg(F.min(here).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = (found.join(first, "print").where(here != F.col("first"))
-             .select("doc", "mark", F.col("first.doc").alias("other_doc"), F.col("first.mark").alias("other_mark"),
-                     (F.col("place") - F.col("first.place")).alias("shift")).distinct())
-    # Both sides read the lines through the same selection, so that Spark shuffles them once.
-    own, others = (scanned.select(*(F.col(c).alias(f"{side}{c}") for c in ("doc", "mark", "lines"))) for side in ("own_", "other_"))
-    both = (pairs.join(own, (F.col("doc") == F.col("own_doc")) & (F.col("mark") == F.col("own_mark")))
-            .withColumnRenamed("own_lines", "lines").join(others, ["other_doc", "other_mark"]))
-    runs = map_frames(both.select("doc", "mark", "shift", "lines", "other_lines"), _extend,
-                      "doc long, mark int, start int, end int")
-    return runs.groupBy("doc", "mark").agg(F.collect_set(F.struct("start", "end")).alias("runs")).select(
-        "doc", "mark", F.col("runs.start").alias("starts"), F.col("runs.end").alias("ends"))
-
-
-def _without(text: bytes, starts: np.ndarray, ends: np.ndarray) -> bytes:
-    """The text less the runs of lines that hold enough words."""
-    at = line_starts(text)
-    total = np.r_[0, np.cumsum(line_words(text, at))]
-    gone = np.zeros(len(at) + 1, np.int64)
-    for start, end in zip(starts, ends):
-        if total[end] - total[start] >= MIN_WORDS:
-            gone[start] += 1
-            gone[end] -= 1
-    kept = np.cumsum(gone)[:-1] == 0
-    edges = np.r_[at, len(text)]
-    return b"".join(text[a:b] for a, b in zip(edges[:-1][kept].tolist(), edges[1:][kept].tolist()))
-
-
-@F.pandas_udf(BinaryType())
-def _shortened(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
-    return pd.Series([None if t is None else _without(t, s, e) for t, s, e in zip(texts, starts, ends)], dtype=object)
+        value = (total[last] - total[first]) * inverse[first]
+        return (value ^ (value >> np.uint64(31))) * _STEP
+
+
+WINDOWS = "bucket int, part int, prints binary, docs binary, starts binary, sizes binary, done binary"
+
+
+def _list_fingerprints(buckets: int) -> Callable:
+    def run(key: tuple, rows: pa.Table) -> pa.Table:
+        lines = Lines(Group(rows).texts)
+        return packed_keys(key[0].as_py(), lines.hashes[np.unique(lines.fingerprints(*lines.windows()))], buckets)
+
+    return run
+
+
+def _send_windows(buckets: int) -> Callable:
+    """Windows around repeated fingerprints.  Those that stood before in the group are done with."""
+
+    def run(key: tuple, rows: pa.Table, repeated: pa.Table) -> pa.Table:
+        group, told = Group(rows), np.sort(joined(repeated["keys"], "<u8"))
+        lines = Lines(group.texts)
+        first, last = lines.windows()
+        prints = lines.hashes[lines.fingerprints(first, last)]
+        if not len(told) or not len(prints):
+            return to_table([], WINDOWS)
+        again = told[np.minimum(np.searchsorted(told, prints), len(told) - 1)] == prints
+        first, last = first[again], last[again]
+        starts, ends, text = lines.starts[first], lines.ends[last - 1], lines.text[first]
+        value, doc = lines.window_hashes(first, last), group.docs[text]
+        within = starts - np.r_[0, group.ends][text]
+        order = np.lexsort((within, doc, value))
+        starts, sizes, value, doc, within = (x[order] for x in (starts, ends - starts, value, doc, within))
+        new = np.r_[True, value[1:] != value[:-1]] if len(value) else np.zeros(0, bool)
+        head = np.flatnonzero(new)[np.cumsum(new) - 1]
+        later = (doc != doc[head]) | (within != within[head])
+        done = np.stack([starts[later], sizes[later]]).tobytes()
+        starts, sizes, value, doc = (x[~later] for x in (starts, sizes, value, doc))
+        numbers, edges = bucket_edges(value, buckets)
+        return to_table([(b, key[0].as_py(), value[i:j].tobytes(), doc[i:j].tobytes(), starts[i:j].tobytes(),
+                          sizes[i:j].astype("<i4").tobytes(), b"" if i else done)
+                         for b, i, j in zip(numbers.tolist(), edges.tolist(), edges[1:].tolist())], WINDOWS)
+
+    return run
+
+
+def _judge_windows(rows: pa.Table) -> pa.Table:
+    """Windows of all groups that a document of smaller id holds."""
+    value, doc = joined(rows["prints"], "<u8"), joined(rows["docs"], "<i8")
+    order = np.lexsort((doc, value))
+    new = np.r_[True, value[order][1:] != value[order][:-1]]
+    later = np.zeros(len(doc), bool)
+    later[order] = doc[order] > doc[order][np.flatnonzero(new)[np.cumsum(new) - 1]]
+    out, end = [], 0
+    for part, size, starts, sizes, done in zip(rows["part"].to_pylist(), sizes_of(rows["prints"], 8), *(
+            rows[c].to_pylist() for c in ("starts", "sizes", "done"))):
+        start, end = end, end + size
+        gone, before = later[start:end], np.frombuffer(done, np.int64).reshape(2, -1)
+        out.append((part, np.r_[before[0], np.frombuffer(starts, "<i8")[gone]].tobytes(),
+                    np.r_[before[1], np.frombuffer(sizes, "<i4")[gone]].astype("<i4").tobytes()))
+    return to_table(out, REMOVED)
+
+
+def _shorten(rows: pa.Table, removed: pa.Table) -> pa.Table:
+    group = Group(rows)
+    gone, texts = gone_bytes(group, removed), rows["text"].to_pylist()
+    for row, text, end in zip(group.rows, group.texts, group.ends.tolist()):
+        here = gone[end - len(text):end]
+        if here.any():
+            texts[row] = group.text[end - len(text):end][~here].tobytes()
+    return rows.drop_columns(["part", "doc"]).set_column(0, "text", pa.array(texts, pa.binary()))
 
 
 def drop_repeated_runs(docs: DataFrame) -> DataFrame:
     """``docs``, all rows and columns, with passages removed from ``text`` that repeat earlier ones.
 
-    A run of lines of at least 30 words goes if it stands in a document of lower doc_id or further up
-    in the same one, so one copy of everything stays.  An exact copy of a document is left with an
-    empty text.  Null and short texts stay as they are.  Rows that repeat both id and text count as one
-    document and come out alike; null ids come first in the order.
+    A line goes if it lies in a run of lines of at least 30 words that also stands in a document of lower doc_id or
+    further up in the same one, so one copy of everything stays.  An exact copy of a document is left with an empty text.
+    Null and short texts stay as they are.  Rows that repeat both id and text count as one document and come out alike;
+    rows with equal ids and other texts are ordered by where in the text a passage stands; null ids come first in the
+    order.  An empty table gives an empty table.
     """
-    runs = repeated_runs(docs)
-    doc, mark = _document(docs)
-    runs = runs.select(*(F.col(c).alias(f"__{c}") for c in runs.columns))
-    joined = docs.join(runs, (doc == runs["__doc"]) & (mark == runs["__mark"]), "left")
-    touched = F.col("__starts").isNotNull()
-    shorter = _shortened(F.when(touched, docs["text"].cast("binary")), "__starts", "__ends").cast("string")
-    return joined.select(*(F.when(touched, shorter).otherwise(docs[c]).alias(c) if c == "text" else docs[c] for c in docs.columns))
+    # Numbered names, as the columns may be called anything.
+    others = [c for c in docs.columns if c != "text"]
+    table = docs.select(place_of_document(docs).alias("doc"), docs["text"].cast("binary").alias("text"),
+                        *(docs[c].alias(f"other_{i}") for i, c in enumerate(others)))
+    groups, parts = text_groups(table)
+    repeated = groups.applyInArrow(_list_fingerprints(parts), KEYS).groupBy("bucket").applyInArrow(find_repeated(0), REPEATED)
+    windows = groups.cogroup(repeated.groupBy("part")).applyInArrow(_send_windows(parts), WINDOWS)
+    removed = windows.groupBy("bucket").applyInArrow(_judge_windows, REMOVED)
+    left = groups.cogroup(removed.groupBy("part")).applyInArrow(_shorten, table.drop("doc").schema)
+    names = {c: F.col(f"other_{i}") for i, c in enumerate(others)} | {"text": F.col("text").cast("string")}
+    return left.select(*(names[c].alias(c) for c in docs.columns))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-from assayline.llm import embedding_dedup, line_dedup, simhash
+from assayline.llm import embedding_dedup, line_dedup, packets, simhash
 from assayline.llm.graph import connected_components
 from tests.llm.corpora import ODD, SCHEMA, documents, prose
 
@@ -118,3 +118,38 @@ def test_lines_do_not_depend_on_the_texts_around():
     assert together.sizes.tolist() == [len(a.hashes) for a in alone] == [0, 3, 1, 0, 1, 2, 3, 0]
     assert together.hashes.tolist() == [h for a in alone for h in a.hashes.tolist()]
     assert together.words.tolist() == [n for a in alone for n in a.words.tolist()]
+
+
+def without_repeated_runs(rows):
+    """Texts less every line inside a run of 30 words that stands earlier, by comparing all runs."""
+    cut = []
+    for doc, text in rows:
+        data = text.encode()
+        starts = line_dedup.line_starts(data).tolist() + [len(data)]
+        cut.append([data[a:b] for a, b in zip(starts, starts[1:])])
+    first, runs = {}, []
+    for n, ((doc, _), lines) in enumerate(zip(rows, cut)):
+        offsets = np.cumsum([0, *map(len, lines)]).tolist()
+        for i in range(len(lines)):
+            words = 0
+            for j in range(i, len(lines)):
+                words += len(lines[j].split())
+                if words >= line_dedup.MIN_WORDS:
+                    run = tuple(line.strip() for line in lines[i:j + 1])
+                    first[run] = min((doc, offsets[i]), first.get(run, (doc, offsets[i])))
+                    runs.append((n, i, j, run, (doc, offsets[i])))
+                    if words >= 3 * line_dedup.MIN_WORDS:
+                        break
+    gone = {(n, k) for n, i, j, run, here in runs if first[run] < here for k in range(i, j + 1)}
+    return sorted((doc, b"".join(x for k, x in enumerate(lines) if (n, k) not in gone).decode())
+                  for n, ((doc, _), lines) in enumerate(zip(rows, cut)))
+
+
+def test_removed_lines_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(packets, "GROUP_BYTES", 3_000)
+    draw = np.random.default_rng(11)
+    pool = [" ".join(prose(i, 12, int(size)).split()) for i, size in enumerate(draw.integers(2, 12, 12))]
+    texts = [" ".join(pool[k] for k in draw.integers(0, 12, draw.integers(1, 9))) for _ in range(40)]
+    rows = [(int(i), t) for i, t in zip(draw.permutation(40), texts)] + [(7, texts[0]), (7, texts[3])]
+    got = line_dedup.drop_repeated_runs(documents(spark, rows)).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == without_repeated_runs(rows)
