@@ -50,11 +50,15 @@ class KernelModel:
 
 
 def isotonic(scores: np.ndarray, labels: np.ndarray, prior: float = CALIBRATION_PRIOR) -> tuple[np.ndarray, np.ndarray]:
-    """Pool adjacent violators: mean score and smoothed label rate of each rising block."""
-    order = np.argsort(scores, kind="stable")
+    """Pool adjacent violators: mean score and smoothed label rate of each rising block.
+
+    Rows with equal scores are one step from the start, as no order among them means anything.
+    """
+    # Rounded, as equal rows of a matrix may give products that differ in their last bits.
+    steps, step = np.unique(np.round(scores, 9), return_inverse=True)
     blocks: list[list[float]] = []      # weight, sum of labels, sum of scores
-    for s, y in zip(scores[order], labels[order]):
-        blocks.append([1.0, float(y), float(s)])
+    for s, n, y in zip(steps, np.bincount(step), np.bincount(step, labels)):
+        blocks.append([float(n), float(y), float(s * n)])
         while len(blocks) > 1 and blocks[-2][1] * blocks[-1][0] >= blocks[-1][1] * blocks[-2][0]:
             top = blocks.pop()
             blocks[-1] = [a + b for a, b in zip(blocks[-1], top)]
