@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayline.llm.batches import map_frames
+from assayline.llm.storage import stored
 
 LONG = 12                   # characters from which a string with a digit is a candidate under any name
-_run = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=.-]*[0-9])[A-Za-z0-9+/_-][A-Za-z0-9+/_=.-]{11,}")
+_run = re.compile(r"[A-Za-z0-9+/_=.-]{%d,}" % LONG)
+_digit = re.compile("[0-9]")
 _piece = re.compile(r"[^=]+(?:=+$)?")
 NEAR = 48                   # characters looked at on either side
 DICTIONARY_SHARE = 1e-5     # of all tokens that a word needs to enter the dictionary: 100,000 words at most
@@ -78,8 +80,11 @@ def candidates(text: str) -> list[tuple[int, int]]:
     solid = [(start, end) for start, end in spans if not re.search(r"\s", text[start:end])]
     at = 0
     for run in _run.finditer(text):
-        pieces = [p.span() for p in _piece.finditer(text, run.start(), run.end())]
-        long = [(a, b) for a, b in pieces if b - a >= LONG and re.search("[0-9]", text[a:b])]
+        begin = run.end() - len(run.group().lstrip("=."))
+        if run.end() - begin < LONG or not _digit.search(text, begin, run.end()):
+            continue
+        pieces = [p.span() for p in _piece.finditer(text, begin, run.end())]
+        long = [(a, b) for a, b in pieces if b - a >= LONG and _digit.search(text, a, b)]
         for start, end in long or [(pieces[1][0], run.end())]:
             while at < len(solid) and solid[at][1] <= start:
                 at += 1
@@ -88,6 +93,11 @@ def candidates(text: str) -> list[tuple[int, int]]:
     return sorted(set(spans))
 
 
+def masked(value: str) -> str:
+    """The first four characters at most, no more than a quarter, and nothing of short values."""
+    return value[:min(4, len(value) // 4) if len(value) >= LONG else 0] + "…"
+
+
 def dictionary_coverage(value: str, words: frozenset[str], longest: int) -> float:
     """Share of the characters covered by dictionary words, the longest first from the left."""
     covered = 0
@@ -130,7 +140,9 @@ def learn_findings(findings: DataFrame, dictionary: frozenset[str], seed: int =
 
     texts = (F.coalesce(c, F.lit("")).alias(c) for c in ("value", "before", "after", "path"))
     described = findings.where("is_secret IS NOT NULL").select(F.col("is_secret").cast("double").alias("label"), *texts)
-    training = described.mapInPandas(describe, "label double, x array<double>").select("label", array_to_vector("x").alias("x"))
+    # Stored, as each level of the trees reads them again.
+    training = stored(described.mapInPandas(describe, "label double, x array<double>"), "findings").select(
+        "label", array_to_vector("x").alias("x"))
     if training.isEmpty():
         return None
     return RandomForestClassifier(featuresCol="x", labelCol="label", numTrees=TREES, maxDepth=DEPTH, seed=seed).fit(training)
@@ -140,8 +152,9 @@ def scan_secrets(docs: DataFrame, forest: RandomForestClassificationModel | None
     """Every candidate in the whole texts of ``docs`` (``doc_id``, ``text``, ``path``) with its verdict.
 
     One row per candidate: ``doc_id, start`` and ``length`` in characters, ``masked`` (its first four
-    characters), ``probability`` and ``is_secret``.  Null texts hold none, a null path counts as empty
-    and repeated rows report their findings each.  Without a forest every candidate counts as a secret.
+    characters, fewer or none of short values), ``probability`` and ``is_secret``.  Null texts hold none, a null path counts as empty
+    and repeated rows report their findings each.  Without a forest every candidate counts as a secret.  An empty
+    table has no findings; the scan takes time in proportion to a text's length.
     """
     longest = max(map(len, dictionary), default=0)
 
@@ -151,7 +164,7 @@ def scan_secrets(docs: DataFrame, forest: RandomForestClassificationModel | None
             for doc_id, text, path in zip(rows["doc_id"], rows["text"], rows["path"]):
                 for start, end in candidates(text or ""):
                     value = text[start:end]
-                    found.append((doc_id, start, end - start, value[:4] + "…", features(
+                    found.append((doc_id, start, end - start, masked(value), features(
                         value, text[max(0, start - NEAR):start], text[end:end + NEAR], path or "", dictionary, longest)))
             yield pd.DataFrame(found, columns=["doc_id", "start", "length", "masked", "x"])
 
