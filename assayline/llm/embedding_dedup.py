@@ -1,6 +1,6 @@
 """Near-duplicate embeddings found through spherical-cap filters.
 
-A filter is a direction; a vector passes it if it lies in the cap around it.  The directions form a
+A filter is a direction; a vector passes those inside the spherical cap around itself.  The directions form a
 random product code: every pair of a unit vector for the first half of the components and one for the
 second half.  So a vector's list of passed filters comes from two short lists of inner products
 instead of one product per direction.  Vectors that pass a common filter are compared exactly.
@@ -8,7 +8,7 @@ instead of one product per direction.  Vectors that pass a common filter are com
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,43 +22,80 @@ from assayline.llm.storage import stored
 from assayline.sources.tables import scan_table
 
 MIN_COSINE = 0.93
-CODE_SIZE = 256             # unit vectors for each half: 65,536 filters
-CAP = 3.3                   # least inner product with a passed filter, times the root of the dimension
-LEAST_FILTERS = 12          # vectors that pass fewer take the nearest ones
+MISSED = 0.01               # share of pairs exactly at the limit that pass no common filter
+MOST_PASSED = 48            # filters that a vector passes; codes stop growing there
+MOST_CODES = 4_096          # unit vectors for each half
+TRIALS = 400                # random pairs by which the size of the caps is measured
 SLICE_ROWS = 1_000
 PAIRS = 1 << 15             # pairs looked at together
 
 
-@lru_cache(maxsize=8)
-def half_codes(size: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Random unit vectors for the two halves of vectors with ``size`` components."""
-    random = np.random.default_rng([seed, size])
-    codes = [random.normal(size=(CODE_SIZE, width)) for width in (size // 2, size - size // 2)]
-    return tuple(c / np.maximum(np.linalg.norm(c, axis=1, keepdims=True), 1e-30) for c in codes)
+def code_size(vectors: int) -> int:
+    """Unit vectors for each half, so that the number of filters, their square, keeps pace with the number of vectors."""
+    size = 4
+    while size < MOST_CODES and 2 * size * size <= vectors:
+        size *= 2
+    return size
 
 
-def passed_filters(unit: np.ndarray) -> np.ndarray:
+def nearest_filters(first: np.ndarray, second: np.ndarray, count: int) -> np.ndarray:
+    """Numbers of the filters with the largest sums of one product from each half, the largest first."""
+    i, j = np.argsort(-first, kind="stable")[:count], np.argsort(-second, kind="stable")[:count]
+    total = (first[i, None] + second[j]).ravel()
+    best = np.argsort(-total, kind="stable")[:count]
+    return i[best // len(j)] * len(second) + j[best % len(j)]
+
+
+@lru_cache(maxsize=16)
+def product_code(width: int, most: int, min_cosine: float) -> tuple[np.ndarray, np.ndarray, int]:
+    """Random unit vectors for the two halves of vectors with ``width`` components, and how many filters a vector passes.
+
+    The cap around a vector holds its nearest directions: as few as random pairs at ``min_cosine`` need to share one,
+    whatever the width.  Narrow vectors need more, so their codes stay smaller.
+    """
+    random = np.random.default_rng(width)
+
+    def unit(rows: int, size: int) -> np.ndarray:
+        drawn = random.normal(size=(rows, size))
+        return drawn / np.maximum(np.linalg.norm(drawn, axis=1, keepdims=True), 1e-30)
+
+    half = width // 2
+    codes = unit(most, half), unit(most, width - half)
+    u, aside = unit(TRIALS, width), random.normal(size=(TRIALS, width))
+    aside -= (aside * u).sum(axis=1, keepdims=True) * u
+    v = min_cosine * u + np.sqrt(1 - min_cosine ** 2) * aside / np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-30)
+    products = [x @ code.T for x in (u, v) for x, code in ((x[:, :half], codes[0]), (x[:, half:], codes[1]))]
+    chosen, size = None, 4
+    while size <= most:
+        needed = []
+        for a, b, c, d in zip(*(p[:, :size] for p in products)):
+            _, here, there = np.intersect1d(nearest_filters(a, b, MOST_PASSED), nearest_filters(c, d, MOST_PASSED), return_indices=True)
+            needed.append(np.maximum(here, there).min(initial=MOST_PASSED) + 1)
+        count = int(np.quantile(needed, 1 - MISSED, method="higher"))
+        if chosen and count > MOST_PASSED:
+            break
+        chosen, size = (codes[0][:size], codes[1][:size], count), size * 2
+    return chosen
+
+
+def passed_filters(unit: np.ndarray, most: int, min_cosine: float = MIN_COSINE) -> np.ndarray:
     """Sorted numbers of the filters that a unit vector passes."""
-    first, second = half_codes(len(unit))
-    a, b = first @ unit[:len(unit) // 2], second @ unit[len(unit) // 2:]
-    order = np.argsort(-b, kind="stable")
-    need = CAP / np.sqrt(len(unit)) * np.sqrt(2) - a
-    counts = np.searchsorted(-b[order], -need, side="right")
-    if counts.sum() < LEAST_FILTERS:
-        return np.sort(np.argpartition(-(a[:, None] + b).ravel(), LEAST_FILTERS)[:LEAST_FILTERS]).astype(np.int32)
-    rows = np.repeat(np.arange(CODE_SIZE), counts)
-    place = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
-    return np.sort(rows * CODE_SIZE + order[place]).astype(np.int32)
-
-
-def _place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in batches:
-        unit = [np.asarray(v, np.float64) for v in rows["embedding"]]
-        unit = [v / np.abs(v).max() for v in unit]
-        unit = [v / np.linalg.norm(v) for v in unit]
-        passed = [passed_filters(v) for v in unit]
-        yield pd.DataFrame({"node": rows["node"], "label": rows["label"], "size": [len(v) for v in unit],
-                            "copies": rows["copies"], "embedding": [v.tobytes() for v in unit], "filters": passed})
+    first, second, count = product_code(len(unit), most, min_cosine)
+    half = len(unit) // 2
+    return np.sort(nearest_filters(first @ unit[:half], second @ unit[half:], count)).astype(np.int32)
+
+
+def _place(most: int, min_cosine: float) -> Callable:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            unit = [np.asarray(v, np.float64) for v in rows["embedding"]]
+            unit = [v / np.abs(v).max() for v in unit]
+            unit = [v / np.linalg.norm(v) for v in unit]
+            passed = [passed_filters(v, most, min_cosine) for v in unit]
+            yield pd.DataFrame({"node": rows["node"], "label": rows["label"], "size": [len(v) for v in unit],
+                                "copies": rows["copies"], "embedding": [v.tobytes() for v in unit], "filters": passed})
+
+    return run
 
 
 def _first_shared(a: np.ndarray, b: np.ndarray, here: int) -> np.ndarray:
@@ -114,7 +151,7 @@ def embedding_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> Data
     group) and ``kept`` (whether it is this one).  Vectors of different length never link.  Vectors
     that are null, empty, zero or hold null or non-finite components, and those without a label, link
     with nothing.  Equal vectors link with each other and are compared with others once for all.  The
-    filters miss a link now and then, rarely any well above the limit; none is ever wrong.
+    filters miss about one in a hundred links right at the limit and fewer above it; none is ever wrong.
     """
     usable = (F.col("label").isNotNull() & F.coalesce(F.size("embedding") > 0, F.lit(False))
               & F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
@@ -124,7 +161,7 @@ def embedding_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> Data
         F.first("label").alias("label"), F.first("embedding").alias("embedding"), F.count("*").alias("copies"),
         F.min("vec_id").alias("first_id")), "distinct-vectors")
     placed = (distinct.select("node", "label", "embedding", "copies").mapInPandas(
-        _place, "node long, label long, size int, copies long, embedding binary, filters array<int>")
+        _place(code_size(distinct.count()), min_cosine), "node long, label long, size int, copies long, embedding binary, filters array<int>")
         .withColumn("filter", F.explode("filters")))
     keys = ["label", "size", "filter", "tile_a", "tile_b"]
     tiles = tile_groups(placed, keys[:3], F.xxhash64("node"), SLICE_ROWS)
