@@ -1,6 +1,8 @@
 """Toxicity by a chain of linear classifiers.
 
-Categories are predicted one after the other.  Each model sees how often selected words occur and how
+Labels only say whether a text is toxic, so kinds of toxicity are found first: the words that mark labelled toxic texts
+fall into groups that occur together, and a text is of a kind if it holds such a word.  The kinds and the verdict are the
+chain's categories.  They are predicted one after the other.  Each model sees how often selected words occur and how
 likely the earlier categories are; in training those likelihoods come from models that have not seen
 the row, so later models learn how far to trust them.
 """
@@ -13,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayline.llm.batches import bound_batches
@@ -29,12 +31,8 @@ FOLDS = 5
 PENALTY = 1.0
 THRESHOLD = 0.5
 
-# Words that sort a document labelled toxic into a category; what counts as toxic is learned.
-CATEGORY_WORDS = {
-    "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "loser", "moron", "stupid"),
-    "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "vermin", "worthless"),
-}
-CATEGORIES = (*CATEGORY_WORDS, "toxic")
+KINDS = 2                   # of toxicity
+CATEGORIES = (*(f"kind_{i + 1}" for i in range(KINDS)), "toxic")
 
 _words = re.compile(r"[^\W\d_]+").findall
 
@@ -61,8 +59,8 @@ def fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = PENALTY, steps: in
 @dataclass(frozen=True)
 class ToxicityChain:
     words: dict[str, int]
-    categories: tuple[str, ...]
-    models: list[np.ndarray]
+    kinds: list[list[str]]      # the words that mark each kind
+    models: list[np.ndarray]    # one for each of CATEGORIES
 
     def counts(self, texts) -> np.ndarray:
         """Occurrences of each selected word in whole texts, up to a cap."""
@@ -81,46 +79,62 @@ class ToxicityChain:
         return x[:, len(self.words):]
 
 
-def _telling_words(labelled: DataFrame, categories: tuple[str, ...]) -> list[str]:
-    """Words whose presence says most about any category, by a z-score of the two rates."""
-    totals = labelled.agg(F.count("*").alias("n"), *(F.sum(c).alias(c) for c in categories)).first()
-    present = labelled.select(*categories, F.explode(F.array_distinct(
+def _telling_words(labelled: DataFrame) -> list[str]:
+    """Words whose presence says most about toxicity, by a z-score of the two rates."""
+    totals = labelled.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
+    present = labelled.select("toxic", F.explode(F.array_distinct(
         F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1))).alias("word"))
-    seen = present.groupBy("word").agg(F.count("*").alias("n"), *(F.sum(c).alias(c) for c in categories)).where(
-        F.col("n") >= MIN_DOCUMENTS)
-
-    def weight(category: str) -> Column:
-        base = (totals[category] or 0) / max(1, totals["n"])
-        return F.abs(F.col(category) - F.col("n") * base) / F.sqrt(F.col("n") * max(base * (1 - base), 1e-9))
-
-    best = F.greatest(*map(weight, categories)) if len(categories) > 1 else weight(categories[0])
-    return [r["word"] for r in seen.where(best >= LEAST_Z).orderBy(best.desc(), "word").limit(WORDS).collect()]
+    seen = present.groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).where(F.col("n") >= MIN_DOCUMENTS)
+    base = (totals["toxic"] or 0) / max(1, totals["n"])
+    weight = F.abs(F.col("toxic") - F.col("n") * base) / F.sqrt(F.col("n") * max(base * (1 - base), 1e-9))
+    return [r["word"] for r in seen.where(weight >= LEAST_Z).orderBy(weight.desc(), "word").limit(WORDS).collect()]
+
+
+def group_marking_words(present: np.ndarray, toxic: np.ndarray, kinds: int = KINDS) -> list[list[int]]:
+    """Columns of ``present`` (texts by words) that mark toxic texts, in groups of words that occur together.
+
+    Each group begins with the word that most toxic texts hold among those that no earlier group's first word is in; other words join the one
+    that they share most of their texts with.  Without enough marking words later groups are empty.
+    """
+    held = present[toxic]
+    marking = np.flatnonzero(2 * held.sum(axis=0) > present.sum(axis=0))
+    groups, left = [], np.ones(len(held), bool)
+    for _ in range(kinds):
+        counts = held[left][:, marking].sum(axis=0)
+        if not counts.any():
+            break
+        groups.append([int(marking[counts.argmax()])])
+        left &= ~held[:, groups[-1][0]]
+    firsts = [g[0] for g in groups]
+    for word in marking:
+        if word not in firsts:
+            together = [(held[:, word] & held[:, first]).sum() / np.sqrt(held[:, first].sum()) for first in firsts]
+            groups[int(np.argmax(together))].append(int(word))
+    return groups + [[] for _ in range(kinds - len(groups))]
 
 
-def fit_toxicity_chain(labelled: DataFrame, categories: tuple[str, ...]) -> ToxicityChain:
-    """Fit the chain on rows of ``doc_id``, ``text`` and a 0/1 column for each category, in the order
-    of ``categories``; the table is collected, so its caller bounds it.
+def fit_toxicity_chain(labelled: DataFrame) -> ToxicityChain:
+    """Fit the chain on rows of ``doc_id``, ``text`` and ``toxic`` (0 or 1); the table is collected, so its caller bounds it.
 
     A category without both labels gets its overall rate, and no rows at all a chain that says 0."""
-    words = _telling_words(labelled, categories)
-    chain = ToxicityChain({w: i for i, w in enumerate(words)}, categories, [])
-    schema = ", ".join(["fold long", *(f"{c} double" for c in categories), "x binary"])
+    words = _telling_words(labelled)
+    chain = ToxicityChain({w: i for i, w in enumerate(words)}, [], [])
 
     def count(batches):
         for rows in batches:
             x = chain.counts(rows["text"].tolist()).astype(np.uint8)
-            yield pd.DataFrame({"fold": rows["fold"], **{c: rows[c].astype(float) for c in categories},
-                                "x": [r.tobytes() for r in x]})
+            yield pd.DataFrame({"fold": rows["fold"], "toxic": rows["toxic"] == 1, "x": [r.tobytes() for r in x]})
 
-    folded = labelled.select(F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).alias("fold"), *categories, "text")
-    rows = folded.mapInPandas(count, schema).toPandas()
+    folded = labelled.select(F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).alias("fold"), "toxic", "text")
+    rows = folded.mapInPandas(count, "fold long, toxic boolean, x binary").toPandas()
     if not len(rows):
-        return ToxicityChain(chain.words, categories, [np.r_[np.zeros(len(words) + i), -30.0] for i in range(len(categories))])
+        return ToxicityChain({}, [[]] * KINDS, [np.r_[np.zeros(i), -30.0] for i in range(len(CATEGORIES))])
     x = np.frombuffer(b"".join(rows["x"]), np.uint8).reshape(len(rows), -1).astype(float)
-    fold = rows["fold"].to_numpy()
-    for category in categories:
-        y = rows[category].to_numpy()
-        unseen = np.zeros(len(y))
+    fold, toxic = rows["fold"].to_numpy(), rows["toxic"].to_numpy(bool)
+    groups = group_marking_words(x > 0, toxic)
+    chain.kinds.extend([words[i] for i in group] for group in groups)
+    for y in [*(toxic & (x[:, group] > 0).any(axis=1) for group in groups), toxic]:
+        y, unseen = y.astype(float), np.zeros(len(y))
         for k in np.unique(fold):
             held = fold == k
             w = fit_linear(x[~held], y[~held])
@@ -131,7 +145,9 @@ def fit_toxicity_chain(labelled: DataFrame, categories: tuple[str, ...]) -> Toxi
 
 
 def with_toxicity(docs: DataFrame, chain: ToxicityChain, column: str = "toxicity") -> DataFrame:
-    """``docs`` with an array column of the probability of each category; null texts count as empty."""
+    """``docs`` with an array column of the probability of each category; null texts count as empty.
+
+    A column of that name is replaced.  Repeated rows are scored each; an empty table stays empty."""
 
     @F.pandas_udf("array<double>")
     def predict(texts: pd.Series) -> pd.Series:
@@ -141,22 +157,15 @@ def with_toxicity(docs: DataFrame, chain: ToxicityChain, column: str = "toxicity
     return docs.withColumn(column, predict(docs["text"]))
 
 
-def labelled_categories(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
-    """About ``training_rows`` labelled documents at most, picked by a hash of their id, with a 0/1
-    column for each category: documents labelled toxic sorted by the words that they use."""
+def learn_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> ToxicityChain:
+    """The chain of all categories, ``toxic`` last, learned from about ``training_rows`` labelled documents at most.
+
+    They are picked by a hash of their id.  Labels other than 0 and 1 are none."""
     usable = labels.where("toxic IN (0, 1)").select("doc_id", "toxic")
     share = min(1.0, training_rows / max(1, usable.count()))
     picked = usable.where(F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(1_000_000)) < int(1_000_000 * share))
-    text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", "text").join(picked, "doc_id").select(
-        "doc_id", text.alias("text"), "toxic",
-        *(((F.col("toxic") == 1) & F.lower(text).rlike(rf"\b({'|'.join(words)})\b")).cast("int").alias(name)
-          for name, words in CATEGORY_WORDS.items()))
-
-
-def learn_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> ToxicityChain:
-    """The chain of all categories, learned from the labelled documents; ``toxic`` comes last."""
-    return fit_toxicity_chain(stored(labelled_categories(docs, labels, training_rows), "toxicity-training"), CATEGORIES)
+    labelled = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(picked, "doc_id")
+    return fit_toxicity_chain(stored(labelled, "toxicity-training"))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

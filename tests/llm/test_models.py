@@ -63,15 +63,21 @@ def test_isotonic_rises():
 
 def test_toxic_texts_are_found(spark):
     """The abuse is made up for the test."""
-    bad = [*toxicity.CATEGORY_WORDS["insult"][:4], *toxicity.CATEGORY_WORDS["contempt"][:4]]
-    texts = [prose(i, 40) + (f" you {bad[i % 8]}, {bad[i // 4 % 8]} {bad[i // 8 % 8].upper()}" if i % 4 == 0 else "") for i in range(800)]
+    bad = [["zorg", "blarg", "fnord", "gleeb"], ["quux", "snark", "vrrm", "wibble"]]
+    abuse = [" {}, {} {}".format(*(bad[i // 4 % 2][k % 4] for k in (i // 8, i // 32, i // 8 + 1))) for i in range(800)]
+    texts = [prose(i, 40) + (abuse[i].upper() if i % 8 else abuse[i]) * (i % 4 == 0) for i in range(800)]
     docs = documents(spark, texts)
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(500)], "doc_id long, toxic int")
     chain = toxicity.learn_toxicity(docs, labels)
+    assert sorted(map(sorted, chain.kinds)) == sorted(map(sorted, bad))
     got = toxicity.with_toxicity(docs, chain).where("doc_id >= 500").collect()
     assert np.mean([(r.toxicity[-1] >= 0.5) == (r.doc_id % 4 == 0) for r in got]) > 0.97
     assert toxicity.with_toxicity(documents(spark, ODD), chain).where("element_at(toxicity, -1) >= 0.5").count() == 0
     assert toxicity.with_toxicity(docs.limit(5), toxicity.learn_toxicity(docs, labels.limit(0))).where("toxicity[2] > 0.1").count() == 0
+    # What an earlier category says changes the later ones.
+    before = chain.predict([texts[4], texts[5]])
+    chain.models[0][-1] += 20
+    assert (np.abs(chain.predict([texts[4], texts[5]]) - before)[:, 1:] > 1e-6).all()
 
 
 def test_language_model_counts_and_beats_word_frequencies(spark):
