@@ -17,9 +17,9 @@ from assayline.operators.anomalies import detect_anomalies
 from assayline.operators.cleaning import clean_readings
 from assayline.operators.rollups import hourly_metrics
 from assayline.schemas import RAW_TELEMETRY
-from assayline.streaming import anomalies, hourly, ingest, merge, sources
+from assayline.streaming import anomalies, hourly, ingest, merge, silence, sources
 from assayline.streaming.batches import read_batches, write_batch
-from tests.frames import assert_same_multiset, spark_rows
+from tests.frames import assert_same_multiset, duck, duck_rows, spark_rows
 
 T0 = dt.datetime(2026, 5, 4, 0, 0, 0)
 
@@ -176,3 +176,35 @@ def test_file_stream_fails_on_a_value_that_is_not_text(spark, wrong):
     with pytest.raises(StreamingQueryException):
         load()
     assert [(r.machine_id, r.status, r.temperature_c) for r in spark.read.parquet(f"{folder}/raw").collect()] == [("M-1", None, 5.0)]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_silence_alarms_do_not_depend_on_batches(spark, data_dir, scale, tmp_path):
+    root = f"{data_dir}/{scale}"
+    want = duck_rows(duck(root), silence.SILENCE_ALARMS_SQL)
+    raw = spark.read.parquet(f"{root}/raw_telemetry.parquet").orderBy("_ingested_at").persist()
+    rows = raw.collect()
+    # The cuts fall between rows that arrived together, too.
+    for cuts in ([0, len(rows)], [0, 7, len(rows) // 3, len(rows) // 3 + 1, len(rows) // 2, len(rows)]):
+        state, table = spark.createDataFrame([], silence.STATE), str(tmp_path / f"alarms-{len(cuts)}")
+        for n, (i, j) in enumerate(zip(cuts, cuts[1:])):
+            batch = clean_readings(spark.createDataFrame(rows[i:j], RAW_TELEMETRY))
+            after, alarms = silence.advance(state, batch)
+            write_batch(alarms, table, n)
+            state = spark.createDataFrame(after.collect(), silence.STATE)
+        assert_same_multiset(spark_rows(silence.read_alarms(spark, table)), want, f"{len(cuts) - 1} batches")
+
+
+def test_alarm_is_raised_by_others_and_cleared_after_a_restart(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    waves = [[_raw(0), _raw(0, "M-2"), _raw(20, "M-2", arrived_min=20)],
+             [_raw(2, arrived_min=30), _raw(31, "M-2", arrived_min=31), _raw(39, arrived_min=40)]]
+    seen = []
+    for w, rows in enumerate(waves):
+        _land(spark, rows, str(tmp_path), w)
+        silence.start_silence_alarm(sources.raw_readings(spark, str(tmp_path / "landing")), str(tmp_path / "state"),
+                                    str(tmp_path / "alarms"), str(tmp_path / "checkpoint")).awaitTermination()
+        alarms = silence.read_alarms(spark, str(tmp_path / "alarms")).collect()
+        seen.append(sorted((r.machine_id, *((t and (t - T0).total_seconds() / 60) for t in r[1:])) for r in alarms))
+    m2 = ("M-2", 15.0, 0.0, 20.0)
+    assert seen == [[("M-1", 15.0, 0.0, None), m2], [("M-1", 15.0, 0.0, 40.0), m2]]     # the old reading at 30 clears nothing
