@@ -25,6 +25,8 @@ COPY_TIEBREAK = [
     "power_draw_kw", "throughput_samples_hr",
 ]
 
+SEQUENCE_HOURS = 24         # after a fault episode in which another one counts as following it
+
 
 def deduplicate_readings(readings: DataFrame) -> DataFrame:
     """One row per (machine_id, reading_timestamp): the earliest-arrived copy.
@@ -122,6 +124,34 @@ def mean_time_between_failures(episodes: DataFrame) -> DataFrame:
     )
 
 
+def fault_sequences(episodes: DataFrame, window_hours: int = SEQUENCE_HOURS) -> DataFrame:
+    """Per ordered pair of fault codes, how often the second follows the first within ``window_hours``, and its lift.
+
+    An episode is followed by a code if the machine has an episode of that code that starts after its end and
+    within the window.  Starts are grouped into spans as long as the window: the last start in the span of the
+    episode's end and the first one in the next span decide, so episodes are never paired with each other.
+    """
+    span = window_hours * 3_600_000_000
+    coded = episodes.where(F.col("error_code").isNotNull()).select(
+        "machine_id", "error_code", F.unix_micros("episode_start").alias("_start"), F.unix_micros("episode_end").alias("_end"))
+    number = F.floor(F.col("_start") / F.lit(span)).cast("long")
+    in_span = F.struct(number.alias("span"), F.col("_start").alias("last"), F.lit(None).cast("long").alias("first"))
+    in_next = F.struct((number - 1).alias("span"), F.lit(None).cast("long").alias("last"), F.col("_start").alias("first"))
+    starts = coded.select("machine_id", F.col("error_code").alias("next_code"), F.inline(F.array(in_span, in_next))).groupBy(
+        "machine_id", "next_code", "span").agg(F.max("last").alias("last"), F.min("first").alias("first"))
+    ended = coded.select("machine_id", F.col("error_code").alias("first_code"), "_end",
+                         F.floor(F.col("_end") / F.lit(span)).cast("long").alias("span"))
+    follows = (F.col("last") > F.col("_end")) | (F.col("first") <= F.col("_end") + span)
+    pairs = ended.join(starts, ["machine_id", "span"]).where(follows).groupBy("first_code", "next_code").agg(
+        F.count(F.lit(1)).alias("followed"))
+    totals = coded.groupBy(F.col("error_code").alias("first_code")).agg(F.count(F.lit(1)).alias("_episodes"))
+    follow_rate = F.col("followed") / F.col("_episodes")
+    usual_rate = F.sum("followed").over(Window.partitionBy("next_code")) / totals.select(F.sum("_episodes")).scalar()
+    return pairs.join(totals, "first_code").select(
+        "first_code", "next_code", "followed", follow_rate.alias("follow_rate"), usual_rate.alias("usual_rate"),
+    ).withColumn("lift", F.col("follow_rate") / F.col("usual_rate"))
+
+
 def machine_site_history(unique_readings: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """Runs of consecutive readings reporting the same trimmed site, as validity intervals
     (``sizes`` as in ``silent_gaps``)."""
@@ -197,6 +227,23 @@ SELECT machine_id, count(*) AS episodes, min(episode_start) AS first_failure,
                                    / 3600000000.0 / (count(*) - 1) END AS mtbf_hours
 FROM error_episodes GROUP BY machine_id""")
 
+FAULT_SEQUENCES_SQL = with_layers(
+    *EPISODE_LAYERS,
+    ("coded", "SELECT * FROM error_episodes WHERE error_code IS NOT NULL"),
+    ("codes", "SELECT DISTINCT error_code AS next_code FROM coded"),
+    ("followed", f"""
+SELECT e.error_code AS first_code, c.next_code, count(*) AS followed
+FROM coded e CROSS JOIN codes c
+WHERE EXISTS (SELECT 1 FROM coded f WHERE f.machine_id = e.machine_id AND f.error_code = c.next_code
+              AND f.episode_start > e.episode_end AND f.episode_start <= e.episode_end + INTERVAL {SEQUENCE_HOURS} HOUR)
+GROUP BY ALL"""),
+    select="""
+SELECT *, follow_rate / usual_rate AS lift
+FROM (SELECT first_code, next_code, followed,
+             followed / (SELECT count(*) FROM coded WHERE error_code = first_code) AS follow_rate,
+             (SELECT sum(g.followed) FROM followed g WHERE g.next_code = f.next_code) / (SELECT count(*) FROM coded) AS usual_rate
+      FROM followed f)""")
+
 MACHINE_SITE_HISTORY_SQL = with_layers(*UNIQUE_LAYERS, select="""
 SELECT machine_id, site_key, valid_from,
        lead(valid_from) OVER (PARTITION BY machine_id ORDER BY valid_from) AS valid_to, readings

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assayline.functions.grading import grade_severity
+from assayline.functions.grading import grade_severity, is_status
 from assayline.functions.sqltext import with_layers
 from assayline.functions.times import hour_start, minus_hours, utc_date
 from assayline.operators.cleaning import CLEAN_READINGS_LAYER
@@ -20,6 +22,18 @@ CHANGES = {
     "avg_throughput": "throughput_change", "running_pct": "running_pct_change",
 }
 
+# Measure and the name of the effect that a service had on it.
+EFFECTS = {"temperature_c": "temp_effect", "vibration_mm_s": "vibration_effect", "power_draw_kw": "power_effect"}
+
+
+@dataclass(frozen=True)
+class ServicePeriods:
+    """Two stretches of readings; machines serviced between the end of one and the start of the other are compared."""
+
+    archive_from: str = "2026-03-23"
+    archive_to: str = "2026-04-06"
+    current_from: str = "2026-05-04"
+
 
 def register_date(text: Column) -> Column:
     """A register date written yyyy-MM-dd or dd/MM/yyyy; NULL for other text."""
@@ -47,6 +61,30 @@ def maintenance_due(machines: DataFrame, intervals: DataFrame, readings: DataFra
     )
 
 
+def maintenance_effect(current: DataFrame, archived: DataFrame, machines: DataFrame,
+                       periods: ServicePeriods = ServicePeriods()) -> DataFrame:
+    """What a service changed in a machine's running temperature, vibration and power.
+
+    ``current`` and ``archived`` are clean readings, ``machines`` is the raw register.  A machine's change is its
+    current mean less its archived one; the effect is that change less the mean change of registered machines
+    without a service since before the archived readings, which takes out the season.
+    """
+    both = current.withColumn("_now", F.lit(True)).unionByName(archived.withColumn("_now", F.lit(False)))
+    now, then = F.col("_now"), ~F.col("_now")
+    changes = both.where(is_status(F.col("status"), "running")).groupBy("machine_id").agg(
+        (F.bool_or(now) & F.bool_or(then)).alias("_both"),
+        *((F.avg(F.when(now, F.col(c))) - F.avg(F.when(then, F.col(c)))).alias(c) for c in EFFECTS))
+    served = F.col("last_maintenance")
+    register = machines.select("machine_id", "model", register_date(served).alias("last_maintenance"))
+    compared = register.join(changes.where("_both"), "machine_id")
+    archive_from, archive_to, current_from = (F.lit(day).cast("date") for day in (
+        periods.archive_from, periods.archive_to, periods.current_from))
+    controls = compared.where(served.isNull() | (served < archive_from))
+    usual = controls.select(F.struct(*(F.avg(c).alias(c) for c in EFFECTS))).scalar()
+    return compared.where((served >= archive_to) & (served < current_from)).withColumn("_usual", usual).select(
+        "machine_id", "model", "last_maintenance", *((F.col(c) - F.col(f"_usual.{c}")).alias(name) for c, name in EFFECTS.items()))
+
+
 def _undisturbed(hourly: DataFrame, incidents: DataFrame) -> DataFrame:
     """Hourly rows that overlap no incident of their machine.
 
@@ -106,6 +144,24 @@ FROM (SELECT m.machine_id, m.site, m.model, m.last_maintenance, i.interval_days,
       JOIN maintenance_intervals i ON i.model = m.model) d
 WHERE days_since_service > interval_days""")
 
+MAINTENANCE_EFFECT_SQL = with_layers(
+    CLEAN_READINGS_LAYER,
+    ("clean_archive", CLEAN_READINGS_LAYER[1].replace("raw_telemetry", "raw_telemetry_archive")),
+    ("changes", f"""
+SELECT m.machine_id, m.model,
+       coalesce(try_strptime(m.last_maintenance, '%Y-%m-%d'), try_strptime(m.last_maintenance, '%d/%m/%Y'))::DATE AS last_maintenance,
+       {', '.join(f'c.{x} - a.{x} AS {x}' for x in EFFECTS)}
+FROM raw_machines m
+JOIN (SELECT machine_id, {', '.join(f'avg({x}) AS {x}' for x in EFFECTS)} FROM clean_readings
+      WHERE status = 'running' GROUP BY machine_id) c ON c.machine_id = m.machine_id
+JOIN (SELECT machine_id, {', '.join(f'avg({x}) AS {x}' for x in EFFECTS)} FROM clean_archive
+      WHERE status = 'running' GROUP BY machine_id) a ON a.machine_id = m.machine_id"""),
+    select=f"""
+SELECT machine_id, model, last_maintenance,
+       {', '.join(f"""{x} - (SELECT avg({x}) FROM changes WHERE last_maintenance IS NULL OR last_maintenance < DATE '2026-03-23') AS {name}"""
+                  for x, name in EFFECTS.items())}
+FROM changes WHERE last_maintenance >= DATE '2026-04-06' AND last_maintenance < DATE '2026-05-04'""")
+
 INCIDENT_PRECURSORS_SQL = with_layers(
     CLEAN_READINGS_LAYER, HOURLY_METRICS_LAYER,
     ("cases", """

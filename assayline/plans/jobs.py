@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayline.config import run_dir
+from assayline.config import run_dir, shared_dir
 from assayline.operators import (
     anomalies,
     cleaning,
@@ -30,6 +30,7 @@ from assayline.operators import (
 )
 from assayline.plans.inputs import Warehouse
 from assayline.sources import files, loads
+from assayline.streaming import machine_store
 
 # Two sites used by the fleet filter job's default choice.
 EXAMPLE_SITES = ["Redhollow Pit, WA", "Cinder Flats, SA"]
@@ -453,3 +454,22 @@ def period_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def lasting_shifts(spark: SparkSession, root: str) -> DataFrame:
     """Hours at which a machine's temperature, vibration or power moved to a new level."""
     return trends.lasting_shifts(Warehouse(spark, root).readings)
+
+
+def fault_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Which fault code tends to follow which within a day."""
+    shared_dir(spark)
+    return sequences.fault_sequences(error_episodes(spark, root).checkpoint())
+
+
+def maintenance_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Change in temperature, vibration and power of recently serviced machines against the others."""
+    w = Warehouse(spark, root)
+    return upkeep.maintenance_effect(w.readings, cleaning.clean_readings(w.raw("raw_telemetry_archive")), w.raw("raw_machines"))
+
+
+def machine_bucketed_store(spark: SparkSession, root: str) -> DataFrame:
+    """Current and archived readings folded, by day of arrival, into one store laid out by machine."""
+    target = run_dir(spark, "readings-by-machine")
+    machine_store.fold_by_arrival(spark, target, Warehouse(spark, root).all_raw_telemetry)
+    return machine_store.read_store(spark, target)

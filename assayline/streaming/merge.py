@@ -69,7 +69,7 @@ def finalize(state: DataFrame) -> DataFrame:
     ).select(*HOURLY_COLUMNS)
 
 
-def _applied(spark: SparkSession, table: str) -> DataFrame | None:
+def applied_batches(spark: SparkSession, table: str) -> DataFrame | None:
     """Keys of all applied batches with the version that each came in with, or None before the first."""
     try:
         return spark.read.parquet(f"{table}/applied")
@@ -78,11 +78,11 @@ def _applied(spark: SparkSession, table: str) -> DataFrame | None:
 
 
 def current_version(spark: SparkSession, table: str) -> int | None:
-    log = _applied(spark, table)
+    log = applied_batches(spark, table)
     return None if log is None else log.agg(F.max(VERSION)).first()[0]
 
 
-def _day_versions(spark: SparkSession, table: str, version: int | None) -> dict[str, int]:
+def day_versions(spark: SparkSession, table: str, version: int | None) -> dict[str, int]:
     """Version in which each day of the state was last written; one small row per day."""
     if version is None:
         return {}
@@ -104,7 +104,7 @@ def apply_batches(spark: SparkSession, table: str, raw: DataFrame, batch_key: st
     version = current_version(spark, table)
     fresh = raw
     if version is not None:
-        fresh = raw.join(_applied(spark, table).select(batch_key), on=batch_key, how="left_anti")
+        fresh = raw.join(applied_batches(spark, table).select(batch_key), on=batch_key, how="left_anti")
     following = 0 if version is None else version + 1
     arrived_path = f"{table}/arrived/{VERSION}={following}"
     partial_hourly(clean_readings(fresh)).write.mode("overwrite").parquet(arrived_path)
@@ -113,7 +113,7 @@ def apply_batches(spark: SparkSession, table: str, raw: DataFrame, batch_key: st
     touched = [r["day"] for r in arrived.select(day.alias("day")).distinct().collect()]
     if not touched:
         return version
-    days = _day_versions(spark, table, version)
+    days = day_versions(spark, table, version)
     stored = {d: days[d] for d in touched if d in days}
     merged = combine(arrived.unionByName(_state(spark, table, stored)) if stored else arrived)
     merged.withColumn("day", day).repartition("day", F.pmod(F.xxhash64("machine_id"), F.lit(DAY_FILES))).write.mode(
@@ -127,4 +127,4 @@ def apply_batches(spark: SparkSession, table: str, raw: DataFrame, batch_key: st
 
 def read_merged_hourly(spark: SparkSession, table: str) -> DataFrame:
     """The stored hourly table at its current version."""
-    return finalize(_state(spark, table, _day_versions(spark, table, current_version(spark, table))))
+    return finalize(_state(spark, table, day_versions(spark, table, current_version(spark, table))))

@@ -24,6 +24,7 @@ from assayline.operators import (
 )
 from assayline.plans import jobs
 from assayline.sources import files, loads
+from assayline.streaming import machine_store
 from tests.frames import assert_same_multiset, duck, duck_rows, spark_rows
 
 CASES = {
@@ -96,6 +97,9 @@ CASES = {
     "failure_free_time": (jobs.failure_free_time, usage.FAILURE_FREE_TIME_SQL),
     "reading_vs_neighbour": (jobs.reading_vs_neighbour, neighbours.READING_VS_NEIGHBOUR_SQL),
     "incident_overlap_depth": (jobs.incident_overlap_depth, incidents.INCIDENT_OVERLAP_DEPTH_SQL),
+    "fault_sequences": (jobs.fault_sequences, sequences.FAULT_SEQUENCES_SQL),
+    "maintenance_effect": (jobs.maintenance_effect, upkeep.MAINTENANCE_EFFECT_SQL),
+    "machine_bucketed_store": (jobs.machine_bucketed_store, machine_store.STORED_READINGS_SQL),
     "slow_overheat_episodes": (jobs.slow_overheat_episodes, temperatures.SLOW_OVERHEAT_EPISODES_SQL),
 }
 
