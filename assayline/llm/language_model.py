@@ -1,8 +1,8 @@
 """Log-probabilities of texts under a log-bilinear neural language model.
 
 The model predicts a word's class from the two words before it: their vectors, each scaled for its
-place, add up to a prediction that is compared with the vector of every class.  The most frequent words
-are a class each.  The others share classes by their endings, which tell much of a word's part in a
+place, add up to a prediction that is compared with the vectors of groups of classes, and then with those
+of the classes in the word's group.  The most frequent words are a class each.  The others share classes by their endings, which tell much of a word's part in a
 sentence; there are more of these the more words there are, and inside one a word is as likely as it is
 frequent.  Partitions
 train copies of the model by noise-contrastive estimation, which are then averaged.
@@ -34,11 +34,11 @@ WIDTH = 32
 CONTEXT = 2
 FREQUENT_SHARE = 4e-6       # words at or above this share of all tokens are sent to every task: 250,000 at most
 FIRST_ROUND = 8             # one text in so many trains the starting point of the others
-BATCH = 2048
+BATCH = 8192
 NOISE = 128
 RATE = 0.1
 HELD_WORDS = 300_000
-CONTEXTS = 4096             # contexts normalised in one matrix product
+CONTEXTS = 1 << 15          # contexts looked at together
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -88,19 +88,29 @@ class WordClasses:
 
 @dataclass
 class LogBilinear:
-    """Vectors of the context words, scales of their places, vectors and biases of the classes."""
+    """Vectors of the context words, scales of their places, vectors of the classes and of their groups.
+
+    The last number of a class or group vector is its bias, which says how likely it is anywhere.
+    Classes lie in groups of ``size``, about as many as there are groups.  A class is as likely as its group,
+    times its share inside: two short sums make a probability, however many classes there are.
+    """
 
     context: np.ndarray
     places: np.ndarray
     classes: np.ndarray
-    bias: np.ndarray
+    groups: np.ndarray
 
     @classmethod
     def start(cls, frequency: np.ndarray, seed: int = 0) -> LogBilinear:
         random = np.random.default_rng(seed)
-        n = len(frequency)
-        draw = lambda *shape: random.normal(0, 0.1, shape).astype(np.float32)
-        return cls(draw(n, WIDTH), np.ones((CONTEXT, WIDTH), np.float32), draw(n, WIDTH), np.log(frequency).astype(np.float32))
+        groups, inside = shares_in_groups(frequency)
+        draw = lambda n: random.normal(0, 0.1, (n, WIDTH))
+        parts = (draw(len(inside)), np.ones((CONTEXT, WIDTH)), *(np.c_[draw(len(x)), np.log(x)] for x in (inside, groups)))
+        return cls(*(part.astype(np.float32) for part in parts))
+
+    @property
+    def size(self) -> int:
+        return group_size(len(self.classes))
 
     def pack(self) -> bytes:
         return np.concatenate([p.ravel() for p in vars(self).values()]).tobytes()
@@ -110,61 +120,101 @@ class LogBilinear:
         return LogBilinear(*(v.reshape(p.shape).astype(np.float32) for v, p in zip(np.split(values, cuts), vars(self).values())))
 
     def expected(self, context: np.ndarray) -> np.ndarray:
-        return sum(self.context[context[:, j]] * self.places[j] for j in range(CONTEXT))
+        """Predictions from contexts, and a one behind each for the bias."""
+        h = np.ones((len(context), WIDTH + 1), np.float32)
+        h[:, :-1] = sum(self.context[context[:, j]] * self.places[j] for j in range(CONTEXT))
+        return h
+
+    def by_group(self, target: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
+        """Rows whose target lies in a group, and where the group's classes are."""
+        order, groups, first = runs(target // self.size)
+        for group, rows in zip(groups, np.split(order, first[1:])):
+            yield rows, slice(group * self.size, (group + 1) * self.size)
 
     def log10(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Normalised log10 probability of each target class after its context."""
-        codes, which = np.unique(context @ (len(self.bias) ** np.arange(CONTEXT)), return_inverse=True)
-        order = np.argsort(which, kind="stable")
-        ends = np.searchsorted(which[order], np.arange(0, len(codes) + CONTEXTS, CONTEXTS))
         out = np.empty(len(target), np.float64)
-        for k, start in enumerate(range(0, len(codes), CONTEXTS)):
-            code = codes[start:start + CONTEXTS]
-            some = np.stack([code // len(self.bias) ** j % len(self.bias) for j in range(CONTEXT)], axis=1)
-            scores = self.expected(some) @ self.classes.T + self.bias
-            scores -= scores.max(axis=1, keepdims=True)
-            scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-            rows = order[ends[k]:ends[k + 1]]
-            out[rows] = scores[which[rows] - start, target[rows]]
+        for start in range(0, len(target), CONTEXTS):
+            some, h = target[start:start + CONTEXTS], self.expected(context[start:start + CONTEXTS])
+            out[start:start + CONTEXTS] = log_share(h @ self.groups.T, some // self.size)
+            for rows, inside in self.by_group(some):
+                out[start + rows] += log_share(h[rows] @ self.classes[inside].T, some[rows] - inside.start)
         return out / np.log(10)
 
 
+def group_size(classes: int) -> int:
+    return math.isqrt(max(0, classes - 1)) + 1
+
+
+def shares_in_groups(frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Share of each group in all words, and of each class in its group."""
+    size = group_size(len(frequency))
+    groups = np.add.reduceat(frequency, np.arange(0, len(frequency), size))
+    return groups / groups.sum(), frequency / np.repeat(groups, size)[:len(frequency)]
+
+
+def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order that sorts ``keys``, the distinct keys and where each begins in that order."""
+    keys = keys.astype(np.min_scalar_type(int(keys.max(initial=0))))        # short integers sort faster
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    return order, keys[first].astype(np.int64), first
+
+
+def log_share(scores: np.ndarray, which: np.ndarray) -> np.ndarray:
+    """Log of the share that one option of each row has in the row's exponentials."""
+    scores -= scores.max(axis=1, keepdims=True)
+    return scores[np.arange(len(which)), which] - np.log(np.exp(scores).sum(axis=1))
+
+
 class Trainer:
-    """Noise-contrastive estimation with a step size of its own for each parameter."""
+    """Noise-contrastive estimation with a step size of its own for each parameter.
+
+    A group, or a class in its group, is told from ``NOISE`` words drawn by frequency.  There are few options
+    at each level, so all count by how often they would be drawn, which spares the draws and their chance.
+    """
 
     def __init__(self, model: LogBilinear, frequency: np.ndarray, seed: int):
         self.model, self.random = model, np.random.default_rng(seed)
-        self.cumulated = np.cumsum(frequency) / frequency.sum()
-        self.log_noise = np.log(NOISE * frequency / frequency.sum()).astype(np.float32)
-        self.past = [np.full_like(p, 1e-2) for p in vars(model).values()]
-
-    def _add(self, which: int, rows: np.ndarray, gradient: np.ndarray) -> None:
-        order = np.argsort(rows, kind="stable")
-        rows = rows[order]
-        first = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
-        total = np.add.reduceat(gradient[order], first, axis=0)
-        at = rows[first]
-        past, values = self.past[which], list(vars(self.model).values())[which]
-        past[at] += total * total
-        values[at] += RATE * total / np.sqrt(past[at])
+        self.group_noise, self.noise = ((NOISE * share).astype(np.float32) for share in shares_in_groups(frequency))
+        self.log_group_noise, self.log_noise = np.log(self.group_noise), np.log(self.noise)
+        self.past = {name: np.full_like(p, 1e-2) for name, p in vars(model).items()}
+
+    def _step(self, name: str, at: np.ndarray | slice, gradient: np.ndarray) -> None:
+        past = self.past[name][at] + gradient * gradient
+        self.past[name][at] = past
+        gradient *= RATE
+        getattr(self.model, name)[at] += gradient / np.sqrt(past)
+
+    def _contrast(self, h: np.ndarray, name: str, at: slice, noise: np.ndarray, log_noise: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Learn to tell the targets from noise among the options ``at``; returns the gradient of ``h``."""
+        vectors = getattr(self.model, name)[at]
+        cells = np.arange(0, len(target) * len(noise), len(noise)) + target
+        slopes = log_noise - h @ vectors.T
+        np.exp(np.minimum(slopes, 30, out=slopes), out=slopes)
+        slopes += 1
+        np.divide(-noise, slopes, out=slopes)
+        # What noise pulls down by p times its frequency, the real word pulls up by 1 - p.
+        flat = slopes.reshape(-1)
+        pulled = flat[cells]
+        flat[cells] = pulled + 1 + pulled / noise[target]
+        back = slopes @ vectors
+        self._step(name, at, slopes.T @ h)
+        return back
 
     def learn(self, context: np.ndarray, target: np.ndarray) -> None:
         m = self.model
-        noise = np.minimum(np.searchsorted(self.cumulated, self.random.random(NOISE)), len(m.bias) - 1)
         h = m.expected(context)
-        real = m.classes[target]
-        sure = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
-        up = 1 - sure((h * real).sum(axis=1) + m.bias[target] - self.log_noise[target])
-        down = -sure(h @ m.classes[noise].T + m.bias[noise] - self.log_noise[noise])
-        back = up[:, None] * real + down @ m.classes[noise]
-        at = np.r_[target, noise]
-        change = np.concatenate([up[:, None] * h, down.T @ h]), np.r_[up, down.sum(axis=0)]
+        back = self._contrast(h, "groups", slice(None), self.group_noise, self.log_group_noise, target // m.size)
+        for rows, at in m.by_group(target):
+            back[rows] += self._contrast(h[rows], "classes", at, self.noise[at], self.log_noise[at], target[rows] - at.start)
+        back = back[:, :-1]
+        change = np.concatenate([back * m.places[j] for j in range(CONTEXT)])
         for j in range(CONTEXT):
-            seen = m.context[context[:, j]]
-            self._add(0, context[:, j], back * m.places[j])
-            self._add(1, np.full(1, j), (back * seen).sum(axis=0, keepdims=True))
-        self._add(2, at, change[0])
-        self._add(3, at, change[1])
+            self._step("places", slice(j, j + 1), (back * m.context[context[:, j]]).sum(axis=0, keepdims=True))
+        order, seen, first = runs(context.T.ravel())
+        self._step("context", seen, np.add.reduceat(change[order], first, axis=0))
 
 
 def _contexts(classes: np.ndarray) -> np.ndarray:

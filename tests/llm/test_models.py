@@ -116,6 +116,18 @@ def test_words_without_a_class_of_their_own_follow_their_context(spark, monkeypa
     assert rows[600] > rows[601] + 0.3 and rows[602] > rows[603] + 0.3
 
 
+@pytest.mark.parametrize("classes", [1, 2, 7, 50])
+def test_probabilities_of_all_classes_add_up_to_one(classes):
+    draw = np.random.default_rng(classes)
+    frequency = draw.random(classes) + 0.1
+    model = language_model.LogBilinear.start(frequency)
+    context, target = draw.integers(classes, size=(300, 2)), draw.integers(classes, size=300)
+    language_model.Trainer(model, frequency, 0).learn(context, target)
+    for before in context[:5]:
+        logs = model.log10(np.tile(before, (classes, 1)), np.arange(classes))
+        assert (10 ** logs).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_every_word_of_a_text_is_learned(spark):
     """Four words in turn: each is certain from the two before it."""
     row = language_model.score_texts(documents(spark, ["ka lo mi ter " * 50_000]), F.lit(True)).first()
