@@ -14,6 +14,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -297,7 +298,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
             start, held, ids, rare, size = 0, [], [], [], 0
             for i, text in enumerate(rows["text"], 1):
                 words = words_of(text)
-                logs_n = np.array([found.get(w, np.nan) for w in words])
+                logs_n = np.fromiter(map(found.get, words, repeat(np.nan)), np.float64, len(words))
                 held.append(logs_n)
                 ids.append(classes.of(words))
                 rare.append([words[k] for k in np.flatnonzero(np.isnan(logs_n))])
