@@ -12,7 +12,7 @@ nothing, and what a failed attempt wrote is replaced by the next one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -20,6 +20,7 @@ from assayline.functions.grading import is_status
 from assayline.functions.times import hour_start
 from assayline.operators.cleaning import clean_readings
 from assayline.operators.rollups import HOURLY_COLUMNS, HOURLY_KEYS
+from assayline.schemas import RAW_TELEMETRY
 
 VERSION = "version"
 DAY_FILES = 16              # files that a day is written in, at most
@@ -89,8 +90,15 @@ def day_versions(spark: SparkSession, table: str, version: int | None) -> dict[s
     return {r["day"]: r["written"] for r in spark.read.parquet(f"{table}/days/{VERSION}={version}").collect()}
 
 
+def day_of(hour: Column) -> Column:
+    """Name of the day under which an hour is stored."""
+    return F.coalesce(F.date_format(hour, "yyyy-MM-dd"), F.lit("untimed"))
+
+
 def _state(spark: SparkSession, table: str, days: dict[str, int]) -> DataFrame:
     """The stored partial aggregates of the given days; no other day's files are listed or read."""
+    if not days:
+        return partial_hourly(clean_readings(spark.createDataFrame([], RAW_TELEMETRY)))
     folders = [f"{table}/state/{VERSION}={written}/day={day}" for day, written in sorted(days.items())]
     return spark.read.parquet(*folders)
 
@@ -109,7 +117,7 @@ def apply_batches(spark: SparkSession, table: str, raw: DataFrame, batch_key: st
     arrived_path = f"{table}/arrived/{VERSION}={following}"
     partial_hourly(clean_readings(fresh)).write.mode("overwrite").parquet(arrived_path)
     arrived = spark.read.parquet(arrived_path)
-    day = F.coalesce(F.date_format("hour_timestamp", "yyyy-MM-dd"), F.lit("untimed"))
+    day = day_of(F.col("hour_timestamp"))
     touched = [r["day"] for r in arrived.select(day.alias("day")).distinct().collect()]
     if not touched:
         return version
@@ -125,6 +133,11 @@ def apply_batches(spark: SparkSession, table: str, raw: DataFrame, batch_key: st
     return following
 
 
+def read_hourly_days(spark: SparkSession, table: str, days: dict[str, int]) -> DataFrame:
+    """Hourly metrics of the given days, each in the version named beside it."""
+    return finalize(_state(spark, table, days))
+
+
 def read_merged_hourly(spark: SparkSession, table: str) -> DataFrame:
     """The stored hourly table at its current version."""
-    return finalize(_state(spark, table, day_versions(spark, table, current_version(spark, table))))
+    return read_hourly_days(spark, table, day_versions(spark, table, current_version(spark, table)))

@@ -7,16 +7,20 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
+import re
 import tempfile
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from assayline.operators.anomalies import detect_anomalies
-from assayline.operators.cleaning import clean_readings
+from assayline.operators.cleaning import clean_machines, clean_readings
+from assayline.operators.health import equipment_health
 from assayline.operators.rollups import hourly_metrics
-from assayline.schemas import RAW_TELEMETRY
+from assayline.schemas import MACHINES_FILE, RAW_TELEMETRY
 from assayline.streaming import anomalies, hourly, ingest, merge, silence, sources
 from assayline.streaming.batches import read_batches, write_batch
 from tests.frames import assert_same_multiset, duck, duck_rows, spark_rows
@@ -54,8 +58,6 @@ def test_hourly_and_anomalies_survive_restarts_and_late_rows(spark):
         _land(spark, rows, folder, w)
         hourly.start_hourly(sources.raw_readings(spark, f"{folder}/landing"), f"{folder}/hourly",
                             f"{folder}/ck-hourly").awaitTermination()
-        hourly.start_hourly(sources.raw_readings(spark, f"{folder}/landing"), f"{folder}/hourly-compacted",
-                            f"{folder}/ck-compacted", compact_every=1).awaitTermination()
         anomalies.start_anomaly_detection(sources.raw_readings(spark, f"{folder}/landing"), f"{folder}/hist",
                                           f"{folder}/rows", f"{folder}/regions", f"{folder}/ck-anom").awaitTermination()
         anomalies.start_anomaly_detection(sources.raw_readings(spark, f"{folder}/landing"), f"{folder}/hist2",
@@ -64,8 +66,6 @@ def test_hourly_and_anomalies_survive_restarts_and_late_rows(spark):
     everything = clean_readings(spark.createDataFrame(waves[0] + waves[1], RAW_TELEMETRY))
     assert_same_multiset(spark_rows(hourly.read_hourly(spark, f"{folder}/hourly")),
                          spark_rows(hourly_metrics(everything)), "hourly")
-    assert_same_multiset(spark_rows(hourly.read_hourly(spark, f"{folder}/hourly-compacted")),
-                         spark_rows(hourly_metrics(everything)), "hourly compacted")
     got = anomalies.read_anomalies(spark, f"{folder}/rows", f"{folder}/regions")
     assert_same_multiset(spark_rows(got), spark_rows(detect_anomalies(everything)), "anomalies")
     compacted = anomalies.read_anomalies(spark, f"{folder}/rows2", f"{folder}/regions2")
@@ -161,6 +161,46 @@ def test_hourly_merge_is_exact_after_each_batch(spark):
                        "version=2/day=2026-05-05", "version=2/day=untimed"}
 
 
+def test_health_follows_the_stream_without_reading_old_days(spark):
+    """Made-up batches: one machine falls silent for days, another reports late, repeats and changes site."""
+    folder = tempfile.mkdtemp(prefix="health-")
+    os.makedirs(f"{folder}/landing")
+    machines = spark.createDataFrame([("M-1", "X1", "S", "2024-01-05", None)], MACHINES_FILE)
+    moved = _raw(4 * 1440 + 30, temp=95.0)
+    waves = [[_raw(5), _raw(70, machine="M-2", temp=88.0), _raw(0, machine=None)],
+             [_raw(4 * 1440, temp=61.0), (None, *_raw(0)[1:])],
+             [_raw(75, machine="M-2", status="error"), moved, (*moved[:2], "T", *moved[3:])],
+             [_raw(3 * 1440 + 50, temp=70.0), _raw(2 * 1440, machine="M-3")]]
+    for w, rows in enumerate(waves):
+        _land(spark, rows, folder, w)
+        hourly.start_hourly(sources.raw_readings(spark, f"{folder}/landing"), f"{folder}/hourly", f"{folder}/ck",
+                            machines, f"{folder}/health").awaitTermination()
+        arrived = spark.createDataFrame(sum(waves[:w + 1], []), RAW_TELEMETRY)
+        want = equipment_health(hourly_metrics(clean_readings(arrived)), clean_machines(machines))
+        assert_same_multiset(spark_rows(spark.read.parquet(f"{folder}/health")), spark_rows(want), f"wave {w}")
+    read = hourly.hours_for_health(spark, f"{folder}/hourly", 3).inputFiles()
+    assert {p.split("/day=")[1].split("/")[0] for p in read if "/day=" in p} == {"2026-05-07", "2026-05-08"}
+
+
+def test_an_old_reading_opens_only_the_history_of_its_own_group(spark):
+    folder = tempfile.mkdtemp(prefix="history-") + "/readings"
+    rows = [(f"M-{m}", dt.date(2026, 5, day)) for m in range(40) for day in range(1, 11)]
+    history = spark.createDataFrame(rows, "machine_id string, reading_date date").withColumn(
+        "machine_group", anomalies.machine_group(F.col("machine_id")))
+    history.write.partitionBy("reading_date", "machine_group").parquet(folder)
+    old, new = dt.datetime(1970, 1, 1), dt.datetime(2026, 5, 10)
+    regions = spark.createDataFrame([(f"M-{m}", old if m == 7 else new) for m in range(40)],
+                                    "machine_id string, from_ts timestamp")
+    needed = anomalies.needed_history(spark.read.parquet(folder), regions, lookback_days=1)
+    found = {(r.machine_group, r.reading_date.day) for r in needed.select("machine_group", "reading_date").collect()}
+    groups = {r[0] for r in history.select("machine_group").distinct().collect()}
+    own = history.where("machine_id = 'M-7'").first().machine_group
+    assert found == {(g, day) for g in groups for day in range(1, 11) if g == own or day >= 9}
+    assert len(groups) > 1
+    plan = needed._jdf.queryExecution().executedPlan().toString()
+    assert "Filter (" not in plan and re.search(r"DataFilters: \[\].*PartitionFilters: \[.*reading_date", plan), plan
+
+
 @pytest.mark.parametrize("wrong", [17, {"a": 1}])
 def test_file_stream_fails_on_a_value_that_is_not_text(spark, wrong):
     folder = tempfile.mkdtemp(prefix="ingest-")
