@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 # Time text written for every timestamp column: ISO-8601 UTC with microseconds and 'Z'.
 UTC_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# A compressed file is read by one task, so each holds a bounded number of lines.
+COMPRESSED_FILE_LINES = 1_000_000
+
 
 def read_readings(spark: SparkSession, path: str, schema: StructType | None = READING_FILE) -> DataFrame:
     """Scans newline-delimited JSON readings; infers the schema when ``schema`` is None."""
@@ -74,10 +77,15 @@ def stamp_ingest_time(df: DataFrame, at=None) -> DataFrame:
     return df.withColumn("_ingested_at", value)
 
 
-def write_json(df: DataFrame, path: str) -> None:
-    """Writes newline-delimited JSON with explicit nulls and UTC 'Z' times, replacing ``path``."""
+def write_json(df: DataFrame, path: str, compression: str = "none") -> None:
+    """Writes newline-delimited JSON with explicit nulls and UTC 'Z' times, replacing ``path``.
+
+    Readings as JSON text take some twenty times the room of their Parquet table; ``gzip`` saves most of it.
+    """
     (
         df.write.mode("overwrite")
+        .option("compression", compression)
+        .option("maxRecordsPerFile", 0 if compression == "none" else COMPRESSED_FILE_LINES)
         .option("ignoreNullFields", False)
         .option("timestampFormat", UTC_TIME_FORMAT)
         .option("timeZone", "UTC")

@@ -143,3 +143,14 @@ def test_white_space_around_site_names_is_removed(spark):
 
     got = spark.createDataFrame([("\tA b \r\n",), (None,)], "s string").select(stripped(F.col("s"))).collect()
     assert [r[0] for r in got] == ["A b", None]
+
+
+def test_compressed_json_is_small_and_reads_back_exactly(spark, data_dir, tmp_path):
+    readings = clean_readings(scan_table(spark, f"{data_dir}/sf0.001", "raw_telemetry"))
+    sizes = []
+    for kind in ("none", "gzip"):
+        files.write_json(readings, str(tmp_path / kind), compression=kind)
+        sizes.append(sum(f.stat().st_size for f in (tmp_path / kind).glob("part-*")))
+    assert 0 < sizes[1] < sizes[0] / 4
+    back = files.read_json_table(spark, str(tmp_path / "gzip"))
+    assert back.exceptAll(readings).count() == 0 and readings.exceptAll(back).count() == 0
