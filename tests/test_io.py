@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assayline.operators.cleaning import clean_readings
+from assayline.plans import jobs
 from assayline.schemas import READING_FIELDS
 from assayline.sources import files, loads
 from assayline.sources.tables import scan_table
@@ -154,3 +155,8 @@ def test_compressed_json_is_small_and_reads_back_exactly(spark, data_dir, tmp_pa
     assert 0 < sizes[1] < sizes[0] / 4
     back = files.read_json_table(spark, str(tmp_path / "gzip"))
     assert back.exceptAll(readings).count() == 0 and readings.exceptAll(back).count() == 0
+
+
+def test_exported_readings_are_stored_compressed(spark, data_dir):
+    exported = jobs.export_readings_json(spark, f"{data_dir}/sf0.001")
+    assert all(path.endswith(".json.gz") for path in exported.inputFiles())
