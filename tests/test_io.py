@@ -160,3 +160,10 @@ def test_compressed_json_is_small_and_reads_back_exactly(spark, data_dir, tmp_pa
 def test_exported_readings_are_stored_compressed(spark, data_dir):
     exported = jobs.export_readings_json(spark, f"{data_dir}/sf0.001")
     assert all(path.endswith(".json.gz") for path in exported.inputFiles())
+
+
+def test_ingest_takes_a_folder_of_compressed_files(spark, data_dir, tmp_path):
+    raw = scan_table(spark, f"{data_dir}/sf0.001", "raw_telemetry").drop("_ingested_at")
+    files.write_json(raw, str(tmp_path / "in"), compression="gzip")
+    loaded = loads.ingest_readings(spark, str(tmp_path / "in"), str(tmp_path / "raw")).drop("_ingested_at")
+    assert loaded.exceptAll(raw).count() == 0 and raw.exceptAll(loaded).count() == 0
