@@ -53,10 +53,14 @@ def exact_texts(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def store_validated(judged: DataFrame, path: str) -> DataFrame:
-    """Stores judged readings under ``path`` in one pass, as the tables ``outcome=valid`` and
-    ``outcome=quarantined``, logs the number of rows per reason and returns both tables' rows."""
-    outcome = F.when(F.col("reject_reason").isNull(), "valid").otherwise("quarantined")
-    replace_table(judged.withColumn("outcome", outcome), path, ["outcome"])
+    """Stores judged readings under ``path`` as the tables ``outcome=valid`` and
+    ``outcome=quarantined``, logs the number of rows per reason and returns both tables' rows.
+
+    Each table is written by itself: one partitioned write would sort all rows of a task in memory first.
+    """
+    valid = F.col("reject_reason").isNull()
+    replace_table(judged.where(valid), f"{path}/outcome=valid")
+    replace_table(judged.where(~valid), f"{path}/outcome=quarantined")
     stored = judged.sparkSession.read.schema(judged.schema).parquet(path)
     for row in stored.groupBy("reject_reason").count().orderBy("reject_reason").collect():
         log.info("%d readings: %s", row["count"], row["reject_reason"] or "valid")

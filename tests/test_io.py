@@ -137,6 +137,12 @@ def test_validated_readings_are_stored_as_two_tables(spark, tmp_path):
     assert files.store_validated(judged.limit(1), str(tmp_path / "out")).count() == 1
 
 
+def test_a_validated_table_without_rows_can_be_read(spark, tmp_path):
+    judged = spark.createDataFrame([("M", None)], "machine_id string, reject_reason string")
+    assert files.store_validated(judged, str(tmp_path / "out")).count() == 1
+    assert spark.read.parquet(str(tmp_path / "out/outcome=quarantined")).count() == 0
+
+
 def test_white_space_around_site_names_is_removed(spark):
     from pyspark.sql import functions as F
 
