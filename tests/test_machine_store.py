@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from assayline.config import run_dir
+from assayline.streaming import machine_store
 from assayline.streaming.machine_store import fold_delivery, read_store
 from tests.builders import raw_frame
 
@@ -39,6 +40,20 @@ def test_copies_collapse_across_deliveries_and_repeats_change_nothing(spark):
     assert contents(spark, store) == after
 
 
+def test_late_readings_are_added_without_writing_their_day_again(spark, monkeypatch):
+    store = run_dir(spark, "store")
+    fold_delivery(spark, store, raw_frame(spark, [sent(m) for m in range(20)]), "first", buckets=4)
+    fold_delivery(spark, store, raw_frame(spark, [sent(3, temp=99.0, days=1), sent(30, days=1)]), "late")
+    assert spark.read.parquet(f"{store}/readings/version=1").count() == 1
+    assert contents(spark, store) == [("M-01", m, 50.0) for m in [*range(20), 30]]
+    monkeypatch.setattr(machine_store, "DAY_PARTS", 2)     # from here on the day is gathered in one part
+    fold_delivery(spark, store, raw_frame(spark, [sent(31, days=2)]), "later")
+    assert spark.read.parquet(f"{store}/readings/version=2").count() == 22
+    assert contents(spark, store) == [("M-01", m, 50.0) for m in [*range(20), 30, 31]]
+    fold_delivery(spark, store, raw_frame(spark, [sent(31, days=3)]), "copies only")
+    assert read_store(spark, store).count() == 22
+
+
 def test_layout_spares_the_shuffle_and_most_files(spark):
     store = run_dir(spark, "store")
     fold_delivery(spark, store, raw_frame(spark, [sent(m, f"M-{k:02d}") for k in range(40) for m in range(3)]), "all", buckets=8)
