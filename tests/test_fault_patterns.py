@@ -8,7 +8,7 @@ import pytest
 
 from assayline.operators.risk import fault_risk, held_out_auc
 from assayline.operators.rollups import hourly_metrics
-from assayline.operators.sequences import fault_sequences
+from assayline.operators.sequences import error_episodes, fault_sequences
 from assayline.operators.upkeep import maintenance_effect
 from tests.builders import clean_frame, reading
 
@@ -54,3 +54,14 @@ def test_risk_model_learns_a_rise_before_faults(spark):
         rows += [reading(machine=f"M-{m:02d}", ts=hours(h), temp=70.0 if any(0 < s - h <= 6 for s in starts) else 50.0 + h % 5) for h in range(240)]
     incidents = spark.createDataFrame(faults, "machine_id string, incident_type string, start_ts timestamp, end_ts timestamp")
     assert held_out_auc(fault_risk(hourly_metrics(clean_frame(spark, rows)), incidents)) > 0.9
+
+
+def test_an_episode_goes_on_across_blocks_of_time(spark):
+    at = ["05:50", "05:55", "06:05", "12:10", "12:20", "12:30"]
+    status = ["running", "error", "error", "error", "running", "error"]
+    rows = spark.createDataFrame([("M", f"2026-01-01 {t}", s, "E1") for t, s in zip(at, status)],
+                                 "machine_id string, t string, status string, error_code string").selectExpr(
+        "machine_id", "to_timestamp(t) AS reading_timestamp", "status", "error_code")
+    found = error_episodes(rows).selectExpr(
+        "date_format(episode_start, 'HH:mm')", "date_format(episode_end, 'HH:mm')", "error_readings").collect()
+    assert sorted(map(tuple, found)) == [("05:55", "12:10", 3), ("12:30", "12:30", 1)]

@@ -48,3 +48,9 @@ def test_machine_filter_and_projection_reach_the_scan(spark, data_dir):
 def test_unordered_panels_do_not_sort_the_fleet(spark, data_dir, name):
     plan = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "rangepartitioning" not in plan and "hashpartitioning" in plan
+
+
+@pytest.mark.parametrize("name", ["mean_time_between_failures"])
+def test_runs_of_readings_are_found_in_one_pass(spark, data_dir, name):
+    plan = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
