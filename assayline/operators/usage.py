@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assayline.functions.grading import is_status
 from assayline.functions.sqltext import with_layers
-from assayline.operators.ordering import label_runs, previous_in_group
+from assayline.operators.ordering import BLOCK, in_machine_order, join_pieces, mark_pieces, previous_in_group
 from assayline.operators.sequences import UNIQUE_LAYERS
 
 MAX_HOLD_SECONDS = 900
@@ -91,22 +92,29 @@ def production_lost_to_faults(unique_readings: DataFrame, error_codes: DataFrame
         F.when(total > 0, F.col("samples_lost") / total).alias("loss_share")).orderBy(F.col("samples_lost").desc())
 
 
-def fault_free_spells(unique_readings: DataFrame, max_hold_seconds: int = MAX_HOLD_SECONDS, sizes: DataFrame | None = None) -> DataFrame:
+def fault_free_spells(unique_readings: DataFrame, max_hold_seconds: int = MAX_HOLD_SECONDS) -> DataFrame:
     """Runs of consecutive readings without ``error``: ``machine_id``, ``model`` (of the first), ``length`` in microseconds and
     whether an error ended it (``failed``)."""
-    state = F.when(F.col("status") == "error", F.lit("error")).otherwise(F.lit("clear"))
-    order = [F.col("reading_timestamp").asc_nulls_last()]
-    runs = label_runs(unique_readings.select("machine_id", "reading_timestamp", "model", state.alias("state")), ["machine_id"],
-                      order, "reading_timestamp", "state", sizes=sizes)
-    held = held_readings(runs, ["model", "state", "_run"], max_hold_seconds, sizes)
-    # A machine's last reading has no held row, so the spell that ends with it has one row less.
-    times = held.where("state = 'clear'").groupBy("machine_id", "_run").agg(
-        F.sum(F.col("held_to") - F.col("held_from")).alias("length"), F.count("*").alias("followed"))
-    spells = runs.where("state = 'clear'").groupBy("machine_id", "_run").agg(
-        F.min(F.struct("reading_timestamp", "model")).alias("first"), F.count("*").alias("readings"))
-    return spells.join(times, ["machine_id", "_run"], "left").select(
-        "machine_id", "first.model", F.coalesce("length", F.lit(0)).alias("length"),
-        F.coalesce(F.col("followed") == F.col("readings"), F.lit(False)).alias("failed"))
+    hold = F.lit(max_hold_seconds * 1_000_000)
+    readings = unique_readings.withColumns({"clear": ~is_status(F.col("status"), "error"), "at": F.unix_micros("reading_timestamp")})
+    marked = mark_pieces(readings, "clear", following=lambda in_time: F.lead("at").over(in_time))
+    held = F.when(F.col("following").isNotNull(), F.least(F.col("following") - F.col("at"), hold))
+    piece = [BLOCK, "machine_id", "_piece", "_edge", "clear"]
+    # First per model as well, which leaves few rows to find the first reading's model among.
+    pieces = marked.groupBy(*piece, "model").agg(
+        F.min("at").alias("begin"), F.max("at").alias("end"), F.sum(held).alias("length")).groupBy(*piece).agg(
+        F.min(F.struct("begin", "model")).alias("first"), F.max("end").alias("end"), F.sum("length").alias("length"))
+    runs = join_pieces(pieces.where("clear OR _edge"), "clear")
+    # The last reading of a block stands for the time until the next block's first; a machine's last for none.
+    order = in_machine_order()
+    is_last = F.col("_edge") & F.lead(BLOCK).over(order).isNull()
+    until_next = F.when(F.col("_edge") & (F.lead(BLOCK).over(order) != F.col(BLOCK)),
+                        F.least(F.lead("first.begin").over(order) - F.col("end"), hold))
+    timed = runs.withColumns({"is_last": is_last, "until_next": until_next}).where("clear")
+    return timed.groupBy("machine_id", "_home", "_run").agg(
+        F.min("first").alias("first"), F.sum(F.coalesce("length", F.lit(0)) + F.coalesce("until_next", F.lit(0))).alias("length"),
+        F.max("is_last").alias("is_last"),
+    ).select("machine_id", "first.model", "length", (~F.col("is_last")).alias("failed"))
 
 
 def failure_free_time(spells: DataFrame) -> DataFrame:
