@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from assayline.functions.sqltext import with_layers
 from assayline.functions.times import hour_start
 from assayline.operators.cleaning import CLEAN_READINGS_LAYER
-from assayline.operators.ordering import label_runs
+from assayline.operators.ordering import BLOCK, join_pieces, mark_pieces
 from assayline.operators.rollups import ALL_READINGS_LAYER
 from assayline.operators.sequences import UNIQUE_LAYERS
 
@@ -17,21 +17,19 @@ OVERHEAT_DELTA = 10.0       # degrees above the mean of the day before
 BASELINE_HOURS = 24
 
 
-def stuck_sensor_runs(unique_readings: DataFrame, min_readings: int = MIN_STUCK_READINGS,
-                      sizes: DataFrame | None = None) -> DataFrame:
+def stuck_sensor_runs(unique_readings: DataFrame, min_readings: int = MIN_STUCK_READINGS) -> DataFrame:
     """Maximal runs of at least ``min_readings`` consecutive readings of a machine with exactly one temperature.
 
-    Readings without a temperature neither join nor end a run.  ``sizes``: rows per machine, or more.
+    Readings without a temperature neither join nor end a run.
     """
     value = F.when(F.col("temperature_c") == 0, F.lit(0.0)).otherwise(F.col("temperature_c"))   # -0.0 equals 0.0
-    measured = unique_readings.where("temperature_c IS NOT NULL").select(
-        "machine_id", "reading_timestamp", value.alias("temperature_c"), value.cast("string").alias("_value"))
-    runs = label_runs(measured, ["machine_id"], [F.col("reading_timestamp").asc_nulls_last()], "reading_timestamp", "_value",
-                      sizes=sizes)
+    measured = unique_readings.where("temperature_c IS NOT NULL").withColumn("temperature_c", value)
+    pieces = mark_pieces(measured, "temperature_c").groupBy(BLOCK, "machine_id", "_piece", "_edge", "temperature_c").agg(
+        F.min("reading_timestamp").alias("_first"), F.max("reading_timestamp").alias("_last"), F.count(F.lit(1)).alias("_n"))
+    long_enough = pieces.where(F.col("_edge") | (F.col("_n") >= min_readings))
     return (
-        runs.groupBy("machine_id", "temperature_c", "_run")
-        .agg(F.min("reading_timestamp").alias("run_start"), F.max("reading_timestamp").alias("run_end"),
-             F.count(F.lit(1)).alias("readings"))
+        join_pieces(long_enough, "temperature_c").groupBy("machine_id", "_home", "_run", "temperature_c")
+        .agg(F.min("_first").alias("run_start"), F.max("_last").alias("run_end"), F.sum("_n").alias("readings"))
         .where(F.col("readings") >= min_readings)
         .select("machine_id", "run_start", "run_end", "temperature_c", "readings")
     )
