@@ -50,7 +50,7 @@ def test_unordered_panels_do_not_sort_the_fleet(spark, data_dir, name):
     assert "rangepartitioning" not in plan and "hashpartitioning" in plan
 
 
-@pytest.mark.parametrize("name", ["mean_time_between_failures", "failure_free_time", "stuck_sensor_runs"])
+@pytest.mark.parametrize("name", ["mean_time_between_failures", "failure_free_time", "stuck_sensor_runs", "error_episodes"])
 def test_runs_of_readings_are_found_in_one_pass(spark, data_dir, name):
     plan = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == (2 if name == "stuck_sensor_runs" else 1)     # the archive is a table of its own
