@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assayline.functions.times import seconds_between, utc_date
+from assayline.config import AnomalyRules
+from assayline.functions.times import hour_number, seconds_between, utc_date
 from assayline.functions.sqltext import with_layers
 from assayline.operators.anomalies import ANOMALY_LAYERS
 from assayline.operators.cleaning import CLEAN_READINGS_LAYER
@@ -99,8 +100,9 @@ def outage_loss_counts(readings: DataFrame, incidents: DataFrame) -> DataFrame:
 def incident_impact(scored_readings: DataFrame, incidents: DataFrame) -> DataFrame:
     """Per incident: readings inside, error readings, anomalies, peak temperature, mean vibration.
 
-    ``scored_readings`` are all clean readings with ``anomaly_severity`` (0 for
-    unflagged and glitched rows), so one interval join serves every figure.
+    ``scored_readings`` are clean readings with ``anomaly_severity`` (0 for
+    unflagged and glitched rows), all of them or at least those inside incidents,
+    so one interval join serves every figure.
     """
     aggs = [
         F.count(F.lit(1)).alias("_n"),
@@ -119,6 +121,32 @@ def incident_impact(scored_readings: DataFrame, incidents: DataFrame) -> DataFra
     )
 
 
+def hours_for_incidents(readings: DataFrame, incidents: DataFrame, preceding: int = AnomalyRules().preceding_rows) -> DataFrame:
+    """The hours of each machine (``machine_id``, ``_hour``) whose readings decide how readings inside incidents are scored.
+
+    These are the hours that a window touches, and as many before them as hold ``preceding`` readings with a temperature.
+    """
+    timed = readings.where("machine_id IS NOT NULL AND reading_timestamp IS NOT NULL")
+    counts = timed.groupBy("machine_id", hour_number(F.col("reading_timestamp")).alias("_hour")).agg(
+        F.count("temperature_c").alias("_n"), F.lit(False).alias("_inside"))
+    latest = hour_number(timed.select(F.max("reading_timestamp")).scalar())
+    first, last = hour_number(F.col("start_ts")), F.coalesce(hour_number(F.col("end_ts") - F.expr("INTERVAL 1 MICROSECOND")), latest)
+    inside = incidents.select("machine_id", F.explode(F.when(last >= first, F.sequence(first, last))).alias("_hour"),
+                              F.lit(0).alias("_n"), F.lit(True).alias("_inside"))
+    hours = counts.unionByName(inside).groupBy("machine_id", "_hour").agg(F.sum("_n").alias("_n"), F.max("_inside").alias("_inside"))
+    from_latest = Window.partitionBy("machine_id").orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, 0)
+    summed = hours.withColumn("_since", F.sum("_n").over(from_latest))
+    next_inside = F.last(F.when(F.col("_inside"), F.col("_since")), ignorenulls=True).over(from_latest)
+    return summed.withColumn("_between", F.col("_since") - F.col("_n") - next_inside).where(
+        F.col("_between") < preceding).select("machine_id", "_hour")
+
+
+def readings_of_hours(readings: DataFrame, hours: DataFrame) -> DataFrame:
+    """Readings in the given hours of their machine."""
+    return readings.withColumn("_hour", hour_number(F.col("reading_timestamp"))).join(
+        hours, ["machine_id", "_hour"], "left_semi").select(*readings.columns)
+
+
 def incident_detection_rate(impact: DataFrame) -> DataFrame:
     """Per incident type: how many known incidents the anomaly detector caught.
 

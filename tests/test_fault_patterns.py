@@ -6,6 +6,8 @@ import datetime as dt
 
 import pytest
 
+from assayline.operators.anomalies import score_readings
+from assayline.operators.incidents import hours_for_incidents, incident_impact, readings_of_hours
 from assayline.operators.risk import fault_risk, held_out_auc
 from assayline.operators.rollups import hourly_metrics
 from assayline.operators.sequences import error_episodes, fault_sequences
@@ -65,3 +67,16 @@ def test_an_episode_goes_on_across_blocks_of_time(spark):
     found = error_episodes(rows).selectExpr(
         "date_format(episode_start, 'HH:mm')", "date_format(episode_end, 'HH:mm')", "error_readings").collect()
     assert sorted(map(tuple, found)) == [("05:55", "12:10", 3), ("12:30", "12:30", 1)]
+
+
+def test_only_hours_near_an_incident_are_scored_for_it(spark):
+    rows = spark.range(600).selectExpr(     # a reading a minute, with one hot one just inside the incident
+        "'M' AS machine_id", "timestamp_seconds(1767225600 + id * 60) AS reading_timestamp", "'running' AS status",
+        "IF(id = 300, 90.0D, 40.0D) AS temperature_c", "1.0D AS vibration_mm_s", "NULL::timestamp AS _ingested_at",
+        "'S' AS site", "'X' AS model", "1.0D AS power_draw_kw", "1L AS throughput_samples_hr", "NULL::string AS error_code")
+    windows = spark.sql("SELECT 1L AS incident_id, 'M' AS machine_id, 'overheat' AS incident_type, "
+                        "TIMESTAMP'2026-01-01 05:00:00' AS start_ts, TIMESTAMP'2026-01-01 05:10:00' AS end_ts")
+    near = readings_of_hours(rows, hours_for_incidents(rows, windows))
+    assert near.count() == 120
+    got, want = (incident_impact(score_readings(r), windows).collect() for r in (near, rows))
+    assert got == want and got[0].anomalies == 1
