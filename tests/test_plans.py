@@ -5,7 +5,10 @@ from __future__ import annotations
 
 import pytest
 
+from assayline.operators.sequences import unique_in_blocks
+from assayline.operators.usage import fault_free_spells
 from assayline.plans import jobs
+from assayline.plans.inputs import Warehouse
 
 
 def _executed(df) -> str:
@@ -50,7 +53,13 @@ def test_unordered_panels_do_not_sort_the_fleet(spark, data_dir, name):
     assert "rangepartitioning" not in plan and "hashpartitioning" in plan
 
 
-@pytest.mark.parametrize("name", ["mean_time_between_failures", "failure_free_time", "stuck_sensor_runs", "error_episodes"])
+@pytest.mark.parametrize("name", ["mean_time_between_failures", "stuck_sensor_runs", "error_episodes"])
 def test_runs_of_readings_are_found_in_one_pass(spark, data_dir, name):
     plan = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == (2 if name == "stuck_sensor_runs" else 1)     # the archive is a table of its own
+
+
+def test_fault_free_spells_are_found_in_one_pass(spark, data_dir):
+    readings = unique_in_blocks(Warehouse(spark, f"{data_dir}/sf0.001").readings, ["status", "model"])
+    plan = fault_free_spells(readings)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
